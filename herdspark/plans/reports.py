@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdspark.operators import herd as herd_ops
+from herdspark.operators import peers as peer_ops
 from herdspark.operators import period as period_ops
+from herdspark.operators import production as production_ops
 from herdspark.operators import triage as triage_ops
 from herdspark.sources.tables import FarmTables
 
@@ -47,3 +50,145 @@ def diverted_milk_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cow_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every farm's attention list with metrics, priority and reasons."""
     return _triage(FarmTables(spark, tables_dir))
+
+
+# --- herd views of the triage list -------------------------------------------------
+
+def priority_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and priority, how many cows the triage lists."""
+    return herd_ops.priority_counts(_triage(FarmTables(spark, tables_dir)))
+
+
+def herd_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm: cow counts, period and mean daily yield of the triage list."""
+    return herd_ops.herd_summary(_triage(FarmTables(spark, tables_dir)))
+
+
+def herd_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm: means of per-cow triage values, cow and high-priority counts."""
+    return herd_ops.herd_aggregates(_triage(FarmTables(spark, tables_dir)))
+
+
+def cows_by_priority(spark: SparkSession, tables_dir: str, farm_id: str | None = None,
+                     priority: str | None = None) -> DataFrame:
+    """Triage lists in attention order; every farm when ``farm_id`` is None."""
+    return herd_ops.cows_by_priority(_triage(FarmTables(spark, tables_dir)), farm_id, priority)
+
+
+def search_cows(spark: SparkSession, tables_dir: str, text: str = "12") -> DataFrame:
+    """Triaged cows whose number or name contains ``text``, ignoring case."""
+    return herd_ops.search_cows(_triage(FarmTables(spark, tables_dir)), text)
+
+
+# --- production trends -------------------------------------------------------------
+
+def build_farm_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm, all-history means per cow-day of the five headline KPIs."""
+    return production_ops.build_farm_kpis(FarmTables(spark, tables_dir).animal_daily)
+
+
+def build_monthly_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and month, the four production means per cow-day."""
+    return production_ops.build_monthly_production(FarmTables(spark, tables_dir).animal_daily)
+
+
+def build_annual_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and year, the five means straight from daily rows."""
+    return production_ops.build_annual_kpis(FarmTables(spark, tables_dir).animal_daily)
+
+
+def annual_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and year, means of the monthly figures to 2 places."""
+    daily = FarmTables(spark, tables_dir).animal_daily
+    return production_ops.annual_production(production_ops.build_monthly_production(daily))
+
+
+def monthly_series(spark: SparkSession, tables_dir: str, farm_id: str | None = None) -> DataFrame:
+    """Monthly production series in month order; every farm when ``farm_id`` is None."""
+    daily = FarmTables(spark, tables_dir).animal_daily
+    return production_ops.monthly_series(production_ops.build_monthly_production(daily), farm_id)
+
+
+def farm_kpi_lookup(spark: SparkSession, tables_dir: str, farm_id: str | None = None) -> DataFrame:
+    """Farm name, last sync and five KPIs, inactive farms included."""
+    t = FarmTables(spark, tables_dir)
+    return production_ops.farm_kpi_lookup(t.farms, production_ops.build_farm_kpis(t.animal_daily),
+                                          farm_id)
+
+
+def active_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active farms ordered by name."""
+    return production_ops.active_farms(FarmTables(spark, tables_dir).farms)
+
+
+def farm_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per farm with KPIs and nested monthly and annual series."""
+    t = FarmTables(spark, tables_dir)
+    monthly = production_ops.build_monthly_production(t.animal_daily)
+    return production_ops.farm_dashboard(t.farms, production_ops.build_farm_kpis(t.animal_daily),
+                                         monthly, production_ops.annual_production(monthly))
+
+
+def durations_in_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual mean cow-day duration in minutes."""
+    daily = FarmTables(spark, tables_dir).animal_daily
+    return production_ops.durations_in_minutes(production_ops.build_annual_kpis(daily))
+
+
+def monthly_peer_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, each farm's percent rank of mean daily yield."""
+    daily = FarmTables(spark, tables_dir).animal_daily
+    return production_ops.monthly_peer_ranks(production_ops.build_monthly_production(daily))
+
+
+# --- peer benchmark ------------------------------------------------------------------
+
+def _peers(t: FarmTables) -> DataFrame:
+    return peer_ops.peer_group(t.farms, production_ops.build_farm_kpis(t.animal_daily),
+                               herd_ops.herd_aggregates(_triage(t)))
+
+
+def peer_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active farms with KPIs, and their herd aggregates."""
+    return _peers(FarmTables(spark, tables_dir))
+
+
+def peer_percent_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six percent ranks per peer farm."""
+    ranked = peer_ops.peer_percent_ranks(_peers(FarmTables(spark, tables_dir)))
+    return ranked.select("farm_id", *[m.output for m in peer_ops.RANKED_MEASURES])
+
+
+def farm_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every active farm against its peers: KPIs, ranks and weighted score."""
+    return peer_ops.farm_benchmark(_peers(FarmTables(spark, tables_dir)))
+
+
+def leaderboard(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` farms with the best benchmark score."""
+    return peer_ops.leaderboard(farm_benchmark(spark, tables_dir), k)
+
+
+def peer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scorecard dimension: peers with a value, min, max and mean."""
+    return peer_ops.peer_stats(_peers(FarmTables(spark, tables_dir))).drop("higher_is_better")
+
+
+def minmax_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and dimension: 0-100 position between worst and best peer."""
+    return peer_ops.minmax_scores(_peers(FarmTables(spark, tables_dir)))
+
+
+def gap_to_peer_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and dimension: signed gap to the peer mean."""
+    return peer_ops.gap_to_peer_mean(_peers(FarmTables(spark, tables_dir)))
+
+
+def status_bands_with_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and dimension: band, label and advice."""
+    return peer_ops.status_bands_with_advice(_peers(FarmTables(spark, tables_dir)))
+
+
+def farm_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight-dimension scorecard of every active farm."""
+    return peer_ops.farm_scorecard(_peers(FarmTables(spark, tables_dir)))
