@@ -12,6 +12,7 @@ from herdspark.operators import herd as herd_ops
 from herdspark.operators import peers as peer_ops
 from herdspark.operators import period as period_ops
 from herdspark.operators import production as production_ops
+from herdspark.operators import robots as robot_ops
 from herdspark.operators import triage as triage_ops
 from herdspark.sources.tables import FarmTables
 
@@ -192,3 +193,70 @@ def status_bands_with_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
 def farm_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight-dimension scorecard of every active farm."""
     return peer_ops.farm_scorecard(_peers(FarmTables(spark, tables_dir)))
+
+
+# --- milking robots ------------------------------------------------------------------
+
+def build_robot_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per robot and farm total: KPIs over the last 31 days of visits."""
+    t = FarmTables(spark, tables_dir)
+    return robot_ops.build_robot_kpis(t.robot_visits, t.milking_robots)
+
+
+def build_robot_state_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per robot and farm total: seconds per day in each state."""
+    t = FarmTables(spark, tables_dir)
+    return robot_ops.build_robot_state_times(t.robot_states, t.robot_visits)
+
+
+def build_robot_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Litres per robot and day, and the farm total per day."""
+    return robot_ops.build_robot_daily(FarmTables(spark, tables_dir).robot_visits)
+
+
+def robot_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robot KPI rows, the total first, per farm."""
+    return robot_ops.robot_listing(build_robot_kpis(spark, tables_dir))
+
+
+def robot_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily litres by robot and date, the total series last, per farm."""
+    return robot_ops.robot_series(build_robot_daily(spark, tables_dir))
+
+
+def robot_series_or_total(spark: SparkSession, tables_dir: str,
+                          device_id: int | None = None) -> DataFrame:
+    """The selected robot's series, or each farm's total series."""
+    return robot_ops.robot_series_or_total(build_robot_daily(spark, tables_dir), device_id)
+
+
+def select_robots(spark: SparkSession, tables_dir: str, device_id: int | None = None) -> DataFrame:
+    """Headline total and robot list per farm."""
+    return robot_ops.select_robots(build_robot_kpis(spark, tables_dir), device_id)
+
+
+def share_of_best_robot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each robot's litres and milkings as % of the farm's best robot."""
+    return robot_ops.share_of_best_robot(build_robot_kpis(spark, tables_dir))
+
+
+def robot_time_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-% shares of milking, wash, idle and fault time."""
+    return robot_ops.robot_time_budget(build_robot_state_times(spark, tables_dir))
+
+
+def robot_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade A, B or C per robot row."""
+    return robot_ops.robot_grade(build_robot_kpis(spark, tables_dir))
+
+
+def robot_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threshold flags and capped gauges per robot row."""
+    return robot_ops.robot_alerts(build_robot_kpis(spark, tables_dir),
+                                  robot_ops.robot_time_budget(build_robot_state_times(spark, tables_dir)))
+
+
+def robot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The robot report of every farm."""
+    return robot_ops.robot_report(build_robot_kpis(spark, tables_dir),
+                                  build_robot_state_times(spark, tables_dir))
