@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdspark.functions.numeric import safe_div, whole_half_up, zero_if_null
+from herdspark.functions.numeric import nan_to_null, safe_div, whole_half_up, zero_if_null
 from herdspark.functions.ordering import position_in_group, position_in_small_group
 from herdspark.operators.period import literal_bounds
 
@@ -55,53 +55,95 @@ def period_visits(visits: DataFrame, periods: DataFrame | None = None) -> DataFr
             .withColumn("is_refusal", F.col("refused") == F.lit(True)))
 
 
-def _kpi_aggregates(days: Column) -> list[Column]:
+def _raw_kpi_aggregates() -> list[Column]:
+    """Additive counts and sums plus the means, per group of visits."""
     milk = F.col("is_milking")
-    litres = F.sum(F.when(milk, F.col("litres")))
-    milkings = F.count_if(milk)
-    refusals = F.count_if(F.col("is_refusal"))
-    flow = F.avg(F.when(milk & (F.col("milking_s") > 0), F.col("litres") / (F.col("milking_s") / 60.0)))
-    cow_days = F.count_distinct(F.when(milk, F.col("animal_id")), F.col("day"))
     return [
-        safe_div(litres, days).alias("litres_per_day"),
-        safe_div(milkings, days).alias("milkings_per_day"),
-        safe_div(milkings, cow_days).alias("milkings_per_cow_day"),
-        safe_div(litres, milkings).alias("litres_per_milking"),
+        F.sum(F.when(milk, F.col("litres"))).alias("_litres"),
+        F.count_if(milk).alias("_milkings"),
+        F.count_if(F.col("is_refusal")).alias("_refusals"),
+        F.count_distinct(F.when(milk, F.col("animal_id")), F.col("day")).alias("_cow_days"),
         F.avg(F.when(milk, F.col("attach_s"))).alias("attach_s"),
         F.avg(F.when(milk, F.col("milking_s"))).alias("milking_s"),
-        flow.alias("flow"),
-        safe_div(F.count_if(milk & (F.col("kickoff") == F.lit(True))) * 100, milkings).alias("kickoff_pct"),
-        safe_div(F.count_if(milk & (F.col("incomplete") == F.lit(True))) * 100, milkings).alias("incomplete_pct"),
-        safe_div(milkings + refusals, days * 24).alias("visits_per_hour"),
-        safe_div(refusals, days).alias("refusals_per_day"),
+        F.avg(F.when(milk & (F.col("milking_s") > 0),
+                     F.col("litres") / (F.col("milking_s") / 60.0))).alias("flow"),
+        F.count_if(milk & (F.col("kickoff") == F.lit(True))).alias("_kickoffs"),
+        F.count_if(milk & (F.col("incomplete") == F.lit(True))).alias("_incompletes"),
     ]
 
 
+def _kpi_ratios(days: Column) -> list[Column]:
+    """The KPI columns from the raw aggregates; a zero divisor gives NULL."""
+    return [
+        safe_div("_litres", days).alias("litres_per_day"),
+        safe_div("_milkings", days).alias("milkings_per_day"),
+        safe_div("_milkings", "_cow_days").alias("milkings_per_cow_day"),
+        safe_div("_litres", "_milkings").alias("litres_per_milking"),
+        "attach_s", "milking_s", "flow",
+        safe_div(F.col("_kickoffs") * 100, "_milkings").alias("kickoff_pct"),
+        safe_div(F.col("_incompletes") * 100, "_milkings").alias("incomplete_pct"),
+        safe_div(F.col("_milkings") + F.col("_refusals"), days * 24).alias("visits_per_hour"),
+        safe_div("_refusals", days).alias("refusals_per_day"),
+    ]
+
+
+def _device_and_total(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Raw aggregates per robot (known devices) and per farm total (all visits)."""
+    per_device = (rows.where(F.col("device_id").isNotNull())
+                  .groupBy("farm_id", "device_id", *keys).agg(*_raw_kpi_aggregates()))
+    totals = (rows.groupBy("farm_id", *keys).agg(*_raw_kpi_aggregates())
+              .withColumn("device_id", F.lit(None).cast("long")))
+    return per_device.unionByName(totals)
+
+
 def _nan_free(df: DataFrame) -> DataFrame:
-    from herdspark.functions.numeric import nan_to_null
     return df.select(*[nan_to_null(c).alias(c) if c in ("litres", "attach_s", "milking_s") else F.col(c)
                        for c in df.columns])
 
 
+VISIT_COLUMNS = ["visit_id", "farm_id", "device_id", "animal_id", "ts", "refused", "litres",
+                 "attach_s", "milking_s", "kickoff", "incomplete"]
+
+
 def build_robot_kpis(visits: DataFrame, robots: DataFrame,
                      days: int = ROBOT_PERIOD_DAYS) -> DataFrame:
     """Per robot and farm total: throughput and quality KPIs over the robot period."""
     periods = robot_period(visits, days)
-    rows = _nan_free(period_visits(visits.select(
-        "visit_id", "farm_id", "device_id", "animal_id", "ts", "refused", "litres", "attach_s",
-        "milking_s", "kickoff", "incomplete"), periods))
-    d = F.lit(days)
-    per_device = (rows.where(F.col("device_id").isNotNull())
-                  .groupBy("farm_id", "device_id").agg(*_kpi_aggregates(d)))
-    totals = (rows.groupBy("farm_id").agg(*_kpi_aggregates(d))
-              .withColumn("device_id", F.lit(None).cast("long")))
-    kpis = per_device.unionByName(totals)
+    rows = _nan_free(period_visits(visits.select(*VISIT_COLUMNS), periods))
+    kpis = _device_and_total(rows, []).select("farm_id", "device_id", *_kpi_ratios(F.lit(days)))
     names = robots.select("farm_id", "device_id", "robot_name")
     out = (kpis.join(periods.select("farm_id", "period_start", "period_end"), "farm_id")
            .join(names, ["farm_id", "device_id"], "left"))
     return out.select("farm_id", "device_id", "robot_name", "period_start", "period_end", *KPI_COLUMNS)
 
 
+MONTHLY_KPI_COLUMNS = ["litres_per_day", "milkings_per_day", "litres_per_milking", "kickoff_pct",
+                       "incomplete_pct", "refusals_per_day"]
+
+
+def robot_monthly_kpis(visits: DataFrame) -> DataFrame:
+    """Per robot, farm total and calendar month: the KPIs over that month's visits.
+
+    ``days`` is the number of dates in the month with any visit of the
+    farm: a farms x months table, joined back after aggregation.
+    """
+    rows = _nan_free(dedupe_visits(visits.select(*VISIT_COLUMNS))).withColumn("day", F.to_date("ts"))
+    rows = (rows.withColumn("month", F.date_format("day", "yyyy-MM"))
+            .withColumn("is_milking", F.col("refused") == F.lit(False))
+            .withColumn("is_refusal", F.col("refused") == F.lit(True)))
+    days = rows.groupBy("farm_id", "month").agg(F.count_distinct("day").alias("_days"))
+    agg = _device_and_total(rows, ["month"]).join(days, ["farm_id", "month"])
+    return agg.select("farm_id", "device_id", "month", *_kpi_ratios(F.col("_days"))).select(
+        "farm_id", "device_id", "month", *MONTHLY_KPI_COLUMNS)
+
+
+def robot_grade_history(monthly: DataFrame) -> DataFrame:
+    """Per robot and month: grade A, B or C from that month's rates."""
+    graded = robot_grade(monthly.where(F.col("device_id").isNotNull()).select(
+        "farm_id", "device_id", "month", "incomplete_pct", "kickoff_pct"), keys=["month"])
+    return graded.select("farm_id", "device_id", "month", "grade")
+
+
 def build_robot_state_times(states: DataFrame, visits: DataFrame,
                             days: int = ROBOT_PERIOD_DAYS) -> DataFrame:
     """Per robot and farm total: mean seconds per day in each state over the period.
@@ -194,18 +236,14 @@ def robot_time_budget(state_times: DataFrame) -> DataFrame:
         pct(wash).alias("wash_pct"), pct(idle).alias("idle_pct"), pct(fault).alias("fault_pct"))
 
 
-def robot_grade(kpis: DataFrame) -> DataFrame:
+def robot_grade(kpis: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Grade A, B or C from incomplete and kickoff rates (NULL as 0)."""
     inc, kick = zero_if_null("incomplete_pct"), zero_if_null("kickoff_pct")
     grade = (F.when((inc < 2) & (kick < 4), F.lit("A"))
              .when((inc < 4) & (kick < 6), F.lit("B")).otherwise(F.lit("C")))
     label = (F.when((inc < 2) & (kick < 4), F.lit("Excelente"))
              .when((inc < 4) & (kick < 6), F.lit("Bueno")).otherwise(F.lit("Mejorable")))
-    return kpis.select("farm_id", "device_id", grade.alias("grade"), label.alias("label"))
-
-
-def _same_robot(left: DataFrame, right: DataFrame) -> Column:
-    return (left["farm_id"] == right["farm_id"]) & left["device_id"].eqNullSafe(right["device_id"])
+    return kpis.select("farm_id", "device_id", *(keys or []), grade.alias("grade"), label.alias("label"))
 
 
 def robot_alerts(kpis: DataFrame, budget: DataFrame) -> DataFrame:

@@ -163,3 +163,44 @@ SELECT k.farm_id, k.device_id,
        least(100, CAST(floor(coalesce(k.attach_s, 0) / 200.0 * 100 + 0.5) AS INTEGER)) AS attach_gauge
 FROM kpis k LEFT JOIN budget b ON k.farm_id = b.farm_id AND k.device_id IS NOT DISTINCT FROM b.device_id
 """
+
+ROBOT_MONTHLY_CTES = """
+WITH v AS (SELECT DISTINCT ON (visit_id) * FROM robot_visits),
+pv AS (
+    SELECT farm_id, device_id, animal_id, CAST(ts AS DATE) AS day, strftime(ts, '%Y-%m') AS month,
+           refused = FALSE AS is_milking, refused = TRUE AS is_refusal,
+           CASE WHEN isnan(litres) THEN NULL ELSE litres END AS litres, kickoff, incomplete
+    FROM v
+),
+days AS (SELECT farm_id, month, count(DISTINCT day) AS days FROM pv GROUP BY farm_id, month),
+agg AS (
+    SELECT farm_id, device_id, month, sum(litres) FILTER (WHERE is_milking) AS litres,
+           count(*) FILTER (WHERE is_milking) AS milkings, count(*) FILTER (WHERE is_refusal) AS refusals,
+           count(*) FILTER (WHERE is_milking AND kickoff) AS kickoffs,
+           count(*) FILTER (WHERE is_milking AND incomplete) AS incompletes
+    FROM pv WHERE device_id IS NOT NULL GROUP BY farm_id, device_id, month
+    UNION ALL
+    SELECT farm_id, NULL, month, sum(litres) FILTER (WHERE is_milking),
+           count(*) FILTER (WHERE is_milking), count(*) FILTER (WHERE is_refusal),
+           count(*) FILTER (WHERE is_milking AND kickoff), count(*) FILTER (WHERE is_milking AND incomplete)
+    FROM pv GROUP BY farm_id, month
+),
+monthly AS (
+    SELECT a.farm_id, a.device_id, a.month, a.litres / d.days AS litres_per_day,
+           a.milkings / d.days AS milkings_per_day,
+           CASE WHEN a.milkings > 0 THEN a.litres / a.milkings END AS litres_per_milking,
+           CASE WHEN a.milkings > 0 THEN 100.0 * a.kickoffs / a.milkings END AS kickoff_pct,
+           CASE WHEN a.milkings > 0 THEN 100.0 * a.incompletes / a.milkings END AS incomplete_pct,
+           a.refusals / d.days AS refusals_per_day
+    FROM agg a JOIN days d ON a.farm_id = d.farm_id AND a.month = d.month
+)
+"""
+
+ROBOT_MONTHLY_KPIS_SQL = ROBOT_MONTHLY_CTES + "SELECT * FROM monthly"
+
+ROBOT_GRADE_HISTORY_SQL = ROBOT_MONTHLY_CTES + """
+SELECT farm_id, device_id, month,
+       CASE WHEN coalesce(incomplete_pct, 0) < 2 AND coalesce(kickoff_pct, 0) < 4 THEN 'A'
+            WHEN coalesce(incomplete_pct, 0) < 4 AND coalesce(kickoff_pct, 0) < 6 THEN 'B' ELSE 'C' END AS grade
+FROM monthly WHERE device_id IS NOT NULL
+"""

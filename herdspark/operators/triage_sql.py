@@ -200,3 +200,21 @@ SELECT farm_id, count(*) AS cows,
            AS mean_daily_yield
 FROM triage GROUP BY farm_id
 """
+
+# The same triage with every farm's period ending before 2024-03-15.
+_LATEST_PERIOD = """period AS (
+    SELECT farm_id,
+           CAST(max(day) AS DATE) - INTERVAL 30 DAY AS period_start,
+           CAST(max(day) AS DATE) AS end_exclusive
+    FROM animal_daily WHERE day IS NOT NULL GROUP BY farm_id
+),"""
+_AS_OF_PERIOD = """period AS (
+    SELECT DISTINCT farm_id, DATE '2024-03-15' - INTERVAL 30 DAY AS period_start,
+           CAST(DATE '2024-03-15' AS TIMESTAMP) AS end_exclusive
+    FROM animal_daily
+),"""
+assert _LATEST_PERIOD in TRIAGE_CTES
+COW_TRIAGE_AS_OF_SQL = TRIAGE_CTES.replace(_LATEST_PERIOD, _AS_OF_PERIOD) + """
+SELECT farm_id, animal_id, period_start, period_end, days_with_data, daily_yield, priority, reasons
+FROM triage
+"""

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdspark.operators import approx as approx_ops
 from herdspark.operators import herd as herd_ops
 from herdspark.operators import peers as peer_ops
 from herdspark.operators import period as period_ops
 from herdspark.operators import production as production_ops
+from herdspark.operators import quality as quality_ops
 from herdspark.operators import robots as robot_ops
 from herdspark.operators import triage as triage_ops
+from herdspark.operators import triage_history as history_ops
 from herdspark.sources.tables import FarmTables
 
 
@@ -260,3 +263,74 @@ def robot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The robot report of every farm."""
     return robot_ops.robot_report(build_robot_kpis(spark, tables_dir),
                                   build_robot_state_times(spark, tables_dir))
+
+
+def robot_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per robot, farm total and month: the robot KPIs of that month."""
+    return robot_ops.robot_monthly_kpis(FarmTables(spark, tables_dir).robot_visits)
+
+
+def robot_grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per robot and month: its grade."""
+    return robot_ops.robot_grade_history(robot_monthly_kpis(spark, tables_dir))
+
+
+# --- triage at other dates -----------------------------------------------------------
+
+AS_OF_DATE = "2024-03-15"
+
+
+def cow_triage_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DATE) -> DataFrame:
+    """The triage as if ``as_of`` were every farm's newest day."""
+    t = FarmTables(spark, tables_dir)
+    return history_ops.cow_triage_as_of(t.animal_daily, t.animals, t.robot_scores,
+                                        t.milk_diversions, as_of)
+
+
+def triage_backfill_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priority counts per farm for every month of history."""
+    t = FarmTables(spark, tables_dir)
+    return history_ops.triage_backfill_monthly(t.animal_daily, t.animals, t.robot_scores,
+                                               t.milk_diversions)
+
+
+def priority_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cows whose priority changed since the previous 30-day period."""
+    t = FarmTables(spark, tables_dir)
+    return history_ops.priority_changes(t.animal_daily, t.animals, t.robot_scores,
+                                        t.milk_diversions)
+
+
+# --- data quality and approximate statistics -----------------------------------------
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm: counts of raw-data problems."""
+    t = FarmTables(spark, tables_dir)
+    return quality_ops.data_quality_report(t.animal_daily, t.animals)
+
+
+def sync_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm: how fresh its data are."""
+    t = FarmTables(spark, tables_dir)
+    return quality_ops.sync_lag_report(t.farms, t.animal_daily, t.robot_visits)
+
+
+def yield_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and day: robot litres against herd daily yields."""
+    t = FarmTables(spark, tables_dir)
+    return quality_ops.yield_reconciliation(t.robot_visits, t.animal_daily)
+
+
+def approx_cows_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct cows per farm and month."""
+    return approx_ops.approx_cows_per_month(FarmTables(spark, tables_dir).animal_daily)
+
+
+def approx_yield_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm: approximate median and 90th percentile of cow-day yield."""
+    return approx_ops.approx_yield_quantiles(FarmTables(spark, tables_dir).animal_daily)
+
+
+def approx_cow_yield_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each triaged cow's percentile of daily yield among all cows."""
+    return approx_ops.approx_cow_yield_percentile(_triage(FarmTables(spark, tables_dir)))
