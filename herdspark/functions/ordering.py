@@ -11,25 +11,10 @@ counts, one row per (partition, group) pair.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdspark.session import checkpoint_dir
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    spark = df.sparkSession
-    configured = checkpoint_dir(spark)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="herdspark-ckpt-"))
+from herdspark.session import use_checkpoint_dir
 
 
 def position_in_group(df: DataFrame, group_cols: list[str], order: list[Column],
@@ -45,7 +30,7 @@ def position_in_group(df: DataFrame, group_cols: list[str], order: list[Column],
     sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = (sorted_df.withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    _ensure_checkpoint_dir(df)
+    use_checkpoint_dir(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     counts = numbered.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))

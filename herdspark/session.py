@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins at run
@@ -47,3 +50,29 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs, below the shared checkpoint folder.
+
+    Without a configured folder this only works on a local master, where a
+    temporary folder of this machine is used.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/herdspark-runs/{name}-{uuid.uuid4().hex[:12]}"
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    return tempfile.mkdtemp(prefix=f"herdspark-{name}-")
+
+
+def use_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder (a temporary one when local)."""
+    configured = checkpoint_dir(spark)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="herdspark-ckpt-"))
