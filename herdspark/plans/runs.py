@@ -20,6 +20,8 @@ from herdspark.schemas import DAILY_HISTORY
 from herdspark.session import run_folder
 from herdspark.sources import documents
 from herdspark.sources.tables import FarmTables
+from herdspark.streaming import herd as stream_herd
+from herdspark.streaming import robots as stream_robots
 
 
 def nan_to_null_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +124,58 @@ def refresh_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- streams over the table files ----------------------------------------------------------
+# Each runner streams the table's files into a fresh run folder until all
+# available records are processed (``availableNow``), then returns the
+# sink's current content.
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = run_folder(spark, name)
+    return f"{out}/sink", f"{out}/checkpoint"
+
+
+def stream_robot_daily_litres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily litres per robot and farm total, maintained from the visit stream."""
+    sink, checkpoint = _stream_folders(spark, "robot-daily-litres")
+    stream_robots.start_robot_daily_litres(spark, f"{tables_dir}/robot_visits.parquet", sink,
+                                           checkpoint).awaitTermination()
+    return stream_robots.robot_daily_litres(spark, sink)
+
+
+def stream_robot_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit counts per robot and day, maintained from the visit stream."""
+    sink, checkpoint = _stream_folders(spark, "robot-day-counts")
+    stream_robots.start_robot_day_counts(spark, f"{tables_dir}/robot_visits.parquet", sink,
+                                         checkpoint).awaitTermination()
+    return stream_robots.robot_day_counts(spark, sink)
+
+
+def stream_diversion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cow and day, diverted milk maintained from the diversion stream."""
+    sink, checkpoint = _stream_folders(spark, "diversion-alerts")
+    stream_herd.start_diversion_alerts(spark, f"{tables_dir}/milk_diversions.parquet", sink,
+                                       checkpoint).awaitTermination()
+    return stream_herd.diversion_alerts(spark, sink)
+
+
+def stream_daily_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily history maintained by merging the daily-record stream."""
+    out = run_folder(spark, "daily-upsert")
+    stream_herd.start_daily_history_upsert(
+        spark, f"{tables_dir}/animal_daily.parquet", f"{out}/history", f"{out}/quarantine",
+        f"{out}/checkpoint").awaitTermination()
+    return stream_herd.daily_history(spark, f"{out}/history")
+
+
+def stream_cow_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cows table maintained from the daily, score and diversion streams."""
+    out = run_folder(spark, "triage-stream")
+    stream_herd.start_cow_triage_stream(
+        spark, f"{tables_dir}/animal_daily.parquet", f"{tables_dir}/robot_scores.parquet",
+        f"{tables_dir}/milk_diversions.parquet", f"{tables_dir}/animals.parquet",
+        f"{out}/landing", f"{out}/cows", f"{out}/checkpoint").awaitTermination()
+    return stream_herd.cows_table(spark, f"{out}/cows").select(
+        "farm_id", "animal_id", "period_start", "period_end", "days_with_data", "daily_yield",
+        "priority", "reasons")

@@ -59,3 +59,16 @@ class FarmTables:
     @property
     def robot_states(self) -> DataFrame:
         return self.table("robot_states")
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The stream source watches a folder or a glob. A single file (such as
+    ``<dir>/robot_visits.parquet``) is matched exactly by a one-file glob
+    whose last character is bracketed; folders and globs pass unchanged.
+    """
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if name.endswith(".parquet") and not any(ch in name for ch in "*?[{"):
+        return path.rstrip("/")[:-1] + "[" + path.rstrip("/")[-1] + "]"
+    return path
