@@ -99,9 +99,16 @@ def merge_daily(history: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_b.{c}").alias(c) for c in MERGE_ORDER])
 
 
+def keyed_history(rows: DataFrame) -> DataFrame:
+    """History rows reduced to one row per (farm, animal, day): the greatest."""
+    best = rows.groupBy(*DAILY_KEY).agg(F.max(F.struct(*MERGE_ORDER)).alias("_b"))
+    return best.select(*[F.col(f"_b.{c}").alias(c) for c in MERGE_ORDER])
+
+
 def upsert_daily_history(spark: SparkSession, history_path: str, batch: DataFrame) -> DataFrame:
-    """Merge a synced batch into the history table; returns the touched (farm, month) pairs.
+    """Merge a synced batch into the keyed history table; returns the touched (farm, month) pairs.
 
+    The table holds one row per (farm, animal, day) (see :func:`keyed_history`).
     Only partitions the batch touches are read (a semi-join on the partition
     columns prunes the rest) and rewritten.
     """
