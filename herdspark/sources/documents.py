@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdspark.functions.nested import nan_to_null
+from herdspark.session import use_checkpoint_dir
 
 _D = T.DoubleType()
 
@@ -127,14 +128,25 @@ class DocumentRead:
         return lines - self.rows.count()
 
 
+def _parsed(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """Documents parsed in full, malformed ones dropped.
+
+    Column pruning would let a projection skip the very field that makes a
+    document malformed, so the parsed documents (one small row per farm)
+    are materialised with ``checkpoint()`` before anyone projects them.
+    """
+    use_checkpoint_dir(spark)
+    rows = spark.read.schema(_with_farm(schema)).option("mode", "DROPMALFORMED").json(path)
+    return rows.checkpoint(eager=True)
+
+
 def read_farm_snapshots(spark: SparkSession, path: str) -> DocumentRead:
     """Farm trend documents with the declared schema; farm from the folder name.
 
     A document whose field has the wrong shape (a number for a map or a
     struct) is rejected whole rather than read with NULLs.
     """
-    rows = (spark.read.schema(_with_farm(FARM_DOCUMENT)).option("mode", "DROPMALFORMED")
-            .json(path))
+    rows = _parsed(spark, FARM_DOCUMENT, path)
     return DocumentRead(rows.select("farm_id", *[f.name for f in FARM_DOCUMENT.fields]), path)
 
 
@@ -178,8 +190,7 @@ def read_robot_snapshots(spark: SparkSession, path: str) -> DocumentRead:
     Device ids are read as doubles (they are written as numbers such as
     7.0, which an integer field would turn into NULL) and cast later.
     """
-    rows = (spark.read.schema(_with_farm(ROBOT_DOCUMENT)).option("mode", "DROPMALFORMED")
-            .json(path))
+    rows = _parsed(spark, ROBOT_DOCUMENT, path)
     return DocumentRead(rows.select("farm_id", "robots", "evolucion"), path)
 
 
