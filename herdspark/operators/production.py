@@ -134,3 +134,22 @@ def monthly_peer_ranks(monthly: DataFrame) -> DataFrame:
     n = F.count(F.lit(1)).over(by_month)
     r = F.rank().over(ordered)
     return rows.withColumn("rank_yield", F.when(n > 1, 100.0 * (r - 1) / (n - 1)).otherwise(F.lit(0.0)))
+
+
+DIM_BAND_DAYS = 30
+
+
+def lactation_curve(daily: DataFrame, band_days: int = DIM_BAND_DAYS) -> DataFrame:
+    """Per farm and days-in-milk band: cow-days and mean daily yield over all history.
+
+    The usual way to compare lactation persistency between herds: cows in
+    milk only (days in milk known), bands of ``band_days`` days starting
+    at 0. A partial+final hash aggregate on (farm, band).
+    """
+    rows = resolve_animal_key(daily.select("farm_id", "basic_animal_id", "alt_animal_id",
+                                           "days_in_milk", "milk_yield"))
+    rows = rows.where(F.col("days_in_milk").isNotNull() & (F.col("days_in_milk") >= 0))
+    band = (F.floor(F.col("days_in_milk") / band_days) * band_days).cast("int")
+    return rows.groupBy("farm_id", band.alias("dim_band")).agg(
+        F.count(F.lit(1)).alias("cow_days"),
+        F.avg(nan_to_null(F.col("milk_yield"))).alias("avg_yield"))

@@ -72,3 +72,11 @@ SELECT farm_id, period, avg_yield,
             ELSE 0.0 END AS rank_yield
 FROM monthly WHERE avg_yield IS NOT NULL
 """
+
+LACTATION_CURVE_SQL = """
+SELECT farm_id, CAST(floor(days_in_milk / 30) * 30 AS INTEGER) AS dim_band, count(*) AS cow_days,
+       avg(CASE WHEN isnan(milk_yield) THEN NULL ELSE milk_yield END) AS avg_yield
+FROM animal_daily
+WHERE coalesce(basic_animal_id, alt_animal_id) IS NOT NULL AND days_in_milk IS NOT NULL AND days_in_milk >= 0
+GROUP BY farm_id, CAST(floor(days_in_milk / 30) * 30 AS INTEGER)
+"""

@@ -289,3 +289,18 @@ def robot_report(kpis: DataFrame, state_times: DataFrame) -> DataFrame:
     zeros.update({c: 0 for c in ("milking_pct", "wash_pct", "idle_pct", "fault_pct")})
     out = out.fillna(zeros)
     return out.select(*REPORT_COLUMNS)
+
+
+def robot_hourly_load(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataFrame:
+    """Per robot and hour of day over the robot period: milkings, refusals, visits per day.
+
+    Shows when robots are crowded or idle, to tune milking permissions by
+    time of day. Visits without a device are left out.
+    """
+    rows = period_visits(visits.select("visit_id", "farm_id", "device_id", "ts", "refused"),
+                         robot_period(visits, days))
+    agg = (rows.where(F.col("device_id").isNotNull())
+           .groupBy("farm_id", "device_id", F.hour("ts").alias("hour"))
+           .agg(F.count_if(F.col("is_milking")).alias("milkings"),
+                F.count_if(F.col("is_refusal")).alias("refusals")))
+    return agg.withColumn("visits_per_day", (F.col("milkings") + F.col("refusals")) / float(days))

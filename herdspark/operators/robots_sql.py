@@ -204,3 +204,18 @@ SELECT farm_id, device_id, month,
             WHEN coalesce(incomplete_pct, 0) < 4 AND coalesce(kickoff_pct, 0) < 6 THEN 'B' ELSE 'C' END AS grade
 FROM monthly WHERE device_id IS NOT NULL
 """
+
+ROBOT_HOURLY_LOAD_SQL = """
+WITH rperiod AS (
+    SELECT farm_id, CAST(max(ts) AS DATE) - INTERVAL 30 DAY AS period_start, CAST(max(ts) AS DATE) AS period_end
+    FROM robot_visits GROUP BY farm_id
+),
+v AS (SELECT DISTINCT ON (visit_id) * FROM robot_visits)
+SELECT v.farm_id, v.device_id, CAST(hour(v.ts) AS INTEGER) AS hour,
+       count(*) FILTER (WHERE v.refused = FALSE) AS milkings,
+       count(*) FILTER (WHERE v.refused = TRUE) AS refusals,
+       (count(*) FILTER (WHERE v.refused = FALSE) + count(*) FILTER (WHERE v.refused = TRUE)) / 31.0 AS visits_per_day
+FROM v JOIN rperiod p ON v.farm_id = p.farm_id
+WHERE CAST(v.ts AS DATE) >= p.period_start AND CAST(v.ts AS DATE) <= p.period_end AND v.device_id IS NOT NULL
+GROUP BY v.farm_id, v.device_id, hour(v.ts)
+"""

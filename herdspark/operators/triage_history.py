@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.operators.period import PERIOD_DAYS, fixed_period, in_fixed_period, reporting_period
@@ -135,3 +135,31 @@ def priority_changes(daily: DataFrame, animals: DataFrame, scores: DataFrame,
         F.max(F.when(~is_current, F.col("priority"))).alias("previous_priority"),
         F.max(F.when(is_current, F.col("priority"))).alias("current_priority"))
     return both.where(~F.col("previous_priority").eqNullSafe(F.col("current_priority")))
+
+
+def persistent_alerts(daily: DataFrame, animals: DataFrame, scores: DataFrame,
+                      diversions: DataFrame, min_months: int = 2) -> DataFrame:
+    """Cows at Alta priority in ``min_months`` or more consecutive month-end triages.
+
+    Runs are found with the gaps-and-islands method over each cow's
+    months (a window per cow, at most one row per month), so no cow's
+    history is ever gathered in one place beyond its own months.
+    """
+    tag = tag_month_ends(month_end_periods(daily))
+    rows = triage_for_periods(daily, animals, scores, diversions, tag)
+    high = rows.where(F.col("priority") == "Alta").select(
+        *ANIMAL_KEY, F.add_months("end_exclusive", -1).alias("month_start"))
+    index = F.months_between("month_start", F.lit("2000-01-01").cast("date")).cast("int")
+    w = Window.partitionBy(*ANIMAL_KEY).orderBy("month_start")
+    islands = high.withColumn("_island", index - F.row_number().over(w))
+    runs = islands.groupBy(*ANIMAL_KEY, "_island").agg(
+        F.count(F.lit(1)).alias("months"), F.min("month_start").alias("first"),
+        F.max("month_start").alias("last"))
+    best = runs.groupBy(*ANIMAL_KEY).agg(
+        F.max(F.struct("months", "last", "first")).alias("_b"),
+        F.max("last").alias("_latest"))
+    return best.where(F.col("_b.months") >= min_months).select(
+        *ANIMAL_KEY, F.col("_b.months").alias("longest_run_months"),
+        F.date_format("_b.first", "yyyy-MM").alias("run_start"),
+        F.date_format("_b.last", "yyyy-MM").alias("run_end"),
+        F.date_format("_latest", "yyyy-MM").alias("last_alta_month"))

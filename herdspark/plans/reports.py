@@ -334,3 +334,21 @@ def approx_yield_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_cow_yield_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each triaged cow's percentile of daily yield among all cows."""
     return approx_ops.approx_cow_yield_percentile(_triage(FarmTables(spark, tables_dir)))
+
+
+# --- further herd and robot views ------------------------------------------------------
+
+def lactation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and 30-day days-in-milk band: cow-days and mean daily yield."""
+    return production_ops.lactation_curve(FarmTables(spark, tables_dir).animal_daily)
+
+
+def robot_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per robot and hour of day: milkings, refusals and visits per day."""
+    return robot_ops.robot_hourly_load(FarmTables(spark, tables_dir).robot_visits)
+
+
+def persistent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cows at high priority in two or more consecutive month-end triages."""
+    t = FarmTables(spark, tables_dir)
+    return history_ops.persistent_alerts(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)

@@ -35,6 +35,30 @@ def test_backfill_equals_one_as_of_run_per_month(spark, data_root):
     assert got == want and sum(got.values()) > 0
 
 
+def test_persistent_alerts_equal_runs_of_monthly_triages(spark, data_root):
+    daily, animals, scores, diversions = _tables(spark, os.path.join(data_root, "sf0.001"))
+    months = {(r["farm_id"], r["m"]) for r in
+              daily.select("farm_id", F.date_format("day", "yyyy-MM").alias("m")).distinct().collect()}
+    alta = {}
+    for month in sorted({m for _, m in months}):
+        first = dt.date.fromisoformat(month + "-01")
+        as_of = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        for r in triage_history.cow_triage_as_of(daily, animals, scores, diversions, as_of).collect():
+            if (r["farm_id"], month) in months and r["priority"] == "Alta":
+                alta.setdefault((r["farm_id"], r["animal_id"]), []).append(first)
+    want = {}
+    for key, firsts in alta.items():
+        best, run = 1, 1
+        for a, b in zip(firsts, firsts[1:]):
+            run = run + 1 if (b.year * 12 + b.month) - (a.year * 12 + a.month) == 1 else 1
+            best = max(best, run)
+        if best >= 2:
+            want[key] = best
+    got = {(r["farm_id"], r["animal_id"]): r["longest_run_months"] for r in
+           triage_history.persistent_alerts(daily, animals, scores, diversions).collect()}
+    assert got == want
+
+
 def test_priority_changes_equal_two_separate_triages(spark, odd_dir):
     daily, animals, scores, diversions = _tables(spark, odd_dir)
     current = {(r["farm_id"], r["animal_id"]): r["priority"]

@@ -53,6 +53,8 @@ CASES = {
     "data_quality_report": quality_sql.DATA_QUALITY_REPORT_SQL,
     "sync_lag_report": quality_sql.SYNC_LAG_REPORT_SQL,
     "yield_reconciliation": quality_sql.YIELD_RECONCILIATION_SQL,
+    "lactation_curve": production_sql.LACTATION_CURVE_SQL,
+    "robot_hourly_load": robots_sql.ROBOT_HOURLY_LOAD_SQL,
 }
 
 
