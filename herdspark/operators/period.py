@@ -9,11 +9,15 @@ days earlier. The clock is never used.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PERIOD_DAYS = 30
+# Period tables hold one small row per farm (an id and two dates). Up to
+# this many rows (well under 100 MB) they are broadcast to the fact scans.
+MAX_BROADCAST_PERIODS = 1_000_000
 
 
 def reporting_period(daily: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
@@ -48,38 +52,52 @@ def _day_start(day: dt.date):
     return F.lit(day).cast("timestamp_ntz")
 
 
-def literal_bounds(periods: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """Earliest start and latest end over all farms' periods.
+@dataclass(frozen=True)
+class PeriodStats:
+    """Earliest start, latest exclusive end and number of farm periods."""
 
-    One scalar row reaches the driver. Used as literal filters, these bounds
-    reach the Parquet scan (row-group statistics, month partitions), so a
-    30-day report reads a couple of months of history instead of years.
+    lo: dt.date
+    hi: dt.date
+    periods: int
+
+    @property
+    def broadcastable(self) -> bool:
+        return self.periods <= MAX_BROADCAST_PERIODS
+
+
+def period_stats(periods: DataFrame) -> PeriodStats | None:
+    """Bounds and size of a period table, from one scalar row on the driver.
+
+    Used as literal filters, the bounds reach the Parquet scan (row-group
+    statistics, month partitions), so a 30-day report reads a couple of
+    months of history instead of years. The row count is the size check
+    that allows broadcasting the periods.
     """
-    row = periods.agg(F.min("period_start").alias("lo"), F.max("end_exclusive").alias("hi")).first()
+    row = periods.agg(F.min("period_start").alias("lo"), F.max("end_exclusive").alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None:
         return None
-    return row["lo"], row["hi"]
+    return PeriodStats(row["lo"], row["hi"], row["n"])
 
 
 def in_period(facts: DataFrame, periods: DataFrame, time_col: str,
-              prune: bool = True, bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+              stats: PeriodStats | None = None) -> DataFrame:
     """Keep fact rows inside their farm's period and attach the period columns.
 
-    ``periods`` holds one row per farm. The equi-join on ``farm_id`` is tiny
-    on the period side, so adaptive execution broadcasts it after measuring
-    it; if it were ever large the plan stays a sort-merge join, with skew
-    splitting for the big farm. With ``prune`` the global bounds are also
-    applied as literal predicates that reach the scan; pass ``bounds`` when
-    they are already known to avoid another pass over the anchor.
+    ``periods`` holds one row per farm. With ``stats`` (see
+    :func:`period_stats`; computed here when omitted) the global bounds are
+    applied as literal predicates that reach the scan, and a period table
+    within the size limit is broadcast, so the fact rows are never
+    shuffled by farm (which would put the large farm in one task); beyond
+    the limit the planner's join, with skew splitting, is used.
     """
-    if prune or bounds is not None:
-        bounds = literal_bounds(periods) if bounds is None else bounds
-        if bounds is None:
-            return facts.join(periods, "farm_id").where(F.lit(False))
-        lo, hi = bounds
-        facts = facts.where((_as_ts(time_col) >= _day_start(lo)) & (_as_ts(time_col) < _day_start(hi)))
+    stats = period_stats(periods) if stats is None else stats
+    if stats is None:
+        return facts.join(periods, "farm_id").where(F.lit(False))
+    facts = facts.where((_as_ts(time_col) >= _day_start(stats.lo)) & (_as_ts(time_col) < _day_start(stats.hi)))
+    side = F.broadcast(periods) if stats.broadcastable else periods
     t = _as_ts(time_col)
-    return (facts.join(periods, "farm_id")
+    return (facts.join(side, "farm_id")
             .where((t >= _as_ts("period_start")) & (t < _as_ts("end_exclusive"))))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import nan_to_null, safe_div, whole_half_up, zero_if_null
 from herdspark.functions.ordering import position_in_group, position_in_small_group
-from herdspark.operators.period import literal_bounds
+from herdspark.operators.period import period_stats
 
 ROBOT_PERIOD_DAYS = 31
 STATES = ("box", "idle", "wash", "fault")
@@ -42,14 +42,15 @@ def dedupe_visits(visits: DataFrame) -> DataFrame:
 def period_visits(visits: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """De-duplicated visits inside their farm's robot period, with ``day`` and flags."""
     periods = robot_period(visits) if periods is None else periods
-    bounds = literal_bounds(periods.select("farm_id", "period_start", "end_exclusive"))
+    stats = period_stats(periods)
     rows = visits
-    if bounds is not None:
-        lo, hi = bounds
-        rows = rows.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz"))
-                          & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
+    if stats is not None:
+        rows = rows.where((F.col("ts") >= F.lit(stats.lo).cast("timestamp_ntz"))
+                          & (F.col("ts") < F.lit(stats.hi).cast("timestamp_ntz")))
     rows = dedupe_visits(rows).withColumn("day", F.to_date("ts"))
-    rows = rows.join(periods.select("farm_id", "period_start", "period_end"), "farm_id").where(
+    side = periods.select("farm_id", "period_start", "period_end")
+    side = F.broadcast(side) if stats is not None and stats.broadcastable else side
+    rows = rows.join(side, "farm_id").where(
         (F.col("day") >= F.col("period_start")) & (F.col("day") <= F.col("period_end")))
     return (rows.withColumn("is_milking", F.col("refused") == F.lit(False))
             .withColumn("is_refusal", F.col("refused") == F.lit(True)))
@@ -152,11 +153,12 @@ def build_robot_state_times(states: DataFrame, visits: DataFrame,
     counts once with its largest seconds.
     """
     periods = robot_period(visits, days)
-    bounds = literal_bounds(periods.select("farm_id", "period_start", "end_exclusive"))
+    stats = period_stats(periods)
     rows = states.withColumn("state", F.lower(F.trim("state"))).where(F.col("state").isin(*STATES))
-    if bounds is not None:
-        rows = rows.where((F.col("day") >= F.lit(bounds[0])) & (F.col("day") < F.lit(bounds[1])))
-    rows = rows.join(periods, "farm_id").where(
+    if stats is not None:
+        rows = rows.where((F.col("day") >= F.lit(stats.lo)) & (F.col("day") < F.lit(stats.hi)))
+    side = F.broadcast(periods) if stats is not None and stats.broadcastable else periods
+    rows = rows.join(side, "farm_id").where(
         (F.col("day") >= F.col("period_start")) & (F.col("day") <= F.col("period_end")))
     once = rows.groupBy("farm_id", "device_id", "day", "state").agg(
         F.max(F.nanvl("seconds", F.lit(None).cast("double"))).alias("seconds"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import exact, exact_ratio, to_cents
-from herdspark.operators.period import PERIOD_DAYS, in_period, literal_bounds, reporting_period
+from herdspark.operators.period import PERIOD_DAYS, in_period, period_stats, reporting_period
 
 ANIMAL_KEY = ["farm_id", "animal_id"]
 PLACEHOLDER_NUMBERS = (0, 999999)
@@ -111,14 +111,14 @@ def daily_aggregates() -> list[Column]:
 
 
 def period_daily_rows(daily: DataFrame, periods: DataFrame | None = None,
-                      bounds=None) -> DataFrame:
+                      stats=None) -> DataFrame:
     """Daily rows of each farm's period, with a resolved animal id."""
     periods = reporting_period(daily) if periods is None else periods
     rows = daily.select("farm_id", "basic_animal_id", "alt_animal_id", "day", *STATE_COLUMNS,
                         "milk_yield", "relative_yield", "milkings", "kickoffs", "incompletes",
                         "conductivity", "cell_count", "fat", "protein", "feed", "dry_matter")
     return resolve_animal_key(in_period(rows, periods.select("farm_id", "period_start", "end_exclusive"),
-                                        "day", bounds=bounds))
+                                        "day", stats=stats))
 
 
 def cow_period_aggregate(rows: DataFrame, period_keys: list[str] | None = None) -> DataFrame:
@@ -232,12 +232,13 @@ def cow_triage(daily: DataFrame, animals: DataFrame, scores: DataFrame, diversio
     """
     periods = (reporting_period(daily) if periods is None else periods).select(
         "farm_id", "period_start", "end_exclusive")
-    bounds = literal_bounds(periods)
-    metrics = cow_period_aggregate(period_daily_rows(daily, periods, bounds)).join(periods, "farm_id")
+    stats = period_stats(periods)
+    side = F.broadcast(periods) if stats is not None and stats.broadcastable else periods
+    metrics = cow_period_aggregate(period_daily_rows(daily, periods, stats)).join(side, "farm_id")
     score_rows = in_period(scores.select("farm_id", "animal_id", "ts", "adaptability", "robot_rank"),
-                           periods, "ts", bounds=bounds)
+                           periods, "ts", stats=stats)
     diversion_rows = in_period(diversions.select("farm_id", "animal_id", "ts", "diverted_milk"),
-                               periods, "ts", bounds=bounds)
+                               periods, "ts", stats=stats)
     out = triage_from_aggregates(metrics, score_aggregate(score_rows),
                                  diversion_aggregate(diversion_rows), animals, rules=rules)
     return out.select(*TRIAGE_COLUMNS)

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdspark.operators.period import PERIOD_DAYS, fixed_period, in_fixed_period, reporting_period
+from herdspark.operators.period import (
+    PERIOD_DAYS, fixed_period, in_fixed_period, period_stats, reporting_period)
 from herdspark.operators.triage import (
     ANIMAL_KEY, STATE_COLUMNS, TRIAGE_RULES, cow_period_aggregate, diversion_aggregate,
     resolve_animal_key, score_aggregate, triage_from_aggregates)
@@ -70,11 +71,21 @@ def tag_month_ends(periods: DataFrame, days: int = PERIOD_DAYS) -> Tagger:
 
 
 def tag_current_and_previous(periods: DataFrame, days: int = PERIOD_DAYS) -> Tagger:
-    """Tag rows with their farm's current period or the one just before it."""
+    """Tag rows with their farm's current period or the one just before it.
+
+    The global bounds of both periods reach the scans as literal filters,
+    and the one-row-per-farm period table is broadcast within its size limit.
+    """
+    stats = period_stats(periods)
 
     def tag(facts: DataFrame, time_col: str) -> DataFrame:
         d = _date_of(time_col)
         p = periods.select("farm_id", "period_start", F.col("end_exclusive").alias("_end"))
+        if stats is not None:
+            lo = stats.lo - dt.timedelta(days=days)
+            facts = facts.where((F.col(time_col) >= F.lit(lo).cast("timestamp_ntz"))
+                                & (F.col(time_col) < F.lit(stats.hi).cast("timestamp_ntz")))
+            p = F.broadcast(p) if stats.broadcastable else p
         rows = facts.join(p, "farm_id")
         end = (F.when((d >= F.col("period_start")) & (d < F.col("_end")), F.col("_end"))
                .when((d >= F.date_sub("period_start", days)) & (d < F.col("period_start")),
