@@ -45,7 +45,7 @@ FROM monthly WHERE avg_yield IS NOT NULL GROUP BY farm_id, left(period, 4)
 MONTHLY_SERIES_SQL = COW_DAY_CTE + """
 SELECT farm_id, period, avg_yield, milkings_per_day, refusals_per_day, incompletes_per_day,
        CAST(row_number() OVER (PARTITION BY farm_id ORDER BY period) AS INTEGER) AS position
-FROM monthly
+FROM monthly WHERE farm_id IN (SELECT farm_id FROM farms)
 """
 
 FARM_KPI_LOOKUP_SQL = COW_DAY_CTE + """

@@ -266,3 +266,8 @@ def current_run(spark: SparkSession, root: str) -> str:
 def read_serving_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the currently published serving run."""
     return spark.read.parquet(f"{root}/runs/{current_run(spark, root)}/{name}")
+
+
+def write_triage_backfill(counts: DataFrame, path: str) -> None:
+    """Monthly priority counts, one partition per month; a rerun replaces those months."""
+    _overwrite_partitions(counts, path, ["month"])

@@ -75,8 +75,12 @@ def herd_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cows_by_priority(spark: SparkSession, tables_dir: str, farm_id: str | None = None,
                      priority: str | None = None) -> DataFrame:
-    """Triage lists in attention order; every farm when ``farm_id`` is None."""
-    return herd_ops.cows_by_priority(_triage(FarmTables(spark, tables_dir)), farm_id, priority)
+    """Triage lists in attention order; every farm of the farm list when ``farm_id`` is None."""
+    t = FarmTables(spark, tables_dir)
+    cows = _triage(t)
+    if farm_id is None:
+        cows = cows.join(t.farms.select("farm_id"), "farm_id", "left_semi")
+    return herd_ops.cows_by_priority(cows, farm_id, priority)
 
 
 def search_cows(spark: SparkSession, tables_dir: str, text: str = "12") -> DataFrame:
@@ -108,9 +112,12 @@ def annual_production(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_series(spark: SparkSession, tables_dir: str, farm_id: str | None = None) -> DataFrame:
-    """Monthly production series in month order; every farm when ``farm_id`` is None."""
-    daily = FarmTables(spark, tables_dir).animal_daily
-    return production_ops.monthly_series(production_ops.build_monthly_production(daily), farm_id)
+    """Monthly production series in month order; every farm of the farm list when ``farm_id`` is None."""
+    t = FarmTables(spark, tables_dir)
+    monthly = production_ops.build_monthly_production(t.animal_daily)
+    if farm_id is None:
+        monthly = monthly.join(t.farms.select("farm_id"), "farm_id", "left_semi")
+    return production_ops.monthly_series(monthly, farm_id)
 
 
 def farm_kpi_lookup(spark: SparkSession, tables_dir: str, farm_id: str | None = None) -> DataFrame:

@@ -65,3 +65,21 @@ def test_labels(spark):
                   labels.fixed("x", 2).alias("f"), labels.fixed("y", 2).alias("dash"),
                   labels.signed("x", 1).alias("g")).first()
     assert (r["p"], r["dm"], r["f"], r["dash"], r["g"]) == ("01-06-2024 - 30-06-2024", "01/06", "1.01", "-", "+1.0")
+
+
+def test_bound_parameters_match_the_dataframe_filter(spark):
+    from herdspark.sources.serving import COWS_BY_PRIORITY_QUERY, query_tables
+
+    cows = spark.createDataFrame(
+        [("F", 1, 11, "a", "Baja", "", Decimal("3.00")), ("F", 2, 12, "b", "Alta", "x; ", Decimal("9.00")),
+         ("F", 3, 13, "c", "Alta", "y; ", None), ("G", 4, 14, "d' OR '1'='1", "Media", "", Decimal("1.00"))],
+        "farm_id string, animal_id long, number long, name string, priority string, reasons string, "
+        "daily_yield decimal(10,2)")
+    rows = query_tables(spark, COWS_BY_PRIORITY_QUERY, {"farm_id": "F", "priority": None},
+                        {"cows": cows}).orderBy("position").collect()
+    assert [r["animal_id"] for r in rows] == [2, 3, 1]
+    via_frame = herd.cows_by_priority(cows, "F").orderBy("position").collect()
+    assert [(r["animal_id"], r["position"]) for r in via_frame] == [(2, 1), (3, 2), (1, 3)]
+    injected = query_tables(spark, COWS_BY_PRIORITY_QUERY, {"farm_id": "x' OR '1'='1", "priority": None},
+                            {"cows": cows})
+    assert injected.count() == 0
