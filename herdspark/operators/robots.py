@@ -208,61 +208,80 @@ def select_robots(kpis: DataFrame, device_id: int | None = None) -> DataFrame:
     return rows.select("farm_id", "device_id", "robot_name", role.alias("role"))
 
 
-def share_of_best_robot(kpis: DataFrame) -> DataFrame:
-    """Litres and milkings per day as whole % of the farm's best robot (NULL as 0)."""
-    rows = kpis.where(F.col("device_id").isNotNull()).select(
-        "farm_id", "device_id", zero_if_null("litres_per_day").alias("l"),
-        zero_if_null("milkings_per_day").alias("m"))
-    farm = Window.partitionBy("farm_id")
+def _share(c: str) -> Column:
+    """Whole % of the farm's best robot (NULL counts as 0); NULL when the best is 0.
 
-    def share(c: str) -> Column:
-        best = F.max(c).over(farm)
-        return F.when(best != 0, whole_half_up(F.col(c) * 100.0 / best))
+    The window spans one farm's robot rows, a few per hundred cows.
+    """
+    value = zero_if_null(c)
+    best = F.max(F.when(F.col("device_id").isNotNull(), value)).over(Window.partitionBy("farm_id"))
+    return F.when(F.col("device_id").isNotNull() & (best != 0), whole_half_up(value * 100.0 / best))
 
-    return rows.select("farm_id", "device_id", share("l").alias("litres_share"),
-                       share("m").alias("milkings_share"))
 
+def share_of_best_robot(kpis: DataFrame) -> DataFrame:
+    """Litres and milkings per day as whole % of the farm's best robot (NULL as 0)."""
+    rows = kpis.where(F.col("device_id").isNotNull())
+    return rows.select("farm_id", "device_id", _share("litres_per_day").alias("litres_share"),
+                       _share("milkings_per_day").alias("milkings_share"))
 
-def robot_time_budget(state_times: DataFrame) -> DataFrame:
-    """Whole-% shares of milking, wash, idle and fault time (not renormalised)."""
+
+def _budget_columns() -> list[Column]:
+    """Whole-% shares of milking, wash, idle and fault time (NULL seconds as 0)."""
     box, idle, wash, fault = (zero_if_null(f"{s}_s") for s in STATES)
     total = box + wash + idle + fault
 
     def pct(x: Column) -> Column:
         return F.when(total == 0, F.lit(0)).otherwise(whole_half_up(x / total * 100.0))
 
-    return state_times.select(
-        "farm_id", "device_id",
-        F.when(total == 0, F.lit(0)).otherwise(F.greatest(F.lit(0), whole_half_up((box - wash) / total * 100.0)))
-        .alias("milking_pct"),
-        pct(wash).alias("wash_pct"), pct(idle).alias("idle_pct"), pct(fault).alias("fault_pct"))
+    milking = F.when(total == 0, F.lit(0)).otherwise(
+        F.greatest(F.lit(0), whole_half_up((box - wash) / total * 100.0)))
+    return [milking.alias("milking_pct"), pct(wash).alias("wash_pct"), pct(idle).alias("idle_pct"),
+            pct(fault).alias("fault_pct")]
+
+
+def robot_time_budget(state_times: DataFrame) -> DataFrame:
+    """Whole-% shares of milking, wash, idle and fault time (not renormalised)."""
+    return state_times.select("farm_id", "device_id", *_budget_columns())
+
+
+def _grade_columns() -> list[Column]:
+    inc, kick = zero_if_null("incomplete_pct"), zero_if_null("kickoff_pct")
+    a, b = (inc < 2) & (kick < 4), (inc < 4) & (kick < 6)
+    grade = F.when(a, F.lit("A")).when(b, F.lit("B")).otherwise(F.lit("C"))
+    label = F.when(a, F.lit("Excelente")).when(b, F.lit("Bueno")).otherwise(F.lit("Mejorable"))
+    return [grade.alias("grade"), label.alias("label")]
 
 
 def robot_grade(kpis: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Grade A, B or C from incomplete and kickoff rates (NULL as 0)."""
-    inc, kick = zero_if_null("incomplete_pct"), zero_if_null("kickoff_pct")
-    grade = (F.when((inc < 2) & (kick < 4), F.lit("A"))
-             .when((inc < 4) & (kick < 6), F.lit("B")).otherwise(F.lit("C")))
-    label = (F.when((inc < 2) & (kick < 4), F.lit("Excelente"))
-             .when((inc < 4) & (kick < 6), F.lit("Bueno")).otherwise(F.lit("Mejorable")))
-    return kpis.select("farm_id", "device_id", *(keys or []), grade.alias("grade"), label.alias("label"))
+    return kpis.select("farm_id", "device_id", *(keys or []), *_grade_columns())
 
 
-def robot_alerts(kpis: DataFrame, budget: DataFrame) -> DataFrame:
-    """Three threshold flags and three gauges capped at 100 (NULL as 0)."""
-    b = budget.select(F.col("farm_id").alias("_bf"), F.col("device_id").alias("_bd"), "fault_pct")
-    joined = kpis.join(b, (kpis["farm_id"] == b["_bf"]) & kpis["device_id"].eqNullSafe(b["_bd"]), "left")
+def _alert_columns(fault_pct: Column) -> list[Column]:
     kick, inc, attach = (zero_if_null(c) for c in ("kickoff_pct", "incomplete_pct", "attach_s"))
 
     def gauge(x: Column, scale: float) -> Column:
         return F.least(F.lit(100), whole_half_up(x / scale * 100.0))
 
-    return joined.select(
-        "farm_id", "device_id",
-        (kick >= 4).alias("kickoff_alert"), (inc >= 2).alias("incomplete_alert"),
-        (zero_if_null("fault_pct") > 3).alias("fault_alert"),
-        gauge(kick, 10.0).alias("kickoff_gauge"), gauge(inc, 10.0).alias("incomplete_gauge"),
-        gauge(attach, 200.0).alias("attach_gauge"))
+    return [(kick >= 4).alias("kickoff_alert"), (inc >= 2).alias("incomplete_alert"),
+            (zero_if_null(fault_pct) > 3).alias("fault_alert"),
+            gauge(kick, 10.0).alias("kickoff_gauge"), gauge(inc, 10.0).alias("incomplete_gauge"),
+            gauge(attach, 200.0).alias("attach_gauge")]
+
+
+def _with_state_times(kpis: DataFrame, state_times: DataFrame) -> DataFrame:
+    """KPI rows with their state seconds; the NULL device (farm total) matches null-safely."""
+    st = state_times.select(F.col("farm_id").alias("_sf"), F.col("device_id").alias("_sd"),
+                            *STATE_COLUMNS)
+    cond = (kpis["farm_id"] == st["_sf"]) & kpis["device_id"].eqNullSafe(st["_sd"])
+    return kpis.join(st, cond, "left").drop("_sf", "_sd")
+
+
+def robot_alerts(kpis: DataFrame, budget: DataFrame) -> DataFrame:
+    """Three threshold flags and three gauges capped at 100 (NULL as 0)."""
+    b = budget.select(F.col("farm_id").alias("_bf"), F.col("device_id").alias("_bd"), "fault_pct")
+    joined = kpis.join(b, (kpis["farm_id"] == b["_bf"]) & kpis["device_id"].eqNullSafe(b["_bd"]), "left")
+    return joined.select("farm_id", "device_id", *_alert_columns(F.col("fault_pct")))
 
 
 REPORT_COLUMNS = [
@@ -275,22 +294,20 @@ REPORT_COLUMNS = [
 def robot_report(kpis: DataFrame, state_times: DataFrame) -> DataFrame:
     """Every robot row with KPIs (missing as 0), grade, shares, time budget and alerts.
 
-    All parts are keyed by (farm, device) with the NULL device as the
-    total; they are joined null-safely on that key. Each side holds one
-    row per robot.
+    One null-safe join of KPI rows and state times (one row per robot or
+    farm total on each side), then a single projection; the shares use a
+    window over each farm's robot rows.
     """
-    budget = robot_time_budget(state_times)
-    parts = [state_times.select("farm_id", "device_id", *STATE_COLUMNS), robot_grade(kpis),
-             share_of_best_robot(kpis), budget, robot_alerts(kpis, budget)]
-    out = kpis.select("farm_id", "device_id", "robot_name", *KPI_COLUMNS)
-    for i, part in enumerate(parts):
-        renamed = part.withColumnRenamed("farm_id", f"_f{i}").withColumnRenamed("device_id", f"_d{i}")
-        cond = (out["farm_id"] == renamed[f"_f{i}"]) & out["device_id"].eqNullSafe(renamed[f"_d{i}"])
-        out = out.join(renamed, cond, "left").drop(f"_f{i}", f"_d{i}")
-    zeros = {c: 0.0 for c in KPI_COLUMNS + STATE_COLUMNS}
-    zeros.update({c: 0 for c in ("milking_pct", "wash_pct", "idle_pct", "fault_pct")})
-    out = out.fillna(zeros)
-    return out.select(*REPORT_COLUMNS)
+    rows = _with_state_times(kpis, state_times)
+    rows = rows.select(
+        "farm_id", "device_id", "robot_name", *KPI_COLUMNS,
+        *[zero_if_null(c).cast("double").alias(c) for c in STATE_COLUMNS], *_grade_columns(),
+        _share("litres_per_day").alias("litres_share"), _share("milkings_per_day").alias("milkings_share"))
+    rows = rows.select("*", *_budget_columns())
+    rows = rows.select("*", *_alert_columns(F.col("fault_pct")))
+    rows = rows.select(*[zero_if_null(c).cast("double").alias(c) if c in KPI_COLUMNS else F.col(c)
+                         for c in rows.columns])
+    return rows.select(*REPORT_COLUMNS)
 
 
 def robot_hourly_load(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataFrame:

@@ -94,3 +94,29 @@ def test_share_of_best_robot(spark):
     assert (out[("F", 1)]["litres_share"], out[("F", 2)]["litres_share"]) == (100, 50)
     assert out[("F", 2)]["milkings_share"] == 0 and out[("G", 3)]["litres_share"] is None
     assert ("F", None) not in out
+
+
+def test_robot_report_equals_its_parts(spark, odd_dir):
+    from herdspark.sources.tables import FarmTables
+
+    t = FarmTables(spark, odd_dir)
+    kpis = robots.build_robot_kpis(t.robot_visits, t.milking_robots)
+    states = robots.build_robot_state_times(t.robot_states, t.robot_visits)
+    report = {(r["farm_id"], r["device_id"]): r for r in robots.robot_report(kpis, states).collect()}
+    budget = robots.robot_time_budget(states)
+    parts = [robots.robot_grade(kpis), robots.share_of_best_robot(kpis), budget,
+             robots.robot_alerts(kpis, budget)]
+    assert len(report) == kpis.count()
+    for part in parts:
+        for r in part.collect():
+            if (r["farm_id"], r["device_id"]) not in report:
+                continue  # state rows of a robot without visits in the period
+            got = report[(r["farm_id"], r["device_id"])]
+            for c in r.asDict():
+                assert got[c] == r[c], (c, r)
+    for r in kpis.collect():
+        got = report[(r["farm_id"], r["device_id"])]
+        for c in robots.KPI_COLUMNS:
+            assert got[c] == (r[c] if r[c] is not None else 0.0)
+        if r["device_id"] is None:
+            assert got["litres_share"] is None
