@@ -72,6 +72,11 @@ def attention_rank():
             .when(F.col("priority") == "Media", F.lit(2)).otherwise(F.lit(3)))
 
 
+def triage_order() -> list:
+    """Attention order: Alta, Media, the rest; lowest daily yield first (NULL last); animal id."""
+    return [attention_rank().asc(), F.col("daily_yield").asc_nulls_last(), F.col("animal_id").asc()]
+
+
 def cows_by_priority(cows: DataFrame, farm_id: str | None = None,
                      priority: str | None = None) -> DataFrame:
     """A farm's triage list in attention order, with a 1-based position per farm.
@@ -81,9 +86,7 @@ def cows_by_priority(cows: DataFrame, farm_id: str | None = None,
     """
     rows = filter_priority(for_farm(cows, farm_id), priority).select(
         "farm_id", "animal_id", "number", "name", "priority", "reasons", "daily_yield")
-    rows = rows.withColumn("_rank", attention_rank())
-    ranked = position_in_group(rows, ["farm_id"], [
-        F.col("_rank").asc(), F.col("daily_yield").asc_nulls_last(), F.col("animal_id").asc()])
+    ranked = position_in_group(rows, ["farm_id"], triage_order())
     return ranked.select("farm_id", "animal_id", "number", "name", "priority", "reasons",
                          "daily_yield", "position")
 

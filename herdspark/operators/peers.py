@@ -158,6 +158,11 @@ def _position(x: Column) -> Column:
     return F.when(flat, F.lit(50)).otherwise(whole_half_up(oriented))
 
 
+def peer_mean_position() -> Column:
+    """Where the peer mean sits on the 0-100 scale; 50 when no peer has a value."""
+    return F.when(F.col("peers") == 0, F.lit(50)).otherwise(_position(F.col("mean_value"))).cast("int")
+
+
 def scorecard_rows(peers: DataFrame,
                    dimensions: tuple[Dimension, ...] = SCORECARD_DIMENSIONS) -> DataFrame:
     """Every scorecard column per (farm, dimension), from one pass over the peers."""
@@ -170,8 +175,7 @@ def scorecard_rows(peers: DataFrame,
     out = long.select(
         "farm_id", "dimension", "value", "peers", "mean_value", "higher_is_better",
         F.when(F.col("value").isNotNull(), _position(F.col("value"))).cast("int").alias("score"),
-        F.when(F.col("peers") == 0, F.lit(50)).otherwise(_position(F.col("mean_value"))).cast("int")
-        .alias("mean_score"),
+        peer_mean_position().alias("mean_score"),
         gap.alias("gap"))
     out = out.withColumn("at_or_above", F.when(F.col("gap").isNotNull(), half_up("gap", 2) >= 0))
     return attach_advice(status_bands(out))

@@ -85,6 +85,14 @@ def _count_sum(c: str) -> Column:
     return F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0))
 
 
+def incident_rates() -> list[Column]:
+    """Kickoffs and incompletes as ``100 * sum / sum(milkings)`` in cents; NULL without milkings."""
+    return [
+        to_cents(exact_ratio(_count_sum("kickoffs") * 100, _count_sum("milkings"))).alias("kickoff_pct"),
+        to_cents(exact_ratio(_count_sum("incompletes") * 100, _count_sum("milkings"))).alias("incomplete_pct"),
+    ]
+
+
 def daily_aggregates() -> list[Column]:
     """Per-cow aggregate expressions over period rows: metrics and latest state.
 
@@ -104,8 +112,7 @@ def daily_aggregates() -> list[Column]:
         to_cents(F.avg(exact("cell_count"))).alias("cell_count"),
         to_cents(F.avg(exact("fat"))).alias("fat"),
         to_cents(F.avg(exact("protein"))).alias("protein"),
-        to_cents(exact_ratio(_count_sum("kickoffs") * 100, _count_sum("milkings"))).alias("kickoff_pct"),
-        to_cents(exact_ratio(_count_sum("incompletes") * 100, _count_sum("milkings"))).alias("incomplete_pct"),
+        *incident_rates(),
         F.max(F.struct(F.to_date("day").alias("day"), *STATE_COLUMNS)).alias("_latest"),
     ]
 
@@ -172,7 +179,7 @@ def diverted_milk_totals(diversions: DataFrame, daily: DataFrame,
     return diversion_aggregate(rows)
 
 
-def known_animals(animals: DataFrame) -> DataFrame:
+def drop_placeholder_animals(animals: DataFrame) -> DataFrame:
     """Animals with a real ear-tag number: NULL, 0 and 999999 are placeholders."""
     return (animals.where(F.col("number").isNotNull() & ~F.col("number").isin(*PLACEHOLDER_NUMBERS))
             .select(*ANIMAL_KEY, "number", "name", "registration"))
@@ -193,6 +200,29 @@ def alert_reasons(rules: tuple[TriageRule, ...] = TRIAGE_RULES) -> Column:
                       for rule in rules])
 
 
+def enrich_animals(metrics: DataFrame, scores: DataFrame, diverted: DataFrame,
+                   animals: DataFrame, period_keys: list[str] | None = None) -> DataFrame:
+    """Per-cow metrics with ear tag, name and registration, scores and diverted milk.
+
+    The animals join is inner: cows missing from the dimension or without a
+    real number are not listed. Scores and diversions are left joins. All
+    sides hold one row per cow (and period), keyed alike.
+    """
+    keys = [*ANIMAL_KEY, *(period_keys or [])]
+    return (metrics.join(drop_placeholder_animals(animals), ANIMAL_KEY)
+            .join(scores, keys, "left")
+            .join(diverted, keys, "left"))
+
+
+def yield_and_efficiency(days: int = PERIOD_DAYS) -> list[Column]:
+    """Daily yield over the whole period length, and milk per kg of dry matter.
+
+    Both divide the rounded totals; efficiency is NULL without dry matter.
+    """
+    return [to_cents(F.col("yield_total") / F.lit(days)).alias("daily_yield"),
+            to_cents(exact_ratio("yield_total", "dry_matter_total")).alias("feed_efficiency")]
+
+
 def triage_from_aggregates(metrics: DataFrame, scores: DataFrame, diverted: DataFrame,
                            animals: DataFrame, period_keys: list[str] | None = None,
                            days: int = PERIOD_DAYS,
@@ -200,22 +230,19 @@ def triage_from_aggregates(metrics: DataFrame, scores: DataFrame, diverted: Data
     """Join the per-cow aggregates and apply the rules.
 
     ``metrics`` comes from :func:`cow_period_aggregate` and must carry
-    ``period_start`` and ``end_exclusive``. The animals join is inner: cows
-    missing from the dimension or without a real number are not listed.
+    ``period_start`` and ``end_exclusive``.
     """
-    keys = [*ANIMAL_KEY, *(period_keys or [])]
-    joined = (metrics.join(known_animals(animals), ANIMAL_KEY)
-              .join(scores, keys, "left")
-              .join(diverted, keys, "left"))
+    daily_yield, feed_efficiency = yield_and_efficiency(days)
+    joined = enrich_animals(metrics, scores, diverted, animals, period_keys)
     base = joined.select(
         *ANIMAL_KEY, "number", "name", "registration", "period_start",
         F.date_sub("end_exclusive", 1).alias("period_end"), "end_exclusive",
         "days_with_data",
         *[F.col(f"_latest.{c}").alias(c) for c in ("group_id", "lactation", "days_in_milk")],
-        to_cents(F.col("yield_total") / F.lit(days)).alias("daily_yield"),
+        daily_yield,
         "relative_yield", "milkings_per_day", "kickoff_pct", "incomplete_pct", "conductivity",
         "cell_count", "fat", "protein",
-        to_cents(exact_ratio("yield_total", "dry_matter_total")).alias("feed_efficiency"),
+        feed_efficiency,
         F.coalesce("diverted_milk", F.lit(0).cast("decimal(10,2)")).alias("diverted_milk"),
         "adaptability", "robot_rank")
     return (base.withColumn("priority", assign_priority(rules))

@@ -217,21 +217,29 @@ COW_RECORD = T.StructType([
 ])
 
 
-def export_cow_records(cows: DataFrame, path: str) -> DataFrame:
-    """Write the triage list as UTF-8 JSON Lines, a folder per farm; returns counts per priority.
+def write_records_json(df: DataFrame, path: str, folder_by: str | None = None) -> None:
+    """UTF-8 JSON Lines with every field written (NULL as null, NaN as null).
 
-    Every field is written, NULL as null; dates as yyyy-MM-dd text, decimals
-    as numbers with their two places, non-ASCII letters unescaped.
+    Dates are ``yyyy-MM-dd`` text and decimals numbers with their scale.
+    With ``folder_by`` the records go to one folder per value of that
+    column, which is copied to ``folder`` so the records keep it.
     """
-    (cows.withColumn("farm", F.col("farm_id")).repartition("farm").write.mode("overwrite")
-     .option("ignoreNullFields", "false").option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")
-     .partitionBy("farm").json(path))
+    rows = nan_to_null(df)
+    writer_rows = rows.withColumn("folder", F.col(folder_by)).repartition("folder") if folder_by else rows
+    writer = (writer_rows.write.mode("overwrite").option("ignoreNullFields", "false")
+              .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd"))
+    (writer.partitionBy("folder") if folder_by else writer).json(path)
+
+
+def export_cow_records(cows: DataFrame, path: str) -> DataFrame:
+    """Write the triage list as JSON Lines, a folder per farm; returns counts per priority."""
+    write_records_json(cows, path, folder_by="farm_id")
     return cows.groupBy("priority").agg(F.count(F.lit(1)).alias("cows"))
 
 
 def read_cow_records(spark: SparkSession, path: str) -> DataFrame:
     """Exported triage records read back with their declared schema."""
-    schema = T.StructType([*COW_RECORD.fields, T.StructField("farm", T.StringType())])
+    schema = T.StructType([*COW_RECORD.fields, T.StructField("folder", T.StringType())])
     return spark.read.schema(schema).json(path).select(*[f.name for f in COW_RECORD.fields])
 
 

@@ -47,7 +47,7 @@ def test_export_round_trip_keeps_nulls(spark, odd_dir):
     counts = {r["priority"]: r["cows"] for r in jobs.export_cow_records(cows, out).collect()}
     back = jobs.read_cow_records(spark, out)
     assert back.count() == cows.count() == sum(counts.values())
-    line = open(sorted(glob.glob(f"{out}/farm=*/*.json"))[0], encoding="utf-8").readline()
+    line = open(sorted(glob.glob(f"{out}/folder=*/*.json"))[0], encoding="utf-8").readline()
     record = json.loads(line)
     assert set(record) >= set(triage.TRIAGE_COLUMNS) and len(record["period_start"]) == 10
 
