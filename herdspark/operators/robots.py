@@ -35,8 +35,13 @@ def robot_period(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataFrame:
 
 
 def dedupe_visits(visits: DataFrame) -> DataFrame:
-    """One row per ``visit_id`` (repeated sends are identical copies)."""
-    return visits.dropDuplicates(["visit_id"])
+    """One row per ``visit_id`` (repeated sends are identical copies).
+
+    The farm joins the key (copies agree on it), so the remaining columns
+    are fixed-width and the de-duplication runs as a partial+final hash
+    aggregate: copies within one file split are dropped before the shuffle.
+    """
+    return visits.dropDuplicates(["visit_id", "farm_id"])
 
 
 def period_visits(visits: DataFrame, periods: DataFrame | None = None) -> DataFrame:

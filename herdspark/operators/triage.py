@@ -94,12 +94,10 @@ def incident_rates() -> list[Column]:
 
 
 def daily_aggregates() -> list[Column]:
-    """Per-cow aggregate expressions over period rows: metrics and latest state.
+    """Per-cow metric expressions over period rows.
 
     ``days_with_data`` counts rows, repeats included. Sums count NULL as 0,
-    means skip NULL (and NaN). The latest state is the max of a struct led
-    by the date, which breaks same-day ties by the state columns with NULL
-    lowest, exactly like a ``row_number`` over those keys, without a window.
+    means skip NULL (and NaN).
     """
     return [
         F.count(F.lit(1)).alias("days_with_data"),
@@ -113,10 +111,19 @@ def daily_aggregates() -> list[Column]:
         to_cents(F.avg(exact("fat"))).alias("fat"),
         to_cents(F.avg(exact("protein"))).alias("protein"),
         *incident_rates(),
-        F.max(F.struct(F.to_date("day").alias("day"), *STATE_COLUMNS)).alias("_latest"),
     ]
 
 
+def latest_state_aggregate() -> Column:
+    """The state of the newest row: max of a struct led by the date, ties by the state columns.
+
+    Same-day ties are broken by (group, lactation, reproductive status, days
+    in milk) with NULL lowest, like a ``row_number`` over those keys but
+    without a window shuffle of whole rows.
+    """
+    return F.max(F.struct(F.to_date("day").alias("day"), *STATE_COLUMNS)).alias("_latest")
+
+
 def period_daily_rows(daily: DataFrame, periods: DataFrame | None = None,
                       stats=None) -> DataFrame:
     """Daily rows of each farm's period, with a resolved animal id."""
@@ -129,22 +136,29 @@ def period_daily_rows(daily: DataFrame, periods: DataFrame | None = None,
 
 
 def cow_period_aggregate(rows: DataFrame, period_keys: list[str] | None = None) -> DataFrame:
-    """Group period rows per cow (and per period when several are given)."""
+    """Group period rows per cow (and per period when several are given).
+
+    The metrics run as a hash aggregate over the wide rows; the latest state
+    (a struct maximum, which Spark aggregates by sorting) runs over the five
+    narrow state columns only. Both come out hash-partitioned on the same
+    key, so joining them moves no rows.
+    """
     keys = [*ANIMAL_KEY, *(period_keys or [])]
-    return rows.groupBy(*keys).agg(*daily_aggregates())
+    metrics = rows.groupBy(*keys).agg(*daily_aggregates())
+    latest = rows.select(*keys, "day", *STATE_COLUMNS).groupBy(*keys).agg(latest_state_aggregate())
+    return metrics.join(latest, keys)
 
 
 def animal_metrics(daily: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Per cow: period sums, means and incident rates, rounded to cents."""
-    agg = cow_period_aggregate(period_daily_rows(daily, periods))
+    agg = period_daily_rows(daily, periods).groupBy(*ANIMAL_KEY).agg(*daily_aggregates())
     return agg.select(*ANIMAL_KEY, *METRIC_COLUMNS)
 
 
 def latest_animal_state(daily: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Per cow: the state columns of its newest period row, NULLs kept."""
     rows = period_daily_rows(daily, periods).select(*ANIMAL_KEY, "day", *STATE_COLUMNS)
-    agg = rows.groupBy(*ANIMAL_KEY).agg(
-        F.max(F.struct(F.to_date("day").alias("day"), *STATE_COLUMNS)).alias("_latest"))
+    agg = rows.groupBy(*ANIMAL_KEY).agg(latest_state_aggregate())
     return agg.select(*ANIMAL_KEY, *[F.col(f"_latest.{c}").alias(c) for c in ["day", *STATE_COLUMNS]])
 
 
