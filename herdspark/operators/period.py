@@ -37,6 +37,28 @@ def reporting_period(daily: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
         "end_exclusive")
 
 
+def reporting_period_from_history(history: DataFrame, days: int = PERIOD_DAYS,
+                                  keyless: DataFrame | None = None) -> DataFrame:
+    """:func:`reporting_period` on the daily history partitioned by ``farm_id`` and ``month``.
+
+    The newest month of each farm needs only the partition columns; the
+    distinct newest months (at most the months of history) reach the scan
+    as a literal partition filter, and a semi-join on (farm, month) keeps
+    each farm's own newest month. So the anchor reads one month per farm
+    instead of the whole history. The newest-month table has one row per
+    farm. ``keyless`` (the quarantined rows without an animal id, which
+    also anchor the period) is scanned whole; it holds few rows.
+    """
+    newest = history.groupBy("farm_id").agg(F.max("month").alias("month"))
+    months = sorted(r["month"] for r in newest.select("month").distinct().collect()
+                    if r["month"] is not None)
+    rows = history.where(F.col("month").isin(months)).join(
+        F.broadcast(newest), ["farm_id", "month"], "left_semi").select("farm_id", "day")
+    if keyless is not None:
+        rows = rows.unionByName(keyless.select("farm_id", F.to_date("day").alias("day")))
+    return reporting_period(rows, days)
+
+
 def fixed_period(as_of: dt.date | str, days: int = PERIOD_DAYS) -> tuple[dt.date, dt.date]:
     """``(period_start, end_exclusive)`` of a period ending before ``as_of``."""
     end = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
@@ -80,6 +102,24 @@ def period_stats(periods: DataFrame) -> PeriodStats | None:
     return PeriodStats(row["lo"], row["hi"], row["n"])
 
 
+def bounds_filter(facts: DataFrame, time_col: str, lo: dt.date, hi: dt.date):
+    """``lo <= t < hi`` as literal predicates on the bare column (so Parquet gets them).
+
+    A date column is compared with dates, a timestamp with midnights; a
+    ``month`` partition column (``yyyy-MM``) is bounded too, for pruning.
+    """
+    c = F.col(time_col)
+    if dict(facts.dtypes)[time_col] == "date":
+        cond = (c >= F.lit(lo)) & (c < F.lit(hi))
+    else:
+        cond = (c >= _day_start(lo)) & (c < _day_start(hi))
+    if "month" in facts.columns:
+        last = hi - dt.timedelta(days=1)
+        cond = cond & (F.col("month") >= F.lit(lo.strftime("%Y-%m"))) & (
+            F.col("month") <= F.lit(last.strftime("%Y-%m")))
+    return cond
+
+
 def in_period(facts: DataFrame, periods: DataFrame, time_col: str,
               stats: PeriodStats | None = None) -> DataFrame:
     """Keep fact rows inside their farm's period and attach the period columns.
@@ -94,16 +134,17 @@ def in_period(facts: DataFrame, periods: DataFrame, time_col: str,
     stats = period_stats(periods) if stats is None else stats
     if stats is None:
         return facts.join(periods, "farm_id").where(F.lit(False))
-    facts = facts.where((_as_ts(time_col) >= _day_start(stats.lo)) & (_as_ts(time_col) < _day_start(stats.hi)))
+    facts = facts.where(bounds_filter(facts, time_col, stats.lo, stats.hi))
     side = F.broadcast(periods) if stats.broadcastable else periods
-    t = _as_ts(time_col)
-    return (facts.join(side, "farm_id")
-            .where((t >= _as_ts("period_start")) & (t < _as_ts("end_exclusive"))))
+    if dict(facts.dtypes)[time_col] == "date":
+        t, start, end = F.col(time_col), F.col("period_start"), F.col("end_exclusive")
+    else:
+        t, start, end = _as_ts(time_col), _as_ts("period_start"), _as_ts("end_exclusive")
+    return facts.join(side, "farm_id").where((t >= start) & (t < end))
 
 
 def in_fixed_period(facts: DataFrame, time_col: str, start: dt.date, end: dt.date) -> DataFrame:
     """Rows with ``start <= t < end`` for every farm, as literal (pushed) predicates."""
-    t = _as_ts(time_col)
-    return (facts.where((t >= _day_start(start)) & (t < _day_start(end)))
+    return (facts.where(bounds_filter(facts, time_col, start, end))
             .withColumn("period_start", F.lit(start))
             .withColumn("end_exclusive", F.lit(end)))

@@ -72,11 +72,22 @@ STATE_COLUMNS = ["group_id", "lactation", "repro_status", "days_in_milk"]
 
 
 def resolve_animal_key(daily: DataFrame) -> DataFrame:
-    """``animal_id`` = ``basic_animal_id``, else ``alt_animal_id``; keyless rows dropped."""
+    """``animal_id`` = ``basic_animal_id``, else ``alt_animal_id``; keyless rows dropped.
+
+    The daily history is already keyed by ``animal_id`` and passes through.
+    """
+    if "basic_animal_id" not in daily.columns:
+        return daily.where(F.col("animal_id").isNotNull())
     return (daily.withColumn("animal_id", F.coalesce("basic_animal_id", "alt_animal_id"))
             .where(F.col("animal_id").isNotNull()))
 
 
+def _id_columns(daily: DataFrame) -> list[str]:
+    raw = ["basic_animal_id", "alt_animal_id"]
+    ids = raw if all(c in daily.columns for c in raw) else ["animal_id"]
+    return ids + (["month"] if "month" in daily.columns else [])
+
+
 def _sum_as_zero(c: str) -> Column:
     return F.coalesce(F.sum(exact(c)), F.lit(0))
 
@@ -128,7 +139,7 @@ def period_daily_rows(daily: DataFrame, periods: DataFrame | None = None,
                       stats=None) -> DataFrame:
     """Daily rows of each farm's period, with a resolved animal id."""
     periods = reporting_period(daily) if periods is None else periods
-    rows = daily.select("farm_id", "basic_animal_id", "alt_animal_id", "day", *STATE_COLUMNS,
+    rows = daily.select("farm_id", *_id_columns(daily), "day", *STATE_COLUMNS,
                         "milk_yield", "relative_yield", "milkings", "kickoffs", "incompletes",
                         "conductivity", "cell_count", "fat", "protein", "feed", "dry_matter")
     return resolve_animal_key(in_period(rows, periods.select("farm_id", "period_start", "end_exclusive"),

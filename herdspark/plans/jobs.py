@@ -279,3 +279,22 @@ def read_serving_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def write_triage_backfill(counts: DataFrame, path: str) -> None:
     """Monthly priority counts, one partition per month; a rerun replaces those months."""
     _overwrite_partitions(counts, path, ["month"])
+
+
+def triage_from_history(spark: SparkSession, history_path: str, animals: DataFrame,
+                        scores: DataFrame, diversions: DataFrame,
+                        quarantine_path: str | None = None) -> DataFrame:
+    """The cow triage read from the farm- and month-partitioned daily history.
+
+    The same result as triaging the raw daily records, but the anchor reads
+    only each farm's newest month and the period filter prunes to the
+    months it spans.
+    """
+    from herdspark.operators.period import reporting_period_from_history
+    from herdspark.operators.triage import cow_triage
+
+    history = read_daily_history(spark, history_path)
+    keyless = (spark.read.schema(T.StructType([*ANIMAL_DAILY.fields, T.StructField("reason", T.StringType())]))
+               .parquet(quarantine_path) if quarantine_path else None)
+    return cow_triage(history, animals, scores, diversions,
+                      periods=reporting_period_from_history(history, keyless=keyless))

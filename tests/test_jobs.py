@@ -91,3 +91,16 @@ def test_robot_documents_round_trip(spark, data_root):
     series = sorted(map(tuple, documents.robot_snapshot_series(docs).collect()), key=str)
     want = daily.select("farm_id", "device_id", "day", F.round("litres", 2).alias("litres"))
     assert series == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_triage_from_partitioned_history_equals_raw_triage(spark, odd_dir):
+    t = FarmTables(spark, odd_dir)
+    out = tempfile.mkdtemp(prefix="history-triage-")
+    jobs.ingest_animal_daily(spark, f"{odd_dir}/animal_daily.parquet", f"{out}/h", f"{out}/q")
+    got = jobs.triage_from_history(spark, f"{out}/h", t.animals, t.robot_scores, t.milk_diversions,
+                                   quarantine_path=f"{out}/q")
+    want = triage.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "month" in plan and "PartitionFilters" in got._jdf.queryExecution().toString()
