@@ -15,6 +15,7 @@ from herdspark.functions.nested import nan_to_null, pack_series, period_maps_to_
 from herdspark.operators import production as production_ops
 from herdspark.operators import robots as robot_ops
 from herdspark.operators import triage as triage_ops
+from herdspark.operators import triage_history as history_ops
 from herdspark.plans import jobs
 from herdspark.schemas import DAILY_HISTORY
 from herdspark.session import run_folder
@@ -179,3 +180,14 @@ def stream_cow_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_herd.cows_table(spark, f"{out}/cows").select(
         "farm_id", "animal_id", "period_start", "period_end", "days_with_data", "daily_yield",
         "priority", "reasons")
+
+
+def triage_backfill_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write priority counts for every month of history (a partition per month) and return them."""
+    t = FarmTables(spark, tables_dir)
+    counts = history_ops.triage_backfill_monthly(t.animal_daily, t.animals, t.robot_scores,
+                                                 t.milk_diversions)
+    out = run_folder(spark, "triage-backfill")
+    jobs.write_triage_backfill(counts, out)
+    return (spark.read.schema("farm_id string, priority string, cows long, month string").parquet(out)
+            .select("farm_id", "month", "priority", "cows"))

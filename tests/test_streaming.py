@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from herdspark.streaming import herd as stream_herd
@@ -15,8 +16,7 @@ from herdspark.sources.tables import FarmTables
 
 def _split_by_sync(spark, df, order_col, parts, folder):
     """Write ``df`` as ``parts`` files in ``order_col`` order, like syncs arriving."""
-    ranked = df.withColumn("_b", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_b", F.ntile(parts).over(Window.orderBy(order_col)))
     for b in range(1, parts + 1):
         ranked.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{folder}/part{b:02d}")
     return [f"{folder}/part{b:02d}" for b in range(1, parts + 1)]
