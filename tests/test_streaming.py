@@ -65,3 +65,37 @@ def test_triage_stream_equals_batch_triage(spark, data_root):
     got = stream_herd.cows_table(spark, f"{tmp}/cows")
     want = triage.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_history_upsert_does_not_depend_on_arrival_order(spark, odd_dir):
+    daily = FarmTables(spark, odd_dir).animal_daily
+    results = []
+    for order in ("synced_first", "reversed"):
+        tmp = tempfile.mkdtemp(prefix=f"upsert-{order}-")
+        ordered = daily.withColumn("_o", F.xxhash64(*daily.columns))
+        if order == "reversed":
+            ordered = ordered.withColumn("_o", -F.col("_o"))
+        parts = _split_by_sync(spark, ordered, "_o", 3, f"{tmp}/staged")
+        src = f"{tmp}/incoming"
+        os.makedirs(src)
+        for p in parts:
+            for f in os.listdir(p):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(p, f), os.path.join(src, os.path.basename(p) + f))
+        stream_herd.start_daily_history_upsert(spark, src, f"{tmp}/h", f"{tmp}/q", f"{tmp}/c",
+                                               max_files_per_trigger=1).awaitTermination()
+        # A replay of everything changes nothing.
+        stream_herd.start_daily_history_upsert(spark, src, f"{tmp}/h", f"{tmp}/q", f"{tmp}/c2").awaitTermination()
+        results.append(_rows(stream_herd.daily_history(spark, f"{tmp}/h")))
+    assert results[0] == results[1]
+    cols = stream_herd.UPSERT_COLUMNS
+    keyed = daily.withColumn("animal_id", F.coalesce("basic_animal_id", "alt_animal_id")).where(
+        F.col("animal_id").isNotNull()).withColumn("day", F.to_date("day"))
+    keyed = keyed.select(*[F.nanvl(c, F.lit(None).cast("double")).alias(c)
+                           if dict(keyed.dtypes)[c] == "double" else F.col(c) for c in cols])
+    want = keyed.groupBy("farm_id", "animal_id", "day").agg(F.max(F.struct(*cols)).alias("b")).select("b.*")
+    assert results[0] == _rows(want)
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
