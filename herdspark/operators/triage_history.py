@@ -65,7 +65,8 @@ def tag_month_ends(periods: DataFrame, days: int = PERIOD_DAYS) -> Tagger:
         candidates = F.array(first_next, F.add_months(first_next, 1))
         rows = facts.withColumn("end_exclusive", F.explode(candidates))
         rows = rows.where(d >= F.date_sub("end_exclusive", days))
-        return rows.join(periods, ["farm_id", "end_exclusive"], "left_semi")
+        # One row per farm and month of history: a small, bounded table.
+        return rows.join(F.broadcast(periods), ["farm_id", "end_exclusive"], "left_semi")
 
     return tag
 

@@ -29,8 +29,18 @@ MERGE_ORDER = ["farm_id", "animal_id", "day", "milk_yield", "relative_yield", "m
 DAILY_KEY = ["farm_id", "animal_id", "day"]
 
 
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    A rebalance (not a plain repartition) lets adaptive execution split a
+    skewed partition, such as the large farm's, over several tasks and
+    files, and merge small ones, so no single task writes a third of a day.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
-    (df.repartition(*partitions).write.mode("overwrite")
+    (rebalanced(df, partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).format(fmt).save(path))
 
 
@@ -225,7 +235,7 @@ def write_records_json(df: DataFrame, path: str, folder_by: str | None = None) -
     column, which is copied to ``folder`` so the records keep it.
     """
     rows = nan_to_null(df)
-    writer_rows = rows.withColumn("folder", F.col(folder_by)).repartition("folder") if folder_by else rows
+    writer_rows = rebalanced(rows.withColumn("folder", F.col(folder_by)), ["folder"]) if folder_by else rows
     writer = (writer_rows.write.mode("overwrite").option("ignoreNullFields", "false")
               .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd"))
     (writer.partitionBy("folder") if folder_by else writer).json(path)

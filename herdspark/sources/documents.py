@@ -86,6 +86,7 @@ def _with_farm(schema: T.StructType) -> T.StructType:
 
 def _write_documents(docs: DataFrame, path: str) -> None:
     """One JSON line per farm under ``path/farm_id=<id>/``, NULLs written as null."""
+    # One document (row) per farm: a hash repartition puts each in one file.
     (nan_to_null(docs).repartition("farm_id").write.mode("overwrite")
      .option("ignoreNullFields", "false").option("encoding", "UTF-8")
      .partitionBy("farm_id").json(path))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from herdspark.functions.nested import nan_to_null
 from herdspark.operators.triage import TRIAGE_COLUMNS, cow_triage
+from herdspark.plans.jobs import rebalanced
 from herdspark.sources.tables import stream_path
 from herdspark.schemas import ANIMAL_DAILY, ANIMALS, MILK_DIVERSIONS, ROBOT_SCORES
 from herdspark.session import use_checkpoint_dir
@@ -95,7 +96,7 @@ def _history_merger(history: str, quarantine: str):
             F.broadcast(touched), ["farm_id", "month"], "left_semi")
         merged = _greatest_per_key(current.select(*UPSERT_COLUMNS).unionByName(fresh.select(*UPSERT_COLUMNS)))
         merged = merged.withColumn("month", F.date_format("day", "yyyy-MM")).checkpoint()
-        (merged.repartition("farm_id", "month").write.mode("overwrite")
+        (rebalanced(merged, ["farm_id", "month"]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("farm_id", "month").parquet(history))
 
     return merge
@@ -146,7 +147,7 @@ def _triage_refresher(landing: str, animals_path: str, cows: str):
             F.broadcast(touched), "farm_id", "left_semi")
         result = cow_triage(landed["animal_daily"], animals, landed["robot_scores"],
                             landed["milk_diversions"]).select(*TRIAGE_COLUMNS)
-        (result.repartition("farm_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(result, ["farm_id"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("farm_id").parquet(cows))
 
     return refresh
