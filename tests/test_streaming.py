@@ -99,3 +99,38 @@ def test_history_upsert_does_not_depend_on_arrival_order(spark, odd_dir):
 
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_triage_stream_over_several_batches_with_restart(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    t = FarmTables(spark, base)
+    tmp = tempfile.mkdtemp(prefix="triage-batches-")
+    sources = {}
+    for name, df, col in (("daily", t.animal_daily, "day"), ("scores", t.robot_scores, "ts"),
+                          ("diversions", t.milk_diversions, "ts")):
+        parts = _split_by_sync(spark, df, col, 3, f"{tmp}/staged-{name}")
+        src = f"{tmp}/in-{name}"
+        os.makedirs(src)
+        sources[name] = (src, parts)
+
+    def deliver(upto):
+        for src, parts in sources.values():
+            for p in parts[:upto]:
+                for f in os.listdir(p):
+                    target = os.path.join(src, os.path.basename(p) + f)
+                    if f.endswith(".parquet") and not os.path.exists(target):
+                        os.link(os.path.join(p, f), target)
+
+    def run():
+        stream_herd.start_cow_triage_stream(
+            spark, sources["daily"][0], sources["scores"][0], sources["diversions"][0],
+            f"{base}/animals.parquet", f"{tmp}/landing", f"{tmp}/cows", f"{tmp}/ckpt",
+            max_files_per_trigger=1).awaitTermination()
+
+    deliver(1)
+    run()
+    deliver(3)
+    run()
+    got = stream_herd.cows_table(spark, f"{tmp}/cows")
+    want = triage.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
+    assert _rows(got) == _rows(want)
