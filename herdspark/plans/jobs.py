@@ -256,6 +256,8 @@ def read_cow_records(spark: SparkSession, path: str) -> DataFrame:
 # --- serving tables --------------------------------------------------------------------
 
 SERVING_TABLES = ["farm_kpis", "monthly_production", "cows", "robot_kpis", "robot_daily"]
+# Serving tables read one farm at a time and large enough to split by farm.
+FARM_PARTITIONED = {"cows"}
 
 
 def publish_serving_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -267,10 +269,10 @@ def publish_serving_tables(spark: SparkSession, tables: dict[str, DataFrame], ro
     """
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
-        if "farm_id" in df.columns and name == "cows":
-            writer = writer.partitionBy("farm_id")
-        writer.parquet(f"{root}/runs/{run_id}/{name}")
+        if name in FARM_PARTITIONED:
+            rebalanced(df, ["farm_id"]).write.partitionBy("farm_id").parquet(f"{root}/runs/{run_id}/{name}")
+        else:
+            df.write.parquet(f"{root}/runs/{run_id}/{name}")
     (spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                            "run_id string, published_at timestamp_ntz")
      .coalesce(1).write.mode("overwrite").json(f"{root}/current"))
@@ -282,8 +284,13 @@ def current_run(spark: SparkSession, root: str) -> str:
 
 
 def read_serving_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the currently published serving run."""
-    return spark.read.parquet(f"{root}/runs/{current_run(spark, root)}/{name}")
+    """A table of the currently published serving run (farm ids read as text)."""
+    path = f"{root}/runs/{current_run(spark, root)}/{name}"
+    if name in FARM_PARTITIONED:
+        schema = spark.read.parquet(path).schema
+        fields = [f for f in schema.fields if f.name != "farm_id"]
+        return spark.read.schema(T.StructType([*fields, T.StructField("farm_id", T.StringType())])).parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_triage_backfill(counts: DataFrame, path: str) -> None:
