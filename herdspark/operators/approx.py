@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import nan_to_null
 from herdspark.operators.triage import period_daily_rows, resolve_animal_key
+from herdspark.session import use_checkpoint_dir
 
 QUANTILE_ACCURACY = 10000
 
@@ -39,6 +40,9 @@ def approx_cow_yield_percentile(cows: DataFrame, steps: int = 1000,
     size, whatever the herd count); the share of cut points below a cow's
     yield estimates the share of cows below it.
     """
+    use_checkpoint_dir(cows.sparkSession)
+    # The summary and the per-cow projection both read the cows: compute them once.
+    cows = cows.select("farm_id", "animal_id", "daily_yield").checkpoint(eager=True)
     y = F.col("daily_yield").cast("double")
     grid = [i / steps for i in range(steps + 1)]
     summary = cows.agg(F.count(F.lit(1)).alias("n"),

@@ -87,6 +87,19 @@ class PeriodStats:
         return self.periods <= MAX_BROADCAST_PERIODS
 
 
+def materialized(periods: DataFrame) -> DataFrame:
+    """The period table written once to the shared checkpoint folder.
+
+    The anchor scans a column of the whole daily table; checkpointing its
+    one-row-per-farm result lets the bounds job and the report reuse it
+    instead of scanning twice.
+    """
+    from herdspark.session import use_checkpoint_dir
+
+    use_checkpoint_dir(periods.sparkSession)
+    return periods.checkpoint(eager=True)
+
+
 def period_stats(periods: DataFrame) -> PeriodStats | None:
     """Bounds and size of a period table, from one scalar row on the driver.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import nan_to_null, safe_div, whole_half_up, zero_if_null
 from herdspark.functions.ordering import position_in_group, position_in_small_group
-from herdspark.operators.period import period_stats
+from herdspark.operators.period import materialized, period_stats
 
 ROBOT_PERIOD_DAYS = 31
 STATES = ("box", "idle", "wash", "fault")
@@ -45,8 +45,11 @@ def dedupe_visits(visits: DataFrame) -> DataFrame:
 
 
 def period_visits(visits: DataFrame, periods: DataFrame | None = None) -> DataFrame:
-    """De-duplicated visits inside their farm's robot period, with ``day`` and flags."""
-    periods = robot_period(visits) if periods is None else periods
+    """De-duplicated visits inside their farm's robot period, with ``day`` and flags.
+
+    Pass ``periods`` already :func:`materialized` when the caller reuses it.
+    """
+    periods = materialized(robot_period(visits)) if periods is None else periods
     stats = period_stats(periods)
     rows = visits
     if stats is not None:
@@ -114,7 +117,7 @@ VISIT_COLUMNS = ["visit_id", "farm_id", "device_id", "animal_id", "ts", "refused
 def build_robot_kpis(visits: DataFrame, robots: DataFrame,
                      days: int = ROBOT_PERIOD_DAYS) -> DataFrame:
     """Per robot and farm total: throughput and quality KPIs over the robot period."""
-    periods = robot_period(visits, days)
+    periods = materialized(robot_period(visits, days))
     rows = _nan_free(period_visits(visits.select(*VISIT_COLUMNS), periods))
     kpis = _device_and_total(rows, []).select("farm_id", "device_id", *_kpi_ratios(F.lit(days)))
     names = robots.select("farm_id", "device_id", "robot_name")
@@ -157,7 +160,7 @@ def build_robot_state_times(states: DataFrame, visits: DataFrame,
     States are trimmed and lower-cased; a repeated (device, day, state)
     counts once with its largest seconds.
     """
-    periods = robot_period(visits, days)
+    periods = materialized(robot_period(visits, days))
     stats = period_stats(periods)
     rows = states.withColumn("state", F.lower(F.trim("state"))).where(F.col("state").isin(*STATES))
     if stats is not None:
@@ -177,7 +180,8 @@ def build_robot_state_times(states: DataFrame, visits: DataFrame,
 def build_robot_daily(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataFrame:
     """Litres milked per robot and day over the period, plus the farm total per day."""
     rows = _nan_free(period_visits(visits.select(
-        "visit_id", "farm_id", "device_id", "ts", "refused", "litres"), robot_period(visits, days)))
+        "visit_id", "farm_id", "device_id", "ts", "refused", "litres"),
+        materialized(robot_period(visits, days))))
     milk = rows.where(F.col("is_milking"))
     litres = F.coalesce(F.sum("litres"), F.lit(0.0)).alias("litres")
     per_device = milk.where(F.col("device_id").isNotNull()).groupBy("farm_id", "device_id", "day").agg(litres)
@@ -322,7 +326,7 @@ def robot_hourly_load(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataF
     time of day. Visits without a device are left out.
     """
     rows = period_visits(visits.select("visit_id", "farm_id", "device_id", "ts", "refused"),
-                         robot_period(visits, days))
+                         materialized(robot_period(visits, days)))
     agg = (rows.where(F.col("device_id").isNotNull())
            .groupBy("farm_id", "device_id", F.hour("ts").alias("hour"))
            .agg(F.count_if(F.col("is_milking")).alias("milkings"),

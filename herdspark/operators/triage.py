@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import exact, exact_ratio, to_cents
-from herdspark.operators.period import PERIOD_DAYS, in_period, period_stats, reporting_period
+from herdspark.operators.period import (
+    PERIOD_DAYS, in_period, materialized, period_stats, reporting_period)
 
 ANIMAL_KEY = ["farm_id", "animal_id"]
 PLACEHOLDER_NUMBERS = (0, 999999)
@@ -282,8 +283,8 @@ def cow_triage(daily: DataFrame, animals: DataFrame, scores: DataFrame, diversio
     Columns are :data:`TRIAGE_COLUMNS`. The period is each farm's own
     latest 30 days unless ``periods`` (one row per farm) is given.
     """
-    periods = (reporting_period(daily) if periods is None else periods).select(
-        "farm_id", "period_start", "end_exclusive")
+    periods = materialized((reporting_period(daily) if periods is None else periods).select(
+        "farm_id", "period_start", "end_exclusive"))
     stats = period_stats(periods)
     side = F.broadcast(periods) if stats is not None and stats.broadcastable else periods
     metrics = cow_period_aggregate(period_daily_rows(daily, periods, stats)).join(side, "farm_id")
