@@ -1,11 +1,13 @@
 """Cow triage: which cows need attention over the last 30 days, and why.
 
-The plan: per-farm period (a tiny aggregate), a range join that keeps the
-period's daily rows, then ONE grouped aggregate per cow for every metric
-and the latest state, two more small aggregates for robot scores and
-diverted milk, and equi-joins on ``(farm_id, animal_id)``. All cow-level
-aggregates share that key, so their joins need no extra shuffle of the
-daily rows; only aggregated rows (one per cow) move after the map side.
+The plan: per-farm period (a tiny aggregate, checkpointed once and
+broadcast), a range join that keeps the period's daily rows, a hash
+aggregate per cow for every metric plus a narrow one for the latest
+state, two more small aggregates for robot scores and diverted milk, and
+equi-joins on ``(farm_id, animal_id)``. All cow-level aggregates share
+that key, so their joins need no extra shuffle of the daily rows; only
+partial aggregates (about one row per cow and file split) cross the
+network.
 
 Values become ``decimal(10,2)`` (half-up) before the rules test them: a
 relative yield of 79.996 is 80.00 and raises no alert. Sums and means are
