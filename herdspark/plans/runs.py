@@ -177,7 +177,7 @@ def stream_cow_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, f"{tables_dir}/animal_daily.parquet", f"{tables_dir}/robot_scores.parquet",
         f"{tables_dir}/milk_diversions.parquet", f"{tables_dir}/animals.parquet",
         f"{out}/landing", f"{out}/cows", f"{out}/checkpoint").awaitTermination()
-    return stream_herd.cows_table(spark, f"{out}/cows").select(
+    return stream_herd.cows_table(spark, f"{out}/cows", f"{out}/landing").select(
         "farm_id", "animal_id", "period_start", "period_end", "days_with_data", "daily_yield",
         "priority", "reasons")
 

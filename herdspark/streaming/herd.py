@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from herdspark.functions.nested import nan_to_null
+from herdspark.operators.period import materialized, reporting_period
 from herdspark.operators.triage import TRIAGE_COLUMNS, cow_triage
 from herdspark.plans.jobs import rebalanced
 from herdspark.sources.tables import stream_path
@@ -145,10 +146,14 @@ def _triage_refresher(landing: str, animals_path: str, cows: str):
                   for kind, schema in TRIAGE_SOURCES.items()}
         animals = spark.read.schema(ANIMALS).parquet(animals_path).join(
             F.broadcast(touched), "farm_id", "left_semi")
+        periods = materialized(reporting_period(landed["animal_daily"]))
         result = cow_triage(landed["animal_daily"], animals, landed["robot_scores"],
-                            landed["milk_diversions"]).select(*TRIAGE_COLUMNS)
+                            landed["milk_diversions"], periods=periods).select(*TRIAGE_COLUMNS)
         (rebalanced(result, ["farm_id"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("farm_id").parquet(cows))
+        # Every touched farm's current period, written even when its list is empty.
+        (periods.select("farm_id", "period_start").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("farm_id").parquet(f"{landing}/periods"))
 
     return refresh
 
@@ -174,6 +179,14 @@ def start_cow_triage_stream(spark: SparkSession, daily_source: str, scores_sourc
     return _start(tagged, _triage_refresher(landing, animals_path, cows), checkpoint, available_now)
 
 
-def cows_table(spark: SparkSession, cows: str) -> DataFrame:
-    """The streaming-maintained cows table (partitioned by farm)."""
-    return spark.read.parquet(cows).select(*TRIAGE_COLUMNS)
+def cows_table(spark: SparkSession, cows: str, landing: str) -> DataFrame:
+    """The streaming-maintained cows table: each farm's rows of its current period.
+
+    A farm whose list became empty keeps its last written partition (a
+    partition overwrite cannot write nothing); its rows belong to an older
+    period and are filtered out here. Landed records are only ever added,
+    so within an unchanged period a farm's list can only grow.
+    """
+    current = spark.read.schema("period_start date, farm_id string").parquet(f"{landing}/periods")
+    rows = spark.read.parquet(cows)
+    return rows.join(F.broadcast(current), ["farm_id", "period_start"], "left_semi").select(*TRIAGE_COLUMNS)

@@ -62,7 +62,7 @@ def test_triage_stream_equals_batch_triage(spark, data_root):
         spark, f"{base}/animal_daily.parquet", f"{base}/robot_scores.parquet",
         f"{base}/milk_diversions.parquet", f"{base}/animals.parquet", f"{tmp}/landing", f"{tmp}/cows",
         f"{tmp}/ckpt").awaitTermination()
-    got = stream_herd.cows_table(spark, f"{tmp}/cows")
+    got = stream_herd.cows_table(spark, f"{tmp}/cows", f"{tmp}/landing")
     want = triage.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -131,6 +131,33 @@ def test_triage_stream_over_several_batches_with_restart(spark, data_root):
     run()
     deliver(3)
     run()
-    got = stream_herd.cows_table(spark, f"{tmp}/cows")
+    got = stream_herd.cows_table(spark, f"{tmp}/cows", f"{tmp}/landing")
     want = triage.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
     assert _rows(got) == _rows(want)
+
+
+def test_cows_leave_the_stream_table_when_their_period_passes(spark, data_root):
+    import datetime as dt
+
+    from builders import anchor_row, base_cow
+    from herdspark.schemas import ANIMAL_DAILY, ANIMALS, MILK_DIVERSIONS, ROBOT_SCORES
+
+    tmp = tempfile.mkdtemp(prefix="triage-empty-")
+    for name, schema in (("daily", ANIMAL_DAILY), ("scores", ROBOT_SCORES), ("div", MILK_DIVERSIONS)):
+        os.makedirs(f"{tmp}/{name}")
+    spark.createDataFrame([(1, "F1", 501, "Cow", "R")], ANIMALS).write.parquet(f"{tmp}/animals")
+    spark.createDataFrame([], ROBOT_SCORES).write.mode("overwrite").parquet(f"{tmp}/scores/a")
+    spark.createDataFrame([], MILK_DIVERSIONS).write.mode("overwrite").parquet(f"{tmp}/div/a")
+    spark.createDataFrame(base_cow() + [anchor_row()], ANIMAL_DAILY).write.parquet(f"{tmp}/daily/b1")
+
+    def run():
+        stream_herd.start_cow_triage_stream(
+            spark, f"{tmp}/daily/*", f"{tmp}/scores/*", f"{tmp}/div/*", f"{tmp}/animals",
+            f"{tmp}/landing", f"{tmp}/cows", f"{tmp}/ckpt").awaitTermination()
+
+    run()
+    assert stream_herd.cows_table(spark, f"{tmp}/cows", f"{tmp}/landing").count() == 1
+    # A later sync with only a keyless row moves the period past every cow row.
+    spark.createDataFrame([anchor_row(end=dt.date(2024, 4, 1))], ANIMAL_DAILY).write.parquet(f"{tmp}/daily/b2")
+    run()
+    assert stream_herd.cows_table(spark, f"{tmp}/cows", f"{tmp}/landing").count() == 0
