@@ -141,7 +141,7 @@ def latest_state_aggregate() -> Column:
 def period_daily_rows(daily: DataFrame, periods: DataFrame | None = None,
                       stats=None) -> DataFrame:
     """Daily rows of each farm's period, with a resolved animal id."""
-    periods = reporting_period(daily) if periods is None else periods
+    periods = materialized(reporting_period(daily)) if periods is None else periods
     rows = daily.select("farm_id", *_id_columns(daily), "day", *STATE_COLUMNS,
                         "milk_yield", "relative_yield", "milkings", "kickoffs", "incompletes",
                         "conductivity", "cell_count", "fat", "protein", "feed", "dry_matter")
@@ -192,7 +192,7 @@ def diversion_aggregate(rows: DataFrame, period_keys: list[str] | None = None) -
 def animal_robot_scores(scores: DataFrame, daily: DataFrame,
                         periods: DataFrame | None = None) -> DataFrame:
     """Per cow: mean adaptability and mean robot rank within the farm's period."""
-    periods = reporting_period(daily) if periods is None else periods
+    periods = materialized(reporting_period(daily)) if periods is None else periods
     rows = in_period(scores.select("farm_id", "animal_id", "ts", "adaptability", "robot_rank"),
                      periods.select("farm_id", "period_start", "end_exclusive"), "ts")
     return score_aggregate(rows)
@@ -201,7 +201,7 @@ def animal_robot_scores(scores: DataFrame, daily: DataFrame,
 def diverted_milk_totals(diversions: DataFrame, daily: DataFrame,
                          periods: DataFrame | None = None) -> DataFrame:
     """Per cow: litres diverted from the tank within the farm's period."""
-    periods = reporting_period(daily) if periods is None else periods
+    periods = materialized(reporting_period(daily)) if periods is None else periods
     rows = in_period(diversions.select("farm_id", "animal_id", "ts", "diverted_milk"),
                      periods.select("farm_id", "period_start", "end_exclusive"), "ts")
     return diversion_aggregate(rows)

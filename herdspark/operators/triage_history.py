@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.operators.period import (
-    PERIOD_DAYS, fixed_period, in_fixed_period, period_stats, reporting_period)
+    PERIOD_DAYS, fixed_period, in_fixed_period, materialized, period_stats, reporting_period)
 from herdspark.operators.triage import (
     ANIMAL_KEY, STATE_COLUMNS, TRIAGE_RULES, cow_period_aggregate, diversion_aggregate,
     resolve_animal_key, score_aggregate, triage_from_aggregates)
@@ -139,7 +139,7 @@ def priority_changes(daily: DataFrame, animals: DataFrame, scores: DataFrame,
     Both periods are triaged in one pass; a cow absent from one side counts
     as NULL there. A grouped pivot replaces a full outer join.
     """
-    periods = reporting_period(daily)
+    periods = materialized(reporting_period(daily))
     rows = triage_for_periods(daily, animals, scores, diversions, tag_current_and_previous(periods))
     rows = rows.join(periods.select("farm_id", F.col("end_exclusive").alias("_current")), "farm_id")
     is_current = F.col("end_exclusive") == F.col("_current")
