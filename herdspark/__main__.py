@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from herdspark.operators import production, robots, triage, triage_history
 from herdspark.plans import jobs
 from herdspark.session import build_session
@@ -30,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(app_name=f"herdspark-{args.job}", master=args.master)
     t = FarmTables(spark, args.tables)
     if args.job == "triage":
@@ -57,7 +60,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "backfill":
         jobs.write_triage_backfill(triage_history.triage_backfill_monthly(
             t.animal_daily, t.animals, t.robot_scores, t.milk_diversions), args.out)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
