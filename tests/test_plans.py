@@ -23,3 +23,15 @@ def test_triage_plan_is_jvm_only_and_pushes_the_period(spark, data_root):
 def test_benchmark_plan_has_no_python(spark, data_root):
     plan = _plan(reports.farm_benchmark(spark, os.path.join(data_root, "sf0.01")))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_no_report_evaluates_python_or_pairs_rows(spark, odd_dir):
+    import inspect
+
+    names = [n for n, f in inspect.getmembers(reports, inspect.isfunction)
+             if f.__module__ == reports.__name__ and not n.startswith("_")]
+    assert len(names) > 50
+    for name in names:
+        plan = _plan(getattr(reports, name)(spark, odd_dir))
+        for bad in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
