@@ -23,6 +23,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files once their DataFrames are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Do not record the Python call site of every column expression (several
+    # JVM round trips each); plans build several times faster, errors point
+    # at the failing expression without the Python line.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
