@@ -84,7 +84,7 @@ def cows_by_priority(spark: SparkSession, tables_dir: str, farm_id: str | None =
 
 
 def search_cows(spark: SparkSession, tables_dir: str, text: str = "12") -> DataFrame:
-    """Triaged cows whose number or name contains ``text``, ignoring case."""
+    """Triaged cows whose number or name contains ``text``, ignoring case (default ``12``)."""
     return herd_ops.search_cows(_triage(FarmTables(spark, tables_dir)), text)
 
 
@@ -284,6 +284,7 @@ def robot_grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- triage at other dates -----------------------------------------------------------
 
+# Default review date of the as-of report; pass ``as_of`` for any other day.
 AS_OF_DATE = "2024-03-15"
 
 
