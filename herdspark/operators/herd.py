@@ -102,3 +102,19 @@ def search_cows(cows: DataFrame, text: str) -> DataFrame:
     hit = (F.coalesce(F.col("number").cast("string").contains(needle), F.lit(False))
            | F.lower(F.coalesce(F.col("name"), F.lit(""))).contains(needle))
     return cows.where(hit).select("farm_id", "animal_id", "number", "name")
+
+
+FRESH_DAYS = 30
+
+
+def fresh_cow_watch(cows: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
+    """Triaged cows early in lactation that already show low yield or high cells.
+
+    Days in milk come from each cow's newest period row; the thresholds are
+    the triage's (relative yield below 80, cells at 300 or more).
+    """
+    dim = F.col("days_in_milk")
+    flagged = (F.col("relative_yield") < 80) | (F.col("cell_count") >= 300)
+    return cows.where(dim.isNotNull() & (dim <= fresh_days) & flagged).select(
+        "farm_id", "animal_id", "number", "name", "days_in_milk", "relative_yield", "cell_count",
+        "priority")

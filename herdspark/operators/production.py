@@ -153,3 +153,20 @@ def lactation_curve(daily: DataFrame, band_days: int = DIM_BAND_DAYS) -> DataFra
     return rows.groupBy("farm_id", band.alias("dim_band")).agg(
         F.count(F.lit(1)).alias("cow_days"),
         F.avg(nan_to_null(F.col("milk_yield"))).alias("avg_yield"))
+
+
+def feed_efficiency_trend(daily: DataFrame) -> DataFrame:
+    """Per farm and month: litres of milk per kg of dry matter eaten.
+
+    Over cow-days with both measures known (repeats counted), as a ratio of
+    sums, so large eaters weigh in proportionally; follows ration changes.
+    """
+    rows = resolve_animal_key(daily.select("farm_id", "basic_animal_id", "alt_animal_id", "day",
+                                           "milk_yield", "dry_matter"))
+    rows = rows.select("farm_id", F.date_format("day", "yyyy-MM").alias("period"),
+                       nan_to_null("milk_yield").alias("y"), nan_to_null("dry_matter").alias("dm"))
+    rows = rows.where(F.col("y").isNotNull() & F.col("dm").isNotNull())
+    agg = rows.groupBy("farm_id", "period").agg(
+        F.count(F.lit(1)).alias("cow_days"), F.sum("y").alias("milk"), F.sum("dm").alias("dry_matter"))
+    return agg.withColumn("milk_per_kg_dm", F.when(F.col("dry_matter") != 0,
+                                                   F.col("milk") / F.col("dry_matter")))

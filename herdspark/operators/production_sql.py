@@ -80,3 +80,14 @@ FROM animal_daily
 WHERE coalesce(basic_animal_id, alt_animal_id) IS NOT NULL AND days_in_milk IS NOT NULL AND days_in_milk >= 0
 GROUP BY farm_id, CAST(floor(days_in_milk / 30) * 30 AS INTEGER)
 """
+
+FEED_EFFICIENCY_TREND_SQL = """
+SELECT farm_id, strftime(day, '%Y-%m') AS period, count(*) AS cow_days, sum(milk_yield) AS milk,
+       sum(dry_matter) AS dry_matter,
+       CASE WHEN sum(dry_matter) <> 0 THEN sum(milk_yield) / sum(dry_matter) END AS milk_per_kg_dm
+FROM animal_daily
+WHERE coalesce(basic_animal_id, alt_animal_id) IS NOT NULL
+  AND milk_yield IS NOT NULL AND NOT isnan(milk_yield)
+  AND dry_matter IS NOT NULL AND NOT isnan(dry_matter)
+GROUP BY farm_id, strftime(day, '%Y-%m')
+"""

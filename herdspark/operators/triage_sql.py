@@ -218,3 +218,9 @@ COW_TRIAGE_AS_OF_SQL = TRIAGE_CTES.replace(_LATEST_PERIOD, _AS_OF_PERIOD) + """
 SELECT farm_id, animal_id, period_start, period_end, days_with_data, daily_yield, priority, reasons
 FROM triage
 """
+
+FRESH_COW_WATCH_SQL = TRIAGE_CTES + """
+SELECT farm_id, animal_id, number, name, days_in_milk, relative_yield, cell_count, priority
+FROM triage
+WHERE days_in_milk IS NOT NULL AND days_in_milk <= 30 AND (relative_yield < 80 OR cell_count >= 300)
+"""

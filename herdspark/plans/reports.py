@@ -360,3 +360,13 @@ def persistent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cows at high priority in two or more consecutive month-end triages."""
     t = FarmTables(spark, tables_dir)
     return history_ops.persistent_alerts(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
+
+
+def feed_efficiency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and month: milk per kg of dry matter."""
+    return production_ops.feed_efficiency_trend(FarmTables(spark, tables_dir).animal_daily)
+
+
+def fresh_cow_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cows in their first 30 days in milk with low relative yield or high cells."""
+    return herd_ops.fresh_cow_watch(_triage(FarmTables(spark, tables_dir)))

@@ -55,6 +55,8 @@ CASES = {
     "yield_reconciliation": quality_sql.YIELD_RECONCILIATION_SQL,
     "lactation_curve": production_sql.LACTATION_CURVE_SQL,
     "robot_hourly_load": robots_sql.ROBOT_HOURLY_LOAD_SQL,
+    "feed_efficiency_trend": production_sql.FEED_EFFICIENCY_TREND_SQL,
+    "fresh_cow_watch": triage_sql.FRESH_COW_WATCH_SQL,
 }
 
 
