@@ -70,3 +70,8 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 def test_matches_reference_sql_at_sf001(spark, data_root, name):
     base = os.path.join(data_root, "sf0.01")
     assert assert_same(getattr(reports, name)(spark, base), CASES[name], base) > 0
+
+
+def test_fresh_cow_watch_matches_reference_sql_at_sf01(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    assert assert_same(reports.fresh_cow_watch(spark, base), CASES["fresh_cow_watch"], base) > 0

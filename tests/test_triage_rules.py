@@ -137,3 +137,14 @@ def test_another_farm_does_not_change_a_farms_triage(spark):
     together = rows_of(base_cow() + [anchor_row()] + other + [anchor_row(farm="F9", end=dt.date(2024, 3, 1))])
     assert together[("F1", 1)] == alone[("F1", 1)]
     assert together[("F9", 1)]["priority"] == "Alta"
+
+
+def test_fresh_cow_watch_flags_early_lactation_problems(spark):
+    from herdspark.operators.herd import fresh_cow_watch
+
+    daily = (base_cow(animal=1, days_in_milk=10, relative_yield=70.0)
+             + base_cow(animal=2, days_in_milk=10)
+             + base_cow(animal=3, days_in_milk=120, relative_yield=70.0) + [anchor_row()])
+    d, a, s, m, _ = tables(spark, daily)
+    flagged = {r["animal_id"] for r in fresh_cow_watch(cow_triage(d, a, s, m)).collect()}
+    assert flagged == {1}
