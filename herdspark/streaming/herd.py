@@ -77,6 +77,7 @@ def _greatest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stream-maintained history with its partition month."""
     return spark.read.schema(UPSERT_SCHEMA).parquet(path).select(*UPSERT_COLUMNS, "month")
 
 
@@ -92,6 +93,7 @@ def _history_merger(history: str, quarantine: str):
         keyed = rows.where(F.col("animal_id").isNotNull()).withColumn("day", F.to_date("day"))
         fresh = _greatest_per_key(keyed.select(*UPSERT_COLUMNS)).withColumn(
             "month", F.date_format("day", "yyyy-MM")).checkpoint()
+        # One row per farm and month present in the batch: small enough to broadcast.
         touched = fresh.select("farm_id", "month").distinct()
         current = table_or_empty(spark, history, UPSERT_SCHEMA).join(
             F.broadcast(touched), ["farm_id", "month"], "left_semi")
@@ -117,6 +119,7 @@ def start_daily_history_upsert(spark: SparkSession, source: str, history: str, q
 
 
 def daily_history(spark: SparkSession, history: str) -> DataFrame:
+    """The current history rows, one per (farm, animal, day)."""
     return read_history(spark, history).select(*UPSERT_COLUMNS)
 
 
