@@ -21,8 +21,12 @@ BatchFn = Callable[[DataFrame, int], None]
 
 
 def write_epoch(partials: DataFrame, path: str, epoch_id: int) -> None:
-    """Write one batch's partial aggregates as partition ``epoch=<epoch_id>``."""
-    (partials.withColumn("epoch", F.lit(epoch_id)).coalesce(1).write.mode("overwrite")
+    """Write one batch's partial aggregates as partition ``epoch=<epoch_id>``.
+
+    A rebalance (not ``coalesce(1)``, which would pull the batch's final
+    aggregation into one task) lets adaptive execution size the files.
+    """
+    (partials.withColumn("epoch", F.lit(epoch_id)).hint("rebalance").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
