@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdspark.operators.period import MAX_BROADCAST_PERIODS, materialized
+from herdspark.operators.period import MAX_BROADCAST_PERIODS, bounds_filter, materialized
 from herdspark.operators.robots import dedupe_visits
 from herdspark.operators.triage import ANIMAL_KEY, PLACEHOLDER_NUMBERS, resolve_animal_key
 
@@ -60,16 +62,24 @@ def yield_reconciliation(visits: DataFrame, daily: DataFrame) -> DataFrame:
     """
     v = dedupe_visits(visits.select("visit_id", "farm_id", "ts", "refused", "litres"))
     v = v.withColumn("day", F.to_date("ts"))
-    span = v.groupBy("farm_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    # Repeated sends are exact copies, so first and last dates need no de-duplication.
+    span = visits.groupBy("farm_id").agg(F.to_date(F.min("ts")).alias("_first"),
+                                         F.to_date(F.max("ts")).alias("_last"))
     # One row per farm: checkpointed once, counted, and broadcast within the period limit, so the
     # daily rows are filtered without being shuffled by farm.
     span = materialized(span)
-    n_farms = span.count()
+    stats = span.agg(F.count(F.lit(1)).alias("n"), F.min("_first").alias("lo"),
+                     F.max("_last").alias("hi")).first()
     robot = (v.where(F.col("refused") == F.lit(False)).groupBy("farm_id", "day")
              .agg(F.sum(F.nanvl("litres", F.lit(None).cast("double"))).alias("robot_litres")))
     herd_rows = resolve_animal_key(daily.select("farm_id", "basic_animal_id", "alt_animal_id", "day",
-                                                "milk_yield")).withColumn("day", F.to_date("day"))
-    herd_rows = herd_rows.join(F.broadcast(span) if n_farms <= MAX_BROADCAST_PERIODS else span,
+                                                "milk_yield"))
+    if stats["lo"] is not None:
+        # The visit window's global bounds reach the daily scan as literal filters.
+        herd_rows = herd_rows.where(bounds_filter(herd_rows, "day", stats["lo"],
+                                                  stats["hi"] + dt.timedelta(days=1)))
+    herd_rows = herd_rows.withColumn("day", F.to_date("day"))
+    herd_rows = herd_rows.join(F.broadcast(span) if stats["n"] <= MAX_BROADCAST_PERIODS else span,
                                "farm_id").where(
         (F.col("day") >= F.col("_first")) & (F.col("day") <= F.col("_last")))
     herd = herd_rows.groupBy("farm_id", "day").agg(
