@@ -29,7 +29,7 @@ MONTHLY_MEASURES = ["avg_yield", "milkings_per_day", "refusals_per_day", "incomp
 def cow_day_rows(daily: DataFrame) -> DataFrame:
     """Daily rows with an animal id, measures as doubles with NaN as NULL."""
     rows = resolve_animal_key(daily.select("farm_id", "basic_animal_id", "alt_animal_id", "day",
-                                           *set(KPI_MEASURES.values())))
+                                           *dict.fromkeys(KPI_MEASURES.values())))
     return rows.select("farm_id", "day", *[nan_to_null(F.col(src).cast("double")).alias(src)
                                            for src in KPI_MEASURES.values()])
 
