@@ -18,6 +18,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -28,11 +29,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Bytes of ids that the reader hands on at once.
 BATCH_BYTES = 4 << 20
 #: Stands in the offset records for a missing document id.
 NO_ID = -(1 << 63)
+#: Byte-level vocabularies spell bytes that are no visible Latin-1 letter as the letters from 256 on.
+_BYTE_LETTERS = dict(zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)),
+                         range(256, 512)))
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -41,7 +45,7 @@ def id_type(vocabulary: int) -> np.dtype:
 
 
 class WordIds(dict):
-    """Encoded ids of words, for tokenizers that drop white space and split letters from punctuation.
+    """Encoded ids of words, for lower-casing byte-level tokenizers that drop white space and split off punctuation.
 
     Such a tokenizer encodes a text as its words one by one, so a repeated word
     costs one look-up. A closing comma or full stop is looked up apart.
@@ -49,15 +53,21 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         super().__init__()
-        self.tokenizer, self.code = tokenizer, "H" if dtype.itemsize == 2 else "I"
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.code = "H" if dtype.itemsize == 2 else "I"
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if len(word) > 1 and word[-1] in ",." and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
+        plain = word.isalpha()
+        if plain and word.isascii() and not word.islower():
             ids = self[word.lower()]
+        elif plain and word == word.lower() and is_normalized("NFC", word):
+            # Normalizing and splitting leave such a word as it is: the model can take its bytes.
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = array(self.code, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        elif len(word) > 1 and word[-1] in ",." and word[-2].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
@@ -76,10 +86,9 @@ def _word_ids(tokenizer_json: str) -> WordIds:
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
     """Encode every whole ``text`` and write ids and offsets in ascending ``doc_id`` order.
 
-    The tokenizer must drop white space and split letters from punctuation. A
-    null text counts as empty and has only its end id. Rows without a
-    ``doc_id`` come first; repeated ids stand next to each other. An empty
-    table writes no parts.
+    The tokenizer must be of the kind that :class:`WordIds` names. A null text
+    counts as empty and has only its end id. Rows without a ``doc_id`` come
+    first; repeated ids stand next to each other. An empty table writes no parts.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
