@@ -70,7 +70,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError("max_distance must be even: each side covers half of it")
     flips = [sum(1 << i for i in picked) for n in range(max_distance // 2 + 1) for picked in combinations(range(64), n)]
     masks = F.array(*[F.lit(f - (1 << 64) if f >> 63 else f) for f in flips])
-    variants = distinct.select("bits", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("bits")))).alias("at"))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = distinct.repartition(tasks, "bits").select("bits", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("bits")))).alias("at"))
     met = (variants.groupBy("at").agg(F.collect_set("bits").alias("all")).where(F.size("all") > 1)
            .select(F.array_min("all").alias("a"), F.explode("all").alias("b")))
     return met.where((F.col("a") != F.col("b"))
