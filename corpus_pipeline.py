@@ -17,7 +17,7 @@ from herdspark.session import run_folder
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a letter."""
     languages, model = language_id.learn(docs)
-    return (language_id.identify(docs, languages, model, docs.columns)
+    return (language_id.identify(docs, languages, model)
             .where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns))
 
 

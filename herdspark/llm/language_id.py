@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdspark.llm import text
@@ -86,35 +86,31 @@ def learn(labelled: DataFrame, key: str = "doc_id",
     return languages, np.log(smooth / smooth.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def identify(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray,
-             passed: list[str | Column]) -> DataFrame:
-    """``passed`` columns of ``docs`` with ``lang_pred`` and ``score``, the language's posterior probability.
+def identify(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the predicted language's posterior probability.
 
     The whole ``text`` is scored, in one pass with no shuffle. A null, an empty
     text or one without a letter gets ``und`` and 0. Equal scores go to the
-    language first in the alphabet.
+    language first in the alphabet. Columns of these two names are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(log_probabilities)
-    kept = docs.select(*passed, F.col("text").alias("_text"))
-    names = np.array([*languages, UNKNOWN], dtype=object)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best, sure = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
-            for row, data, offsets in text.chunks(batch.column("_text")):
-                grams, first = trigrams(data, offsets)
-                total = np.zeros((len(names) - 1, len(offsets) - 1))
-                for i, weights in enumerate(model.value):
-                    running = np.concatenate([[0.0], np.cumsum(weights[grams], dtype=np.float64)])
-                    total[i] = running[first[1:]] - running[first[:-1]]
-                seen = np.flatnonzero(first[1:] > first[:-1])
-                if len(seen) and len(total):
-                    scores = total[:, seen]
-                    best[row + seen] = scores.argmax(axis=0)
-                    sure[row + seen] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "_text"}
-            yield pa.RecordBatch.from_pydict(
-                columns | {"lang_pred": pa.array(names[best], pa.string()), "score": sure})
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.drop("_text").schema)
-    return kept.mapInArrow(score, f"{fields}, lang_pred string, score double")
+    model = docs.sparkSession.sparkContext.broadcast((np.array([*languages, UNKNOWN], object), log_probabilities))
+
+    @F.arrow_udf("lang string, score double")
+    def score(column: pa.Array) -> pa.Array:
+        names, matrix = model.value
+        best, sure = np.full(len(column), len(names) - 1), np.zeros(len(column))
+        for row, data, offsets in text.chunks(column):
+            grams, first = trigrams(data, offsets)
+            total = np.zeros((len(matrix), len(offsets) - 1))
+            for i, weights in enumerate(matrix):
+                running = np.concatenate([[0.0], np.cumsum(weights[grams], dtype=np.float64)])
+                total[i] = running[first[1:]] - running[first[:-1]]
+            seen = np.flatnonzero(first[1:] > first[:-1])
+            if len(seen) and len(total):
+                scores = total[:, seen]
+                best[row + seen] = scores.argmax(axis=0)
+                sure[row + seen] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(sure)], ["lang", "score"])
+
+    return (docs.withColumn("_found", score("text"))
+            .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found"))

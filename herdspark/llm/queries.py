@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of them, by id, is never learned from."""
     docs = _read(spark, tables_dir, "documents").withColumn("held_out", _fold(5) == 0)
     languages, model = language_id.learn(docs.where(~F.col("held_out")))
-    return language_id.identify(docs, languages, model, ["doc_id", "held_out"])
+    return language_id.identify(docs, languages, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ def test_language_of_odd_texts(spark):
     assert languages == ["de", "en"]
     odd = [(1, None), (2, ""), (3, "123 !?"), (4, "UND DER"), (5, "the " * 300_000), (6, "x"), (7, "日本"), (8, "é 𝔘")]
     docs = spark.createDataFrame([(i, t, None, "s") for i, t in odd], schema)
-    found = {r.doc_id: r for r in language_id.identify(docs, languages, model, ["doc_id"]).collect()}
+    found = {r.doc_id: r for r in language_id.identify(docs, languages, model).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 4, 5)] == ["und", "und", "und", "de", "en"]
     assert all(found[i].lang_pred in languages for i in (6, 7, 8)) and found[1].score == 0
     nothing = language_id.learn(docs.where("false"))
-    assert {r.lang_pred for r in language_id.identify(docs, *nothing, ["doc_id"]).collect()} == {"und"}
+    assert {r.lang_pred for r in language_id.identify(docs, *nothing).collect()} == {"und"}
 
 
 def test_quality_on_held_out_documents(spark, data_root):
