@@ -17,8 +17,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from herdspark.operators import production, robots, triage, triage_history
+from herdspark.operators import triage, triage_history
 from herdspark.plans import jobs
+from herdspark.plans.runs import serving_tables
 from herdspark.session import build_session
 from herdspark.sources.tables import FarmTables
 
@@ -37,15 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     t = FarmTables(spark, args.tables)
     if args.job == "triage":
         jobs.write_cows_table(triage.cow_triage(t.animal_daily, t.animals, t.robot_scores,
-                                                t.milk_diversions), args.out)
+                                                t.milk_diversions), args.out, t.animal_daily)
     elif args.job == "serving":
-        run_id = jobs.publish_serving_tables(spark, {
-            "farm_kpis": production.build_farm_kpis(t.animal_daily),
-            "monthly_production": production.build_monthly_production(t.animal_daily),
-            "cows": triage.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions),
-            "robot_kpis": robots.build_robot_kpis(t.robot_visits, t.milking_robots),
-            "robot_daily": robots.build_robot_daily(t.robot_visits),
-        }, args.out)
+        run_id = jobs.publish_serving_tables(spark, serving_tables(t), args.out)
         print(f"published run {run_id}")
     elif args.job == "ingest-daily":
         jobs.ingest_animal_daily(spark, f"{args.tables}/animal_daily.parquet", f"{args.out}/history",

@@ -37,14 +37,23 @@ def exact(c: Column | str) -> Column:
 
 
 def to_cents(c: Column | str) -> Column:
-    """Round half-up to 2 places as ``decimal(10,2)``; NULL when it does not fit."""
-    return col_of(c).try_cast(CENTS)
+    """Round half-up to 2 places as ``decimal(10,2)``; a value that does not fit fails the job.
+
+    A silent NULL would keep the value's alert from ever firing.
+    """
+    value = col_of(c).cast(T.DecimalType(38, 2))
+    too_large = F.raise_error(F.concat(F.lit("value does not fit decimal(10,2): "), value.cast("string")))
+    return F.when(F.abs(value) >= F.lit(100_000_000), too_large.cast(CENTS)).otherwise(value.try_cast(CENTS))
 
 
 def exact_ratio(num: Column | str, den: Column | str) -> Column:
-    """Exact decimal ``num / den``, NULL when ``den`` is 0 or NULL."""
-    n = col_of(num).cast(T.DecimalType(38, 6))
-    d = col_of(den).cast(T.DecimalType(38, 6))
+    """``num / den`` to 19 decimals, NULL when ``den`` is 0 or NULL.
+
+    Both have at most two decimals. The quotient keeps enough of them that
+    rounding it to cents afterwards is rounding once.
+    """
+    n = col_of(num).cast(T.DecimalType(16, 2))
+    d = col_of(den).cast(T.DecimalType(16, 2))
     return F.when(d != 0, n / d)
 
 

@@ -70,12 +70,17 @@ def peer_percent_ranks(peers: DataFrame,
 
 
 def composite_score(measures: tuple[RankedMeasure, ...] = RANKED_MEASURES) -> Column:
-    """Weighted sum of the ranks, half-up to one place."""
-    total = None
-    for m in measures:
-        term = F.lit(m.weight) * F.col(m.output)
-        total = term if total is None else total + term
-    return half_up(total, 1)
+    """Weighted sum of the percent ranks, half-up to one place.
+
+    A percent rank is ``100 * step / (n - 1)`` for a whole ``step``, and the
+    weights are whole percents, so the score is worked out in whole numbers:
+    binary noise cannot move a half.
+    """
+    last = F.greatest(F.count(F.lit(1)).over(Window.partitionBy()) - 1, F.lit(1))
+    points = sum((F.round(F.col(m.output) * last / 100).cast("long") * round(100 * m.weight) for m in measures),
+                 F.lit(0).cast("long"))
+    doubled = 20 * points + last
+    return (doubled - F.pmod(doubled, 2 * last)) / (2 * last) / 10
 
 
 def farm_benchmark(peers: DataFrame) -> DataFrame:

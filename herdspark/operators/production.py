@@ -55,6 +55,21 @@ def build_annual_kpis(daily: DataFrame) -> DataFrame:
     return rows.groupBy("farm_id", "year").agg(*_means(list(KPI_MEASURES)))
 
 
+def period_means(daily: DataFrame) -> DataFrame:
+    """The five means over all history, per month and per year, from one pass over the daily rows.
+
+    ``level`` is ``all``, ``month`` or ``year``; ``period`` is empty, ``yyyy-MM``
+    or ``yyyy``. Rows are first summed up per farm and month.
+    """
+    measures = list(KPI_MEASURES.items())
+    months = cow_day_rows(daily).groupBy("farm_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        *[F.sum(c).alias(f"{m}_sum") for m, c in measures], *[F.count(c).alias(f"{m}_n") for m, c in measures])
+    levels = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), period.alias("period")) for level, period in (
+        ("all", F.lit("")), ("month", F.col("month")), ("year", F.substring("month", 1, 4)))]))
+    return (months.withColumn("at", levels).groupBy("farm_id", "at.level", "at.period")
+            .agg(*[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(m) for m, _ in measures]))
+
+
 def annual_production(monthly: DataFrame) -> DataFrame:
     """Per farm and year, plain means of the monthly figures, to 2 places.
 

@@ -55,30 +55,42 @@ def period_visits(visits: DataFrame, periods: DataFrame | None = None) -> DataFr
     if stats is not None:
         rows = rows.where((F.col("ts") >= F.lit(stats.lo).cast("timestamp_ntz"))
                           & (F.col("ts") < F.lit(stats.hi).cast("timestamp_ntz")))
-    rows = dedupe_visits(rows).withColumn("day", F.to_date("ts"))
+    rows = rows.withColumn("day", F.to_date("ts"))
     side = periods.select("farm_id", "period_start", "period_end")
     side = F.broadcast(side) if stats is not None and stats.broadcastable else side
-    rows = rows.join(side, "farm_id").where(
-        (F.col("day") >= F.col("period_start")) & (F.col("day") <= F.col("period_end")))
+    # The farm's own period comes first: one stale farm must not make all others shuffle older visits.
+    rows = dedupe_visits(rows.join(side, "farm_id").where(
+        (F.col("day") >= F.col("period_start")) & (F.col("day") <= F.col("period_end"))))
     return (rows.withColumn("is_milking", F.col("refused") == F.lit(False))
             .withColumn("is_refusal", F.col("refused") == F.lit(True)))
 
 
-def _raw_kpi_aggregates() -> list[Column]:
-    """Additive counts and sums plus the means, per group of visits."""
+def _milking_values() -> dict[str, Column]:
+    """What is summed and averaged over milkings."""
+    return {"litres": F.col("litres"), "attach_s": F.col("attach_s"), "milking_s": F.col("milking_s"),
+            "flow": F.when(F.col("milking_s") > 0, F.col("litres") / (F.col("milking_s") / 60.0))}
+
+
+COUNTS = ["_milkings", "_refusals", "_kickoffs", "_incompletes"]
+
+
+def _per_cow_day(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Visits summed up per robot, cow and day; sums and counts, so that they add up further."""
     milk = F.col("is_milking")
-    return [
-        F.sum(F.when(milk, F.col("litres"))).alias("_litres"),
-        F.count_if(milk).alias("_milkings"),
-        F.count_if(F.col("is_refusal")).alias("_refusals"),
-        F.count_distinct(F.when(milk, F.col("animal_id")), F.col("day")).alias("_cow_days"),
-        F.avg(F.when(milk, F.col("attach_s"))).alias("attach_s"),
-        F.avg(F.when(milk, F.col("milking_s"))).alias("milking_s"),
-        F.avg(F.when(milk & (F.col("milking_s") > 0),
-                     F.col("litres") / (F.col("milking_s") / 60.0))).alias("flow"),
+    sums = [agg(F.when(milk, value)).alias(f"_{name}_{kind}") for name, value in _milking_values().items()
+            for kind, agg in (("sum", F.sum), ("n", F.count))]
+    return rows.groupBy("farm_id", "device_id", "animal_id", "day", *keys).agg(
+        *sums, F.count_if(milk).alias("_milkings"), F.count_if(F.col("is_refusal")).alias("_refusals"),
         F.count_if(milk & (F.col("kickoff") == F.lit(True))).alias("_kickoffs"),
-        F.count_if(milk & (F.col("incomplete") == F.lit(True))).alias("_incompletes"),
-    ]
+        F.count_if(milk & (F.col("incomplete") == F.lit(True))).alias("_incompletes"))
+
+
+def _robot_and_total(rows: DataFrame) -> DataFrame:
+    """Each row twice: for its robot (if known) and, as ``is_total`` without a device, for the farm."""
+    total = F.struct(F.lit(None).cast("long").alias("device_id"), F.lit(True).alias("is_total"))
+    robot = F.struct("device_id", F.lit(False).alias("is_total"))
+    row_for = F.explode(F.when(F.col("device_id").isNull(), F.array(total)).otherwise(F.array(robot, total)))
+    return rows.withColumn("_for", row_for).drop("device_id").select("*", "_for.*").drop("_for")
 
 
 def _kpi_ratios(days: Column) -> list[Column]:
@@ -97,12 +109,13 @@ def _kpi_ratios(days: Column) -> list[Column]:
 
 
 def _device_and_total(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Raw aggregates per robot (known devices) and per farm total (all visits)."""
-    per_device = (rows.where(F.col("device_id").isNotNull())
-                  .groupBy("farm_id", "device_id", *keys).agg(*_raw_kpi_aggregates()))
-    totals = (rows.groupBy("farm_id", *keys).agg(*_raw_kpi_aggregates())
-              .withColumn("device_id", F.lit(None).cast("long")))
-    return per_device.unionByName(totals)
+    """Raw aggregates per robot (known devices) and per farm total (all visits), from one pass over the visits."""
+    parts = _robot_and_total(_per_cow_day(rows, keys))
+    milked = F.when((F.col("_milkings") > 0) & F.col("animal_id").isNotNull(), F.struct("animal_id", "day"))
+    means = [F.try_divide(F.sum(f"_{m}_sum"), F.sum(f"_{m}_n")).alias(m) for m in ("attach_s", "milking_s", "flow")]
+    return parts.groupBy("farm_id", "device_id", "is_total", *keys).agg(
+        F.sum("_litres_sum").alias("_litres"), *means, *[F.sum(c).alias(c) for c in COUNTS],
+        F.count_distinct(milked).alias("_cow_days"), F.count_distinct("day").alias("_days"))
 
 
 def _nan_free(df: DataFrame) -> DataFrame:
@@ -134,14 +147,14 @@ def robot_monthly_kpis(visits: DataFrame) -> DataFrame:
     """Per robot, farm total and calendar month: the KPIs over that month's visits.
 
     ``days`` is the number of dates in the month with any visit of the
-    farm: a farms x months table, joined back after aggregation.
+    farm, taken from the total row by a window over a farm's few robots.
     """
     rows = _nan_free(dedupe_visits(visits.select(*VISIT_COLUMNS))).withColumn("day", F.to_date("ts"))
     rows = (rows.withColumn("month", F.date_format("day", "yyyy-MM"))
             .withColumn("is_milking", F.col("refused") == F.lit(False))
             .withColumn("is_refusal", F.col("refused") == F.lit(True)))
-    days = rows.groupBy("farm_id", "month").agg(F.count_distinct("day").alias("_days"))
-    agg = _device_and_total(rows, ["month"]).join(days, ["farm_id", "month"])
+    days = F.max(F.when(F.col("is_total"), F.col("_days"))).over(Window.partitionBy("farm_id", "month"))
+    agg = _device_and_total(rows, ["month"]).withColumn("_days", days)
     return agg.select("farm_id", "device_id", "month", *_kpi_ratios(F.col("_days"))).select(
         "farm_id", "device_id", "month", *MONTHLY_KPI_COLUMNS)
 
@@ -182,11 +195,10 @@ def build_robot_daily(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataF
     rows = _nan_free(period_visits(visits.select(
         "visit_id", "farm_id", "device_id", "ts", "refused", "litres"),
         materialized(robot_period(visits, days))))
-    milk = rows.where(F.col("is_milking"))
-    litres = F.coalesce(F.sum("litres"), F.lit(0.0)).alias("litres")
-    per_device = milk.where(F.col("device_id").isNotNull()).groupBy("farm_id", "device_id", "day").agg(litres)
-    totals = milk.groupBy("farm_id", "day").agg(litres).withColumn("device_id", F.lit(None).cast("long"))
-    return per_device.unionByName(totals).select("farm_id", "device_id", "day", "litres")
+    by_robot = rows.where(F.col("is_milking")).groupBy("farm_id", "device_id", "day").agg(F.sum("litres").alias("litres"))
+    return (_robot_and_total(by_robot).groupBy("farm_id", "device_id", "is_total", "day")
+            .agg(F.coalesce(F.sum("litres"), F.lit(0.0)).alias("litres"))
+            .select("farm_id", "device_id", "day", "litres"))
 
 
 def robot_listing(kpis: DataFrame) -> DataFrame:
@@ -332,3 +344,28 @@ def robot_hourly_load(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataF
            .agg(F.count_if(F.col("is_milking")).alias("milkings"),
                 F.count_if(F.col("is_refusal")).alias("refusals")))
     return agg.withColumn("visits_per_day", (F.col("milkings") + F.col("refusals")) / float(days))
+
+
+def overdue_milkings(visits: DataFrame, daily: DataFrame, animals: DataFrame, hours: float = 12) -> DataFrame:
+    """Cows in milk that no robot of their farm has milked for more than ``hours``, and their refused tries since.
+
+    The farm's newest visit is its clock. Only the few overdue cows are joined
+    with the visits again, to count refusals.
+    """
+    key = ["farm_id", "animal_id"]
+    clock = visits.groupBy("farm_id").agg(F.max("ts").alias("now"))
+    milked = (visits.where((F.col("refused") == F.lit(False)) & F.col("animal_id").isNotNull())
+              .groupBy(*key).agg(F.max("ts").alias("last_milking")))
+    newest = daily.groupBy("farm_id").agg(F.to_date(F.max("day")).alias("newest"))
+    in_milk = (daily.where(F.col("days_in_milk").isNotNull()).join(newest, "farm_id")
+               .where(F.to_date("day") >= F.date_sub("newest", 1))
+               .select("farm_id", F.coalesce("basic_animal_id", "alt_animal_id").alias("animal_id")).distinct())
+    since = F.timestamp_diff("MICROSECOND", F.col("last_milking"), F.col("now")) / 3.6e9
+    overdue = (milked.join(clock, "farm_id").withColumn("hours_since", since)
+               .where(F.col("hours_since") > F.lit(float(hours))).join(in_milk, key, "left_semi"))
+    refusals = (visits.where(F.col("refused") == F.lit(True)).select(*key, "visit_id", "ts")
+                .join(overdue.select(*key, "last_milking"), key).where(F.col("ts") > F.col("last_milking"))
+                .groupBy(*key).agg(F.count_distinct("visit_id").alias("refusals_since")))
+    return (overdue.join(refusals, key, "left").join(animals.select(*key, "number", "name"), key, "left")
+            .select(*key, "number", "name", "last_milking", "hours_since",
+                    F.coalesce("refusals_since", F.lit(0)).cast("long").alias("refusals_since")))

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdspark.functions.nested import nan_to_null
-from herdspark.schemas import ANIMAL_DAILY, DAILY_HISTORY, ROBOT_VISITS
+from herdspark.schemas import (
+    ANIMAL_DAILY, COWS_TABLE, DAILY_HISTORY, MONTHLY_PRODUCTION, ROBOT_VISITS, TRIAGE_BACKFILL,
+)
 from herdspark.session import use_checkpoint_dir
+from herdspark.sources.versions import read_newest, write_version
 
 HISTORY_COLUMNS = [f.name for f in DAILY_HISTORY.fields]
 # Column order used to pick one row among same-key rows (greatest wins).
@@ -115,18 +118,32 @@ def keyed_history(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_b.{c}").alias(c) for c in MERGE_ORDER])
 
 
+#: (farm, month) pairs that are broadcast; more are joined as the planner sees fit.
+MAX_BROADCAST_PAIRS = 1_000_000
+
+
+def touched_partitions(history: DataFrame, touched: DataFrame) -> DataFrame:
+    """History rows of the (farm, month) pairs in ``touched``, reading no other month.
+
+    The distinct months (a few hundred at most) are literal partition filters;
+    the join then keeps each farm's own months.
+    """
+    months = [r["month"] for r in touched.select("month").distinct().collect()]
+    small = touched.count() <= MAX_BROADCAST_PAIRS
+    return history.where(F.col("month").isin(months)).join(
+        F.broadcast(touched) if small else touched, ["farm_id", "month"], "left_semi")
+
+
 def upsert_daily_history(spark: SparkSession, history_path: str, batch: DataFrame) -> DataFrame:
     """Merge a synced batch into the keyed history table; returns the touched (farm, month) pairs.
 
     The table holds one row per (farm, animal, day) (see :func:`keyed_history`).
-    Only partitions the batch touches are read (a semi-join on the partition
-    columns prunes the rest) and rewritten.
+    Only partitions the batch touches are read and rewritten.
     """
     use_checkpoint_dir(spark)
     batch = _with_month(batch.select(*MERGE_ORDER)).checkpoint()
     touched = batch.select("farm_id", "month").distinct().checkpoint()
-    current = read_daily_history(spark, history_path).join(F.broadcast(touched), ["farm_id", "month"],
-                                                           "left_semi")
+    current = touched_partitions(read_daily_history(spark, history_path), touched)
     merged = _with_month(merge_daily(current.drop("month"), batch.drop("month"))).checkpoint()
     _overwrite_partitions(merged, history_path, ["farm_id", "month"])
     return touched
@@ -143,40 +160,24 @@ def monthly_from_history(history: DataFrame) -> DataFrame:
         F.avg(F.col("incompletes").cast("double")).alias("incompletes_per_day")))
 
 
-MONTHLY_SCHEMA = T.StructType([
-    T.StructField("farm_id", T.StringType()), T.StructField("avg_yield", T.DoubleType()),
-    T.StructField("milkings_per_day", T.DoubleType()), T.StructField("refusals_per_day", T.DoubleType()),
-    T.StructField("incompletes_per_day", T.DoubleType()), T.StructField("period", T.StringType())])
+FARM_MONTH = ["farm_id", "period"]
 
 
-def write_monthly_production(monthly: DataFrame, path: str) -> None:
-    """The monthly production table, partitioned by month."""
-    _overwrite_partitions(monthly, path, ["period"])
+def write_monthly_production(monthly: DataFrame, path: str, covered: DataFrame | None = None) -> None:
+    """Replace farm-months of the monthly production table (see :mod:`herdspark.sources.versions`)."""
+    write_version(monthly, path, FARM_MONTH, ["period"], covered)
 
 
 def read_monthly_production(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.schema(MONTHLY_SCHEMA).parquet(path)
-    return rows.select("farm_id", "period", "avg_yield", "milkings_per_day", "refusals_per_day",
-                       "incompletes_per_day")
+    return read_newest(spark, path, FARM_MONTH, MONTHLY_PRODUCTION)
 
 
 def refresh_monthly_production(spark: SparkSession, history_path: str, monthly_path: str,
                                touched: DataFrame) -> None:
-    """Recompute the touched (farm, month) pairs and replace them in the monthly table.
-
-    Only the touched months' partitions are rewritten; rows of other farms
-    in those months are carried over unchanged.
-    """
-    use_checkpoint_dir(spark)
-    pairs = F.broadcast(touched.select("farm_id", F.col("month").alias("period")))
-    history = read_daily_history(spark, history_path).join(
-        F.broadcast(touched), ["farm_id", "month"], "left_semi")
-    fresh = monthly_from_history(history)
-    months = pairs.select("period").distinct()
-    kept = (read_monthly_production(spark, monthly_path).join(months, "period", "left_semi")
-            .join(pairs, ["farm_id", "period"], "left_anti"))
-    updated = kept.unionByName(fresh.join(pairs, ["farm_id", "period"], "left_semi")).checkpoint()
-    write_monthly_production(updated, monthly_path)
+    """Recompute the touched (farm, month) pairs and replace them, and only them, in the monthly table."""
+    history = touched_partitions(read_daily_history(spark, history_path), touched)
+    write_monthly_production(monthly_from_history(history), monthly_path,
+                             touched.select("farm_id", F.col("month").alias("period")))
 
 
 # --- robot visits --------------------------------------------------------------------
@@ -207,9 +208,17 @@ def read_visit_history(spark: SparkSession, path: str) -> DataFrame:
 
 # --- triage list ---------------------------------------------------------------------
 
-def write_cows_table(cows: DataFrame, path: str) -> None:
-    """The serving cows table, one partition per farm; a rerun replaces each farm's period."""
-    _overwrite_partitions(cows, path, ["farm_id"])
+def write_cows_table(cows: DataFrame, path: str, farms: DataFrame) -> None:
+    """The serving cows table, one partition per farm; a rerun replaces each farm's period.
+
+    ``farms`` lists the farms triaged: one whose list became empty loses its old rows.
+    """
+    write_version(cows, path, ["farm_id"], ["farm_id"], farms)
+
+
+def read_cows_table(spark: SparkSession, path: str) -> DataFrame:
+    """Every farm's current triage list."""
+    return read_newest(spark, path, ["farm_id"], COWS_TABLE)
 
 
 COW_RECORD = T.StructType([
@@ -293,9 +302,16 @@ def read_serving_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_triage_backfill(counts: DataFrame, path: str) -> None:
-    """Monthly priority counts, one partition per month; a rerun replaces those months."""
-    _overwrite_partitions(counts, path, ["month"])
+def write_triage_backfill(counts: DataFrame, path: str, months: DataFrame | None = None) -> None:
+    """Monthly priority counts, one partition per month; a rerun replaces those months.
+
+    ``months`` lists the months triaged, for those that may have become empty.
+    """
+    write_version(counts, path, ["month"], ["month"], months)
+
+
+def read_triage_backfill(spark: SparkSession, path: str) -> DataFrame:
+    return read_newest(spark, path, ["month"], TRIAGE_BACKFILL)
 
 
 def triage_from_history(spark: SparkSession, history_path: str, animals: DataFrame,

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from herdspark.operators import approx as approx_ops
+from herdspark.operators import forecast as forecast_ops
+from herdspark.operators import health as health_ops
 from herdspark.operators import herd as herd_ops
 from herdspark.operators import peers as peer_ops
 from herdspark.operators import period as period_ops
@@ -370,3 +372,30 @@ def feed_efficiency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fresh_cow_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cows in their first 30 days in milk with low relative yield or high cells."""
     return herd_ops.fresh_cow_watch(_triage(FarmTables(spark, tables_dir)))
+
+
+# --- treatments, calvings and forecasts ----------------------------------------------
+
+def diversion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treatment episodes per cow: litres lost, cell counts around them, time to the next."""
+    t = FarmTables(spark, tables_dir)
+    return health_ops.diversion_episodes(t.milk_diversions, t.animal_daily)
+
+
+def transition_cow_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calving: dry-matter intake before and after it, and how yield rises."""
+    t = FarmTables(spark, tables_dir)
+    return health_ops.transition_cow_report(t.calvings, t.animal_daily)
+
+
+def overdue_milkings(spark: SparkSession, tables_dir: str, hours: float = 12) -> DataFrame:
+    """Cows in milk that no robot has milked for over ``hours``, to be fetched."""
+    t = FarmTables(spark, tables_dir)
+    return robot_ops.overdue_milkings(t.robot_visits, t.animal_daily, t.animals, hours)
+
+
+def milk_yield_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cow's forecast yield over the latest 30-day period, beside what she gave before and in it."""
+    daily = FarmTables(spark, tables_dir).animal_daily
+    cutoffs = period_ops.materialized(period_ops.reporting_period(daily)).withColumnRenamed("period_start", "cutoff")
+    return forecast_ops.milk_yield_forecast(daily, cutoffs)

@@ -19,12 +19,16 @@ from herdspark.operators import triage_history as history_ops
 from herdspark.plans import jobs
 from herdspark.schemas import DAILY_HISTORY
 from herdspark.session import run_folder
-from herdspark.sources import documents
+from herdspark.sources import documents, serving
 from herdspark.sources.tables import FarmTables
 from herdspark.streaming import herd as stream_herd
 from herdspark.streaming import robots as stream_robots
 
 
+def _triage(t: FarmTables) -> DataFrame:
+    return triage_ops.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
+
+
 def nan_to_null_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily table with every NaN replaced by NULL."""
     return nan_to_null(FarmTables(spark, tables_dir).animal_daily)
@@ -48,34 +52,26 @@ def ingest_robot_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_cow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the triage list as JSON Lines per farm and return the records read back."""
-    t = FarmTables(spark, tables_dir)
-    cows = triage_ops.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
     out = run_folder(spark, "cow-records")
-    jobs.export_cow_records(cows, out)
+    counts = jobs.export_cow_records(_triage(FarmTables(spark, tables_dir)), out)
+    for row in counts.orderBy("priority").collect():
+        print(f"{row['priority']}: {row['cows']}")
     return jobs.read_cow_records(spark, out)
 
 
-def _farm_documents(t: FarmTables) -> DataFrame:
-    daily = t.animal_daily
-    return documents.farm_documents(t.farms, production_ops.build_farm_kpis(daily),
-                                    production_ops.build_monthly_production(daily),
-                                    production_ops.build_annual_kpis(daily))
-
-
 def write_farm_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one trend document per farm and return the documents read back."""
     t = FarmTables(spark, tables_dir)
-    daily = t.animal_daily
     out = run_folder(spark, "farm-snapshots")
-    documents.write_farm_snapshots(t.farms, production_ops.build_farm_kpis(daily),
-                                   production_ops.build_monthly_production(daily),
-                                   production_ops.build_annual_kpis(daily), out)
+    documents.write_farm_snapshots(t.farms, production_ops.period_means(t.animal_daily), out)
     return documents.read_farm_snapshots(spark, out).rows
 
 
 def period_maps_to_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The farm documents' period maps as long (measure, period, value) rows."""
-    return period_maps_to_rows(_farm_documents(FarmTables(spark, tables_dir)), documents.PERIOD_MAPS)
+    t = FarmTables(spark, tables_dir)
+    docs = documents.farm_documents(t.farms, production_ops.period_means(t.animal_daily))
+    return period_maps_to_rows(docs, documents.PERIOD_MAPS)
 
 
 def pack_robot_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +83,7 @@ def pack_robot_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display columns of the triage list, with each farm's robot period."""
     t = FarmTables(spark, tables_dir)
-    cows = triage_ops.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
+    cows = _triage(t)
     robot_period = robot_ops.robot_period(t.robot_visits).select(
         "farm_id", F.concat(labels.day_month("period_start"), F.lit(" - "),
                             labels.day_month("period_end")).alias("robot_period"))
@@ -97,6 +93,8 @@ def report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels.day_first("period_end").alias("period_end"),
         labels.fixed("daily_yield", 1).alias("daily_yield"),
         labels.fixed("relative_yield", 0).alias("relative_yield"),
+        # Points above or below the yield expected of the cow.
+        labels.signed(F.col("relative_yield") - 100, 1).alias("yield_gap"),
         labels.fixed("milkings_per_day", 1).alias("milkings_per_day"),
         labels.fixed("kickoff_pct", 1).alias("kickoff_pct"),
         labels.fixed("incomplete_pct", 1).alias("incomplete_pct"),
@@ -106,19 +104,27 @@ def report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("robot_period", F.lit(labels.DASH)).alias("robot_period"))
 
 
-def refresh_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and publish all serving tables for every farm; returns rows per table."""
-    t = FarmTables(spark, tables_dir)
-    daily = t.animal_daily
-    tables = {
-        "farm_kpis": production_ops.build_farm_kpis(daily),
-        "monthly_production": production_ops.build_monthly_production(daily),
-        "cows": triage_ops.cow_triage(daily, t.animals, t.robot_scores, t.milk_diversions),
+def serving_tables(t: FarmTables) -> dict[str, DataFrame]:
+    """Every table that the report pages read, by name."""
+    return {
+        "farm_kpis": production_ops.build_farm_kpis(t.animal_daily),
+        "monthly_production": production_ops.build_monthly_production(t.animal_daily),
+        "cows": _triage(t),
         "robot_kpis": robot_ops.build_robot_kpis(t.robot_visits, t.milking_robots),
         "robot_daily": robot_ops.build_robot_daily(t.robot_visits),
     }
+
+
+def _published(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
     root = run_folder(spark, "serving")
     jobs.publish_serving_tables(spark, tables, root)
+    return root
+
+
+def refresh_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and publish all serving tables for every farm; returns rows per table."""
+    tables = serving_tables(FarmTables(spark, tables_dir))
+    root = _published(spark, tables)
     parts = [jobs.read_serving_table(spark, root, name).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table"), "rows") for name in tables]
     out = parts[0]
@@ -127,6 +133,46 @@ def refresh_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def published_farm_overview(spark: SparkSession, tables_dir: str, farm_id: str | None = None) -> DataFrame:
+    """A farm's opening page (every farm's without ``farm_id``), answered from freshly published tables."""
+    t = FarmTables(spark, tables_dir)
+    return serving.farm_overview(spark, _published(spark, serving_tables(t)), t.farms, farm_id)
+
+
+def _served(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Publish one serving table and return it as its readers find it."""
+    return jobs.read_serving_table(spark, _published(spark, {name: table}), name).select(*table.columns)
+
+
+def build_farm_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the farm KPI serving table and return it."""
+    return _served(spark, "farm_kpis", production_ops.build_farm_kpis(FarmTables(spark, tables_dir).animal_daily))
+
+
+def build_monthly_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly production serving table and return it."""
+    return _served(spark, "monthly_production",
+                   production_ops.build_monthly_production(FarmTables(spark, tables_dir).animal_daily))
+
+
+def build_robot_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the robot KPI serving table and return it."""
+    t = FarmTables(spark, tables_dir)
+    return _served(spark, "robot_kpis", robot_ops.build_robot_kpis(t.robot_visits, t.milking_robots))
+
+
+def build_robot_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily litres serving table and return it."""
+    return _served(spark, "robot_daily", robot_ops.build_robot_daily(FarmTables(spark, tables_dir).robot_visits))
+
+
+def cow_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cows table, one partition per farm, and return it."""
+    t, out = FarmTables(spark, tables_dir), run_folder(spark, "cows")
+    jobs.write_cows_table(_triage(t), out, t.animal_daily)
+    return jobs.read_cows_table(spark, out)
+
+
 # --- streams over the table files ----------------------------------------------------------
 # Each runner streams the table's files into a fresh run folder until all
 # available records are processed (``availableNow``), then returns the
@@ -189,5 +235,4 @@ def triage_backfill_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  t.milk_diversions)
     out = run_folder(spark, "triage-backfill")
     jobs.write_triage_backfill(counts, out)
-    return (spark.read.schema("farm_id string, priority string, cows long, month string").parquet(out)
-            .select("farm_id", "month", "priority", "cows"))
+    return jobs.read_triage_backfill(spark, out)

@@ -42,6 +42,9 @@ ROBOT_VISITS = _struct(
     ("refused", _B), ("litres", _D), ("attach_s", _D), ("milking_s", _D), ("kickoff", _B),
     ("incomplete", _B), ("synced_at", _TS))
 
+CALVINGS = _struct(("farm_id", _S), ("animal_id", _L), ("calved_on", _DATE), ("lactation", _I),
+                   ("difficulty", _I))
+
 ROBOT_STATES = _struct(("device_id", _L), ("farm_id", _S), ("day", _DATE), ("state", _S),
                        ("seconds", _D))
 
@@ -54,6 +57,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "milking_robots": MILKING_ROBOTS,
     "robot_visits": ROBOT_VISITS,
     "robot_states": ROBOT_STATES,
+    "calvings": CALVINGS,
 }
 
 # The cleaned daily history written by the ingest job: one resolved animal
@@ -64,3 +68,18 @@ DAILY_HISTORY = _struct(
     ("milkings", _I), ("kickoffs", _I), ("incompletes", _I), ("conductivity", _D),
     ("cell_count", _D), ("fat", _D), ("protein", _D), ("feed", _D), ("dry_matter", _D),
     ("refusals", _I), ("duration_s", _D))
+
+# The triage list as it is stored and served.
+_C = T.DecimalType(10, 2)
+COWS_TABLE = _struct(
+    ("farm_id", _S), ("animal_id", _L), ("number", _L), ("name", _S), ("registration", _S),
+    ("period_start", _DATE), ("period_end", _DATE), ("days_with_data", _L), ("group_id", _I),
+    ("lactation", _I), ("days_in_milk", _I), ("daily_yield", _C), ("relative_yield", _C),
+    ("milkings_per_day", _C), ("kickoff_pct", _C), ("incomplete_pct", _C), ("conductivity", _C),
+    ("cell_count", _C), ("fat", _C), ("protein", _C), ("feed_efficiency", _C), ("diverted_milk", _C),
+    ("adaptability", _C), ("robot_rank", _C), ("priority", _S), ("reasons", _S))
+
+MONTHLY_PRODUCTION = _struct(
+    ("farm_id", _S), ("period", _S), ("avg_yield", _D), ("milkings_per_day", _D),
+    ("refusals_per_day", _D), ("incompletes_per_day", _D))
+TRIAGE_BACKFILL = _struct(("farm_id", _S), ("month", _S), ("priority", _S), ("cows", _L))

@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files once their DataFrames are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep days of visits to drop repeats: on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Do not record the Python call site of every column expression (several
     # JVM round trips each); plans build several times faster, errors point
     # at the failing expression without the Python line.

@@ -8,6 +8,7 @@ farm (``farm_id=<id>``), so the farm is known from the path.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from herdspark.functions.nested import nan_to_null
 from herdspark.session import use_checkpoint_dir
 
+LOG = logging.getLogger(__name__)
 _D = T.DoubleType()
 
 # Field names of the farm trend document, as the dashboards read them:
@@ -92,53 +94,50 @@ def _write_documents(docs: DataFrame, path: str) -> None:
      .partitionBy("farm_id").json(path))
 
 
-def _map_of(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    return df.groupBy("farm_id").agg(F.map_from_entries(F.collect_list(
-        F.struct(F.col(key), F.round(F.col(value), 2)))).alias(name))
+def farm_documents(farms: DataFrame, means: DataFrame) -> DataFrame:
+    """One farm trend document per farm with daily rows, numbers half-up to 2 places.
 
-
-def farm_documents(farms: DataFrame, kpis: DataFrame, monthly: DataFrame,
-                   annual_kpis: DataFrame) -> DataFrame:
-    """One farm trend document per farm with daily rows, numbers half-up to 2 places."""
-    doc = kpis.join(farms.select("farm_id", F.col("name").alias("granja")), "farm_id", "left")
-    doc = doc.select("farm_id", "granja", F.struct(*[F.round(F.col(src), 2).alias(dst)
-                                                     for dst, src in FARM_KPI_FIELDS.items()]).alias("kpis"))
-    doc = doc.join(_map_of(monthly, "period", "avg_yield", "produccion_mensual"), "farm_id", "left")
-    for name, src in ANNUAL_MAPS.items():
-        doc = doc.join(_map_of(annual_kpis, "year", src, name), "farm_id", "left")
+    ``means`` comes from :func:`herdspark.operators.production.period_means`.
+    """
+    def map_of(level: str, source: str, name: str):
+        entry = F.struct("period", F.round(F.col(source), 2).alias("value"))
+        return F.map_from_entries(F.collect_list(
+            F.when((F.col("level") == level) & F.col("period").isNotNull(), entry))).alias(name)
+
+    kpis = F.struct(*[F.round(F.col(src), 2).alias(dst) for dst, src in FARM_KPI_FIELDS.items()])
+    doc = means.groupBy("farm_id").agg(
+        F.max(F.when(F.col("level") == "all", kpis)).alias("kpis"),
+        map_of("month", "avg_yield", "produccion_mensual"),
+        *[map_of("year", source, name) for name, source in ANNUAL_MAPS.items()])
+    doc = doc.join(farms.select("farm_id", F.col("name").alias("granja")), "farm_id", "left")
     return nan_to_null(doc.select("farm_id", *[f.name for f in FARM_DOCUMENT.fields]))
 
 
-def write_farm_snapshots(farms: DataFrame, kpis: DataFrame, monthly: DataFrame,
-                         annual_kpis: DataFrame, path: str) -> None:
+def write_farm_snapshots(farms: DataFrame, means: DataFrame, path: str) -> None:
     """Write the farm trend documents to ``path`` (a folder per run)."""
-    _write_documents(farm_documents(farms, kpis, monthly, annual_kpis), path)
+    _write_documents(farm_documents(farms, means), path)
 
 
 @dataclass
 class DocumentRead:
-    """Rows parsed from documents, and a way to count the rejected ones."""
+    """Rows parsed from documents, and how many documents were rejected."""
 
     rows: DataFrame
-    path: str
-
-    def rejected_count(self) -> int:
-        """Non-blank lines that did not parse into a row with the declared schema."""
-        spark = self.rows.sparkSession
-        lines = spark.read.text(self.path).where(F.trim("value") != "").count()
-        return lines - self.rows.count()
+    rejected: int
 
 
-def _parsed(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """Documents parsed in full, malformed ones dropped.
+def _parsed(spark: SparkSession, schema: T.StructType, path: str) -> DocumentRead:
+    """Documents parsed in full; malformed ones are left out, counted and reported in the log.
 
     Column pruning would let a projection skip the very field that makes a
     document malformed, so the parsed documents (one small row per farm)
     are materialised with ``checkpoint()`` before anyone projects them.
     """
     use_checkpoint_dir(spark)
-    rows = spark.read.schema(_with_farm(schema)).option("mode", "DROPMALFORMED").json(path)
-    return rows.checkpoint(eager=True)
+    rows = spark.read.schema(_with_farm(schema)).option("mode", "DROPMALFORMED").json(path).checkpoint()
+    rejected = spark.read.text(path).where(F.trim("value") != "").count() - rows.count()
+    (LOG.warning if rejected else LOG.info)("%d documents rejected in %s", rejected, path)
+    return DocumentRead(rows, rejected)
 
 
 def read_farm_snapshots(spark: SparkSession, path: str) -> DocumentRead:
@@ -147,8 +146,8 @@ def read_farm_snapshots(spark: SparkSession, path: str) -> DocumentRead:
     A document whose field has the wrong shape (a number for a map or a
     struct) is rejected whole rather than read with NULLs.
     """
-    rows = _parsed(spark, FARM_DOCUMENT, path)
-    return DocumentRead(rows.select("farm_id", *[f.name for f in FARM_DOCUMENT.fields]), path)
+    read = _parsed(spark, FARM_DOCUMENT, path)
+    return DocumentRead(read.rows.select("farm_id", *[f.name for f in FARM_DOCUMENT.fields]), read.rejected)
 
 
 def robot_documents(kpis: DataFrame, state_times: DataFrame, daily: DataFrame) -> DataFrame:
@@ -191,8 +190,8 @@ def read_robot_snapshots(spark: SparkSession, path: str) -> DocumentRead:
     Device ids are read as doubles (they are written as numbers such as
     7.0, which an integer field would turn into NULL) and cast later.
     """
-    rows = _parsed(spark, ROBOT_DOCUMENT, path)
-    return DocumentRead(rows.select("farm_id", "robots", "evolucion"), path)
+    read = _parsed(spark, ROBOT_DOCUMENT, path)
+    return DocumentRead(read.rows.select("farm_id", "robots", "evolucion"), read.rejected)
 
 
 def robot_snapshot_kpis(documents: DataFrame) -> DataFrame:

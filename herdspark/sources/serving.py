@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdspark.plans.jobs import read_serving_table
+
 
 def query_tables(spark: SparkSession, sql: str, params: dict[str, Any] | None = None,
                  tables: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -34,3 +36,44 @@ FROM cows
 WHERE farm_id = :farm_id
   AND (:priority IS NULL OR :priority = '' OR :priority = 'Todas' OR priority = :priority)
 """
+
+# A farm's opening page: headline figures, its latest month, its cows and robots.
+FARM_OVERVIEW_QUERY = """
+WITH latest AS (
+    SELECT farm_id, max(struct(period, avg_yield)) AS month FROM monthly_production GROUP BY farm_id),
+herd AS (
+    SELECT farm_id, count(*) AS cows, count_if(priority = 'Alta') AS high_priority_cows FROM cows GROUP BY farm_id)
+SELECT f.farm_id, f.name, f.last_sync, k.avg_yield, k.milkings_per_day, k.refusals_per_day, k.incompletes_per_day,
+       k.duration_s, m.month.period AS last_period, m.month.avg_yield AS last_period_yield,
+       coalesce(h.cows, 0) AS cows, coalesce(h.high_priority_cows, 0) AS high_priority_cows,
+       r.litres_per_day AS robot_litres_per_day
+FROM farms f
+LEFT JOIN farm_kpis k ON k.farm_id = f.farm_id
+LEFT JOIN latest m ON m.farm_id = f.farm_id
+LEFT JOIN herd h ON h.farm_id = f.farm_id
+LEFT JOIN robot_kpis r ON r.farm_id = f.farm_id AND r.device_id IS NULL
+WHERE :farm_id IS NULL OR f.farm_id = :farm_id
+"""
+
+MONTHLY_SERIES_QUERY = "SELECT * FROM monthly_production WHERE farm_id = :farm_id ORDER BY period"
+
+
+def _published(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    return {name: read_serving_table(spark, root, name) for name in names}
+
+
+def farm_overview(spark: SparkSession, root: str, farms: DataFrame, farm_id: str | None = None) -> DataFrame:
+    """One row per farm (or the one asked for) from the tables last published under ``root``."""
+    tables = _published(spark, root, "farm_kpis", "monthly_production", "cows", "robot_kpis")
+    return query_tables(spark, FARM_OVERVIEW_QUERY, {"farm_id": farm_id}, {"farms": farms, **tables})
+
+
+def farm_months(spark: SparkSession, root: str, farm_id: str) -> DataFrame:
+    """One farm's monthly series from the same publication."""
+    return query_tables(spark, MONTHLY_SERIES_QUERY, {"farm_id": farm_id}, _published(spark, root, "monthly_production"))
+
+
+def farm_cows(spark: SparkSession, root: str, farm_id: str, priority: str | None = None) -> DataFrame:
+    """One farm's triage list, in attention order, from the same publication."""
+    return query_tables(spark, COWS_BY_PRIORITY_QUERY, {"farm_id": farm_id, "priority": priority},
+                        _published(spark, root, "cows"))

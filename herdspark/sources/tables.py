@@ -60,6 +60,10 @@ class FarmTables:
     def robot_states(self) -> DataFrame:
         return self.table("robot_states")
 
+    @property
+    def calvings(self) -> DataFrame:
+        return self.table("calvings")
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for ``path``.

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from herdspark.functions.nested import nan_to_null
 from herdspark.operators.period import materialized, reporting_period
 from herdspark.operators.triage import TRIAGE_COLUMNS, cow_triage
-from herdspark.plans.jobs import rebalanced
+from herdspark.plans.jobs import rebalanced, touched_partitions
 from herdspark.sources.tables import stream_path
-from herdspark.schemas import ANIMAL_DAILY, ANIMALS, MILK_DIVERSIONS, ROBOT_SCORES
+from herdspark.schemas import ANIMAL_DAILY, ANIMALS, COWS_TABLE, MILK_DIVERSIONS, ROBOT_SCORES
 from herdspark.session import use_checkpoint_dir
-from herdspark.streaming.sinks import epoch_sink, read_epochs, table_or_empty
+from herdspark.streaming.sinks import epoch_sink, kept, read_epochs, table_or_empty
 
 
 def _stream(spark: SparkSession, schema: T.StructType, source: str,
@@ -83,6 +83,10 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def _history_merger(history: str, quarantine: str):
     def merge(batch: DataFrame, epoch_id: int) -> None:
+        with kept(batch) as rows:
+            merge_rows(rows, epoch_id)
+
+    def merge_rows(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         use_checkpoint_dir(spark)
         rows = nan_to_null(batch).withColumn("animal_id", F.coalesce("basic_animal_id", "alt_animal_id"))
@@ -93,10 +97,8 @@ def _history_merger(history: str, quarantine: str):
         keyed = rows.where(F.col("animal_id").isNotNull()).withColumn("day", F.to_date("day"))
         fresh = _greatest_per_key(keyed.select(*UPSERT_COLUMNS)).withColumn(
             "month", F.date_format("day", "yyyy-MM")).checkpoint()
-        # One row per farm and month present in the batch: small enough to broadcast.
-        touched = fresh.select("farm_id", "month").distinct()
-        current = table_or_empty(spark, history, UPSERT_SCHEMA).join(
-            F.broadcast(touched), ["farm_id", "month"], "left_semi")
+        current = touched_partitions(table_or_empty(spark, history, UPSERT_SCHEMA),
+                                     fresh.select("farm_id", "month").distinct())
         merged = _greatest_per_key(current.select(*UPSERT_COLUMNS).unionByName(fresh.select(*UPSERT_COLUMNS)))
         merged = merged.withColumn("month", F.date_format("day", "yyyy-MM")).checkpoint()
         (rebalanced(merged, ["farm_id", "month"]).write.mode("overwrite")
@@ -136,6 +138,10 @@ def _landed(spark: SparkSession, path: str, schema: T.StructType, farms: DataFra
 
 def _triage_refresher(landing: str, animals_path: str, cows: str):
     def refresh(batch: DataFrame, epoch_id: int) -> None:
+        with kept(batch) as rows:
+            refresh_farms(rows, epoch_id)
+
+    def refresh_farms(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         farms = []
         for kind, schema in TRIAGE_SOURCES.items():
@@ -191,5 +197,6 @@ def cows_table(spark: SparkSession, cows: str, landing: str) -> DataFrame:
     so within an unchanged period a farm's list can only grow.
     """
     current = spark.read.schema("period_start date, farm_id string").parquet(f"{landing}/periods")
-    rows = spark.read.parquet(cows)
+    # Declared: an inferred partition column would read farm "007" as a number.
+    rows = spark.read.schema(COWS_TABLE).parquet(cows)
     return rows.join(F.broadcast(current), ["farm_id", "period_start"], "left_semi").select(*TRIAGE_COLUMNS)

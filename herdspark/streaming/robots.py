@@ -30,10 +30,15 @@ def visit_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def accepted_visits(visits: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Visits synced within ``lateness`` of their start, each ``visit_id`` once."""
+    """Visits synced within ``lateness`` of their start, each ``visit_id`` once.
+
+    The watermark follows the earlier of start and sync: no visit starts after
+    it was synced, so one farm's wrong clock cannot run ahead of the others and
+    make their visits look late.
+    """
     timely = visits.where(F.col("synced_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}"))
     # Watermarks need a zone-aware timestamp; the session zone maps it 1:1.
-    return (timely.withColumn("event_time", F.col("ts").cast("timestamp"))
+    return (timely.withColumn("event_time", F.least("ts", "synced_at").cast("timestamp"))
             .withWatermark("event_time", lateness)
             .dropDuplicatesWithinWatermark(["visit_id"])
             .withColumn("day", F.to_date("ts")))

@@ -10,8 +10,10 @@ sums, so lateness has no bound.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +41,22 @@ def epoch_sink(aggregate: Callable[[DataFrame], DataFrame], path: str) -> BatchF
     """A ``foreachBatch`` function that aggregates the batch and writes its epoch."""
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(aggregate(batch), path, epoch_id)
+        with kept(batch) as rows:
+            write_epoch(aggregate(rows), path, epoch_id)
 
     return run
 
 
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """The micro-batch, computed once however often it is used inside the block."""
+    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one before its first write."""
     try:

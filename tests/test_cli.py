@@ -13,11 +13,11 @@ def test_triage_and_backfill_jobs_write_their_tables(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="cli-")
     main(["triage", "--tables", tables, "--out", f"{out}/cows"])
-    first = spark.read.parquet(f"{out}/cows").count()
+    first = jobs.read_cows_table(spark, f"{out}/cows").count()
     assert first == reports.cow_triage(spark, tables).count()
     main(["triage", "--tables", tables, "--out", f"{out}/cows"])
-    assert spark.read.parquet(f"{out}/cows").count() == first
+    assert jobs.read_cows_table(spark, f"{out}/cows").count() == first
     main(["backfill", "--tables", tables, "--out", f"{out}/backfill"])
-    assert spark.read.parquet(f"{out}/backfill").count() > 0
+    assert jobs.read_triage_backfill(spark, f"{out}/backfill").count() > 0
     main(["serving", "--tables", tables, "--out", f"{out}/serving"])
     assert jobs.read_serving_table(spark, f"{out}/serving", "farm_kpis").count() > 0

@@ -45,9 +45,7 @@ def test_dashboard_series_equal_the_production_tables(spark, odd_dir):
 def test_period_maps_hold_every_rounded_value(spark, odd_dir):
     t = FarmTables(spark, odd_dir)
     daily = t.animal_daily
-    docs = documents.farm_documents(t.farms, production.build_farm_kpis(daily),
-                                    production.build_monthly_production(daily),
-                                    production.build_annual_kpis(daily))
+    docs = documents.farm_documents(t.farms, production.period_means(daily))
     rows = {(r["farm_id"], r["measure"], r["period"]): r["value"]
             for r in period_maps_to_rows(docs, documents.PERIOD_MAPS).collect()}
     for r in production.build_monthly_production(daily).collect():

@@ -54,14 +54,10 @@ def test_export_round_trip_keeps_nulls(spark, odd_dir):
 
 def test_farm_documents_round_trip_and_rejects_bad_documents(spark, odd_dir):
     t = FarmTables(spark, odd_dir)
-    daily = t.animal_daily
+    means = production.period_means(t.animal_daily)
     out = tempfile.mkdtemp(prefix="farmdocs-")
-    docs = documents.farm_documents(t.farms, production.build_farm_kpis(daily),
-                                    production.build_monthly_production(daily),
-                                    production.build_annual_kpis(daily))
-    documents.write_farm_snapshots(t.farms, production.build_farm_kpis(daily),
-                                   production.build_monthly_production(daily),
-                                   production.build_annual_kpis(daily), out)
+    docs = documents.farm_documents(t.farms, means)
+    documents.write_farm_snapshots(t.farms, means, out)
     os.makedirs(f"{out}/farm_id=BROKEN")
     with open(f"{out}/farm_id=BROKEN/part-0.json", "w", encoding="utf-8") as fh:
         fh.write('{"granja": "made up for the test", "kpis": 5}\n')
@@ -70,7 +66,7 @@ def test_farm_documents_round_trip_and_rejects_bad_documents(spark, odd_dir):
         return sorted((r.asDict(recursive=True) for r in df.collect()), key=lambda d: d["farm_id"])
 
     assert as_dicts(read.rows) == as_dicts(docs)
-    assert read.rejected_count() == 1
+    assert read.rejected == 1
 
 
 def test_robot_documents_round_trip(spark, data_root):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from herdspark.operators import peers_sql, production_sql, quality_sql, robots_sql, triage_sql
+from herdspark.operators import health_sql, peers_sql, production_sql, quality_sql, robots_sql, triage_sql
 from herdspark.plans import reports
 from oracle import assert_same
 
@@ -57,6 +57,8 @@ CASES = {
     "robot_hourly_load": robots_sql.ROBOT_HOURLY_LOAD_SQL,
     "feed_efficiency_trend": production_sql.FEED_EFFICIENCY_TREND_SQL,
     "fresh_cow_watch": triage_sql.FRESH_COW_WATCH_SQL,
+    "diversion_episodes": health_sql.DIVERSION_EPISODES_SQL,
+    "overdue_milkings": health_sql.OVERDUE_MILKINGS_SQL,
 }
 
 
@@ -66,7 +68,8 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["cow_triage", "farm_benchmark", "build_robot_kpis",
-                                  "data_quality_report", "robot_monthly_kpis"])
+                                  "data_quality_report", "robot_monthly_kpis", "diversion_episodes",
+                                  "overdue_milkings"])
 def test_matches_reference_sql_at_sf001(spark, data_root, name):
     base = os.path.join(data_root, "sf0.01")
     assert assert_same(getattr(reports, name)(spark, base), CASES[name], base) > 0

@@ -161,3 +161,27 @@ def test_cows_leave_the_stream_table_when_their_period_passes(spark, data_root):
     spark.createDataFrame([anchor_row(end=dt.date(2024, 4, 1))], ANIMAL_DAILY).write.parquet(f"{tmp}/daily/b2")
     run()
     assert stream_herd.cows_table(spark, f"{tmp}/cows", f"{tmp}/landing").count() == 0
+
+
+def test_a_future_dated_visit_makes_no_other_visit_late(spark):
+    """Farm B's clock is half a year ahead in one visit; farm A's visits of the next days still count."""
+    import datetime as dt
+
+    from herdspark.schemas import ROBOT_VISITS
+
+    tmp, start = tempfile.mkdtemp(prefix="stream-clock-"), dt.datetime(2024, 3, 1, 6)
+
+    def visit(number, farm, ts, synced):
+        return (number, farm, 1, number, ts, False, 10.0, 60.0, 400.0, False, False, synced)
+
+    batches = [[visit(1, "A", start, start), visit(2, "B", start + dt.timedelta(days=180), start)],
+               [visit(3, "A", start + dt.timedelta(days=1), start + dt.timedelta(days=1))],
+               [visit(4, "A", start + dt.timedelta(days=2), start + dt.timedelta(days=2))]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ROBOT_VISITS).coalesce(1).write.parquet(f"{tmp}/in/b{i}")
+        stream_robots.start_robot_daily_litres(spark, f"{tmp}/in/*", f"{tmp}/sink", f"{tmp}/c").awaitTermination()
+        stream_robots.start_robot_day_counts(spark, f"{tmp}/in/*", f"{tmp}/counts", f"{tmp}/c2").awaitTermination()
+    litres = stream_robots.robot_daily_litres(spark, f"{tmp}/sink").where("farm_id = 'A' and device_id = 1")
+    assert sorted(r.day.day for r in litres.collect()) == [1, 2, 3]
+    counts = stream_robots.robot_day_counts(spark, f"{tmp}/counts").where("farm_id = 'A'")
+    assert sorted(r.day.day for r in counts.collect()) == [1, 2, 3]
