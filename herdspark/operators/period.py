@@ -53,7 +53,7 @@ def reporting_period_from_history(history: DataFrame, days: int = PERIOD_DAYS,
     months = sorted(r["month"] for r in newest.select("month").distinct().collect()
                     if r["month"] is not None)
     rows = history.where(F.col("month").isin(months)).join(
-        F.broadcast(newest), ["farm_id", "month"], "left_semi").select("farm_id", "day")
+        newest, ["farm_id", "month"], "left_semi").select("farm_id", "day")
     if keyless is not None:
         rows = rows.unionByName(keyless.select("farm_id", F.to_date("day").alias("day")))
     return reporting_period(rows, days)

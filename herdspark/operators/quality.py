@@ -21,22 +21,18 @@ def data_quality_report(daily: DataFrame, animals: DataFrame) -> DataFrame:
     """
     doubles = [f.name for f in daily.schema.fields if isinstance(f.dataType, T.DoubleType)]
     nan_cells = sum((F.when(F.isnan(c), 1).otherwise(0) for c in doubles), F.lit(0))
-    basic = daily.groupBy("farm_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("basic_animal_id").isNull() & F.col("alt_animal_id").isNull()).alias("keyless_rows"),
-        F.sum(nan_cells).alias("nan_cells"))
-    copies = (daily.groupBy(*daily.columns).agg(F.count(F.lit(1)).alias("_n"))
-              .groupBy("farm_id").agg(F.sum(F.col("_n") - 1).alias("repeated_rows")))
+    keyless = F.coalesce("basic_animal_id", "alt_animal_id").isNull()
+    # Equal rows are grouped once; every count of rows follows from the group sizes.
+    basic = (daily.groupBy(*daily.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("farm_id").agg(
+        F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeated_rows"),
+        F.sum(F.when(keyless, F.col("_n"))).alias("keyless_rows"), F.sum(nan_cells * F.col("_n")).alias("nan_cells")))
     seen = resolve_animal_key(daily.select("farm_id", "basic_animal_id", "alt_animal_id")).select(
         *ANIMAL_KEY).distinct()
     unknown = (seen.join(animals.select(*ANIMAL_KEY), ANIMAL_KEY, "left_anti")
                .groupBy("farm_id").agg(F.count(F.lit(1)).alias("unknown_animals")))
     placeholders = animals.groupBy("farm_id").agg(F.count_if(
         F.col("number").isNull() | F.col("number").isin(*PLACEHOLDER_NUMBERS)).alias("placeholder_animals"))
-    farms = daily.select("farm_id").unionByName(animals.select("farm_id")).distinct()
-    out = farms
-    for part in (basic, copies, unknown, placeholders):
-        out = out.join(part, "farm_id", "left")
+    out = basic.join(placeholders, "farm_id", "full_outer").join(unknown, "farm_id", "left")
     counts = ["rows", "repeated_rows", "keyless_rows", "nan_cells", "unknown_animals",
               "placeholder_animals"]
     return out.select("farm_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.operators.period import (
-    PERIOD_DAYS, fixed_period, in_fixed_period, materialized, period_stats, reporting_period)
+    MAX_BROADCAST_PERIODS, PERIOD_DAYS, fixed_period, in_fixed_period, materialized, period_stats,
+    reporting_period)
 from herdspark.operators.triage import (
     ANIMAL_KEY, STATE_COLUMNS, TRIAGE_RULES, cow_period_aggregate, diversion_aggregate,
     resolve_animal_key, score_aggregate, triage_from_aggregates)
@@ -56,8 +57,10 @@ def tag_month_ends(periods: DataFrame, days: int = PERIOD_DAYS) -> Tagger:
     The two candidate ends of a row are the first days of the next two
     months; a candidate is kept when the row falls in its 30 days and the
     farm has data in the month before it (a semi-join on a farms x months
-    table).
+    table, broadcast if it is small enough).
     """
+    periods = materialized(periods)
+    small = periods.count() <= MAX_BROADCAST_PERIODS
 
     def tag(facts: DataFrame, time_col: str) -> DataFrame:
         d = _date_of(time_col)
@@ -65,8 +68,7 @@ def tag_month_ends(periods: DataFrame, days: int = PERIOD_DAYS) -> Tagger:
         candidates = F.array(first_next, F.add_months(first_next, 1))
         rows = facts.withColumn("end_exclusive", F.explode(candidates))
         rows = rows.where(d >= F.date_sub("end_exclusive", days))
-        # One row per farm and month of history: a small, bounded table.
-        return rows.join(F.broadcast(periods), ["farm_id", "end_exclusive"], "left_semi")
+        return rows.join(F.broadcast(periods) if small else periods, ["farm_id", "end_exclusive"], "left_semi")
 
     return tag
 

@@ -8,13 +8,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from herdspark.functions.nested import nan_to_null
-from herdspark.operators.period import materialized, reporting_period
+from herdspark.operators.period import materialized, period_stats, reporting_period
 from herdspark.operators.triage import TRIAGE_COLUMNS, cow_triage
 from herdspark.plans.jobs import rebalanced, touched_partitions
 from herdspark.sources.tables import stream_path
 from herdspark.schemas import ANIMAL_DAILY, ANIMALS, COWS_TABLE, MILK_DIVERSIONS, ROBOT_SCORES
 from herdspark.session import use_checkpoint_dir
-from herdspark.streaming.sinks import epoch_sink, kept, read_epochs, table_or_empty
+from herdspark.streaming.sinks import epoch_sink, kept, read_epochs, table_or_empty, write_epoch
 
 
 def _stream(spark: SparkSession, schema: T.StructType, source: str,
@@ -131,9 +131,15 @@ TRIAGE_SOURCES = {"animal_daily": ANIMAL_DAILY, "robot_scores": ROBOT_SCORES,
                   "milk_diversions": MILK_DIVERSIONS}
 
 
-def _landed(spark: SparkSession, path: str, schema: T.StructType, farms: DataFrame) -> DataFrame:
-    rows = table_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("epoch", T.LongType())]))
-    return rows.join(F.broadcast(farms), "farm_id", "left_semi").select(*schema.fieldNames())
+NEWEST_DAYS = "farm_id string, day timestamp_ntz"
+
+
+def _landed(spark: SparkSession, path: str, schema: T.StructType, farms: DataFrame,
+            months: tuple[str, str]) -> DataFrame:
+    """The farms' landed records of the given months; other months' folders are not read."""
+    stored = T.StructType([*schema.fields, T.StructField("month", T.StringType()), T.StructField("epoch", T.LongType())])
+    rows = table_or_empty(spark, path, stored).where(F.col("month").between(*months))
+    return rows.join(farms, "farm_id", "left_semi").select(*schema.fieldNames())
 
 
 def _triage_refresher(landing: str, animals_path: str, cows: str):
@@ -143,19 +149,25 @@ def _triage_refresher(landing: str, animals_path: str, cows: str):
 
     def refresh_farms(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        farms = []
         for kind, schema in TRIAGE_SOURCES.items():
             part = batch.where(F.col("kind") == kind).select(*schema.fieldNames())
-            (part.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("farm_id", "epoch")
-             .parquet(f"{landing}/{kind}"))
-            farms.append(part.select("farm_id"))
-        touched = farms[0].unionByName(farms[1]).unionByName(farms[2]).distinct()
-        landed = {kind: _landed(spark, f"{landing}/{kind}", schema, touched)
+            time = "day" if "day" in schema.fieldNames() else "ts"
+            part = part.withColumns({"month": F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none")),
+                                     "epoch": F.lit(epoch_id)})
+            (rebalanced(part, ["month"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month", "epoch").parquet(f"{landing}/{kind}"))
+        write_epoch(batch.where("kind = 'animal_daily'").groupBy("farm_id").agg(F.max("day").alias("day")),
+                    f"{landing}/newest", epoch_id)
+        touched = batch.select("farm_id").distinct().checkpoint()
+        newest = read_epochs(spark, f"{landing}/newest", NEWEST_DAYS).join(touched, "farm_id", "left_semi")
+        periods = materialized(reporting_period(newest))
+        stats = period_stats(periods)
+        if stats is None:
+            return
+        months = (f"{stats.lo:%Y-%m}", f"{stats.hi:%Y-%m}")
+        landed = {kind: _landed(spark, f"{landing}/{kind}", schema, touched, months)
                   for kind, schema in TRIAGE_SOURCES.items()}
-        animals = spark.read.schema(ANIMALS).parquet(animals_path).join(
-            F.broadcast(touched), "farm_id", "left_semi")
-        periods = materialized(reporting_period(landed["animal_daily"]))
+        animals = spark.read.schema(ANIMALS).parquet(animals_path).join(touched, "farm_id", "left_semi")
         result = cow_triage(landed["animal_daily"], animals, landed["robot_scores"],
                             landed["milk_diversions"], periods=periods).select(*TRIAGE_COLUMNS)
         (rebalanced(result, ["farm_id"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -174,9 +186,10 @@ def start_cow_triage_stream(spark: SparkSession, daily_source: str, scores_sourc
     """Keep every farm's attention list current as records arrive.
 
     The three record streams are unioned by name into one query, with a
-    ``kind`` column. Each batch lands its records per farm and epoch
-    (replays overwrite their own epoch), then re-triages only the farms it
-    touched and replaces their partitions of the cows table: a farm's
+    ``kind`` column. Each batch lands its records per month and epoch
+    (replays overwrite their own epoch) and each farm's newest day, then
+    re-triages only the farms it touched, from the months that their periods
+    span, and replaces their partitions of the cows table: a farm's
     period re-anchors on its newest day, so cows drop out when their rows
     leave the period.
     """
@@ -199,4 +212,4 @@ def cows_table(spark: SparkSession, cows: str, landing: str) -> DataFrame:
     current = spark.read.schema("period_start date, farm_id string").parquet(f"{landing}/periods")
     # Declared: an inferred partition column would read farm "007" as a number.
     rows = spark.read.schema(COWS_TABLE).parquet(cows)
-    return rows.join(F.broadcast(current), ["farm_id", "period_start"], "left_semi").select(*TRIAGE_COLUMNS)
+    return rows.join(current, ["farm_id", "period_start"], "left_semi").select(*TRIAGE_COLUMNS)
