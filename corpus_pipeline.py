@@ -14,34 +14,46 @@ from herdspark.llm import decontamination, language_id, mixing, sharding, simhas
 from herdspark.session import run_folder
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Documents with each whole row kept aside, safe from the columns that an operator adds."""
+    return docs.select("doc_id", "text", "lang", "source", F.struct(*docs.columns).alias("_row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a letter."""
     languages, model = language_id.learn(docs)
-    return (language_id.identify(docs, languages, model)
-            .where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns))
+    return (language_id.identify(_wrapped(docs), languages, model)
+            .where(F.col("lang_pred") != language_id.UNKNOWN).select("_row.*"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one of smallest id, of each group of near-duplicates."""
+    """Keep one document, the one of smallest id, of each group of near-duplicates.
+
+    Rows that share a ``doc_id`` are one document and stay or go together; a
+    row without one cannot stand for a group and goes.
+    """
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=3, max_distance=2)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
+    """Drop documents that repeat a passage of the benchmark; texts without words stay."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.find_contamination(docs, benchmark).where("n_hit > 0").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target weights."""
-    return mixing.mix(docs).where("sampled").select(*docs.columns)
+    """Sample documents so that sources, languages and topics meet their target weights.
+
+    About half of all tokens stay; the draw depends on ``doc_id`` alone.
+    """
+    return mixing.mix(_wrapped(docs)).where("sampled").select("_row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deal the documents to shards of equal bytes; adds ``shard`` and ``slot``."""
+    """Deal the documents to shards of equal bytes; adds ``shard`` and ``slot`` (or replaces them)."""
     return sharding.shard_by_bytes(docs)
 
 

@@ -30,7 +30,9 @@ BESIDE = frozenset("ad ads adv advert adverts advertisement advertising banner s
                    "navbar navigation menu breadcrumb breadcrumbs footer sidebar aside complementary cookie cookies "
                    "consent gdpr notice notices alert popup modal newsletter subscribe subscription share sharing "
                    "social related recommended comment comments disqus reply replies respond login signup search "
-                   "pagination pager toolbar masthead contentinfo".split())
+                   "pagination pager toolbar masthead contentinfo copyright disclaimer overlay toast skip".split())
+#: A header named after one of these belongs to the article, any other to the page.
+OF_ARTICLE = frozenset("article post entry story content".split())
 SECTIONS = frozenset("body article main section div td blockquote".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPREAD = 2.0
@@ -79,7 +81,8 @@ class LineParser(HTMLParser):
         _, hidden, holder = self.open[-1] if self.open else ("", False, 0)
         names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
         inside = any(name in ("article", "main") for name, _, _ in self.open)
-        hidden = (hidden or tag in LEFT_OUT or (tag == "header" and not inside)
+        page_header = (tag == "header" or "header" in names) and not inside and names.isdisjoint(OF_ARTICLE)
+        hidden = (hidden or tag in LEFT_OUT or (page_header and tag not in ("html", "body"))
                   or (tag not in ("html", "body", "article", "main") and not names.isdisjoint(BESIDE))
                   or any(k == "hidden" for k, _ in attrs))
         if tag in SECTIONS and not inside:

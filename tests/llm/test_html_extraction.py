@@ -25,6 +25,7 @@ def test_given_pages(spark, data_root):
     "<div class='sidebar left'><p>More</p></div>{}<div id='comments'><p>" + BODY + "</p></div>",
     "<div class='cookie-notice'>We use cookies</div>{}<form><label>Mail</label><input></form>",
     "<script>if (a < b) document.write('</p>')</script>{}<style>p > b {{}}</style><noscript>Turn it on</noscript>",
+    "<div id='header'><p>Site name</p></div>{}<div class='legal copyright'>(c) Site</div>",
     "<div class=adBanner>Buy now<br>today</div><!-- <p>old</p> -->{}<div role='contentinfo'>Imprint</div>",
 ])
 def test_what_surrounds_the_article_is_left_out(around):
@@ -44,3 +45,10 @@ def test_odd_pages(spark):
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in found[:3]] == ["", "", "plain text"] and found[3].text.startswith("cut off")
     assert found[4].text == "deep" and found[5].text == "" and len(found[6].text) == 999_999
+
+
+def test_article_in_plain_blocks():
+    page = f"""<div class="page"><div class="header">Site</div><ul class="menu"><li><a href=1>One</a><li><a href=2>Two</a></ul>
+    <div class="post"><div class="post-header"><h1>Title</h1></div><p>{BODY}</p><p>Short.</p><p>{BODY}</p></div>
+    <div class="widget-area sidebar"><h3>Latest</h3></div></div>"""
+    assert main_text(page) == f"Title {BODY} Short. {BODY}"

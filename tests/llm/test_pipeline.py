@@ -24,3 +24,15 @@ def test_stages_on_odd_tables(spark, odd_dir):
         for _, stage in corpus_pipeline.STAGES:
             part = stage(spark, part, odd_dir).checkpoint()
         assert {"shard", "slot"} <= set(part.columns)
+
+
+def test_stages_leave_columns_of_their_own_names_alone(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    for name in ("score", "lang_pred", "topic", "sampled", "component_id", "items", "n_hit"):
+        docs = docs.withColumn(name, docs.doc_id)
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, kept, tables).checkpoint()
+        assert kept.columns == docs.columns
+    assert kept.where("score = doc_id and lang_pred = doc_id and topic = doc_id and sampled = doc_id").count() == kept.count() > 0
