@@ -72,6 +72,7 @@ def test_report_labels_show_signed_gaps(spark, odd_dir):
     cows = {(r.farm_id, r.animal_id): r.relative_yield for r in runs.cow_triage(spark, odd_dir).collect()}
     for r in runs.report_labels(spark, odd_dir).collect():
         value = cows[r.farm_id, r.animal_id]
-        assert r.yield_gap == "-" if value is None else float(r.yield_gap) * 10 // 1 == 10 * round(float(value) - 100, 1) // 1 \
-            or abs(float(r.yield_gap) - (float(value) - 100)) <= 0.051
-        assert value is None or r.yield_gap[0] in "+-"
+        if value is None:
+            assert r.yield_gap == "-"
+        else:
+            assert r.yield_gap[0] in "+-" and abs(float(r.yield_gap) - (float(value) - 100)) <= 0.0501
