@@ -1,4 +1,7 @@
-"""Languages, quality and addresses: accuracy on rows kept out of the training, and odd rows."""
+"""Languages, quality and addresses: accuracy on rows kept out of the training, and odd rows.
+
+The short texts and the addresses are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 
