@@ -4,8 +4,9 @@ The standard library's parser streams a page's events into lines, one per
 block of text. Lines in menus, notices and the like are left out by their
 elements' names and classes. Each remaining line's text-to-tag ratio is
 smoothed with its neighbours' (Gaussian weights); lines above the threshold
-between the two clusters of ratios mark where the content lies, and all lines
-of the elements that hold them (an article counts as one) are the text.
+between the two clusters of ratios mark where the content lies. The text is all
+lines of the elements that hold them (an article counts as one), unless none of
+an element's own lines reaches the threshold without its neighbours.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,38 @@ LEFT_OUT = frozenset("head title script style noscript template nav aside footer
 BESIDE = frozenset("ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion nav "
                    "navbar navigation menu breadcrumb breadcrumbs footer sidebar aside complementary cookie cookies "
                    "consent gdpr notice notices alert popup modal newsletter subscribe subscription share sharing "
-                   "social related recommended comment comments disqus reply replies respond login signup search "
+                   "social related recommended comment comments commentlist disqus reply replies respond login signup search "
                    "pagination pager toolbar masthead contentinfo copyright disclaimer overlay toast skip".split())
 #: A header named after one of these belongs to the article, any other to the page.
 OF_ARTICLE = frozenset("article post entry story content".split())
+#: An element named by these words alone holds the article.
+HOLDS_ARTICLE = OF_ARTICLE | {"main", "body", "text"}
+#: Names such as ``no-sidebar`` or ``has-comments`` speak of the page's layout.
+OF_LAYOUT = frozenset("no not has with without".split())
+#: Elements that may stand open around a whole page; an article ends their effect.
+AROUND_PAGE = frozenset("nav form".split())
 SECTIONS = frozenset("body article main section div td blockquote".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPREAD = 2.0
 
 
+class Element(NamedTuple):
+    """An open element: why its text is left out (if it is), the element that holds its lines, and whether
+    it lies in a named container (1) or in an article (2)."""
+
+    tag: str = ""
+    left_out: str = ""
+    holder: int = 0
+    inside: int = 0
+
+
+def is_beside(names: list[set[str]]) -> bool:
+    """Whether an element's names, each a set of words, mark it as something beside the article."""
+    holds_article = any(name and name <= HOLDS_ARTICLE for name in names)
+    return any(not name.isdisjoint(BESIDE) and name.isdisjoint(OF_LAYOUT) and (len(name) == 1 or not holds_article)
+               for name in names)
+
+
 @dataclass
 class Line:
     """One block of text: its pieces, the tags seen since the last one, and the element that holds it."""
@@ -54,19 +79,19 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.line = Line()
-        self.open: list[tuple[str, bool, int]] = []  # name, left out, holder
+        self.open: list[Element] = []
         self.count = 0
 
     def _break(self) -> None:
         if self.line.pieces:
             self.lines.append(self.line)
             self.line = Line()
-        self.line.holder = self.open[-1][2] if self.open else 0
+        self.line.holder = self.open[-1].holder if self.open else 0
 
     def _close_paragraph(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new list item the one before it."""
-        top = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE), None)
-        if top is not None and (self.open[top][0] == "p" or self.open[top][0] == tag == "li"):
+        top = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag not in INLINE), None)
+        if top is not None and (self.open[top].tag == "p" or self.open[top].tag == tag == "li"):
             del self.open[top:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,30 +103,41 @@ class LineParser(HTMLParser):
             if tag == "br" and self.line.pieces:
                 self.line.pieces.append(" ")
             return
-        _, hidden, holder = self.open[-1] if self.open else ("", False, 0)
-        names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
-        inside = any(name in ("article", "main") for name, _, _ in self.open)
-        page_header = (tag == "header" or "header" in names) and not inside and names.isdisjoint(OF_ARTICLE)
-        hidden = (hidden or tag in LEFT_OUT or (page_header and tag not in ("html", "body"))
-                  or (tag not in ("html", "body", "article", "main") and not names.isdisjoint(BESIDE))
-                  or any(k == "hidden" for k, _ in attrs))
-        if tag in SECTIONS and not inside:
+        _, left_out, holder, inside = self.open[-1] if self.open else Element()
+        article = tag in ("article", "main")
+        if tag == "main" or (tag == "article" and left_out in AROUND_PAGE):
+            left_out = ""
+        names = [{w.lower() for w in _NAME.findall(name)}
+                 for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+        if not left_out and tag not in ("html", "body"):
+            words = set().union(*names)
+            page_header = (tag == "header" or "header" in words) and not inside and words.isdisjoint(OF_ARTICLE)
+            unseen = any(k == "hidden" or (k == "style" and "display:none" in (v or "").replace(" ", "")) for k, v in attrs)
+            if tag in LEFT_OUT:
+                left_out = tag
+            elif unseen or (not article and page_header) or (tag != "main" and is_beside(names)):
+                left_out = "name"
+        if tag in SECTIONS and (not inside or (article and inside == 1)):
             self.count += 1
             holder = self.count
-        self.open.append((tag, hidden, holder))
+        if article:
+            inside = 2
+        elif tag in SECTIONS and tag != "body" and any(name and name <= HOLDS_ARTICLE for name in names):
+            inside = max(inside, 1)
+        self.open.append(Element(tag, left_out, holder, inside))
         if tag not in INLINE:
             self.line.holder = holder
 
     def handle_endtag(self, tag: str) -> None:
         self.line.tags += 1
-        depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
         if depth is not None:
             del self.open[depth:]
         if tag not in INLINE:
             self._break()
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]) and (self.line.pieces or not data.isspace()):
+        if not (self.open and self.open[-1].left_out) and (self.line.pieces or not data.isspace()):
             self.line.pieces.append(data)
 
     def finish(self) -> list[tuple[str, int, int]]:
@@ -138,8 +174,11 @@ def main_text(html: str) -> str:
     lines = parser.finish()
     if not lines:
         return ""
-    ratios = smooth(np.array([len(body) / max(tags, 1) for body, tags, _ in lines]))
-    content = {holder for (_, _, holder), high in zip(lines, ratios >= threshold(ratios)) if high}
+    own = np.array([len(body) / max(tags, 1) for body, tags, _ in lines])
+    ratios, holders = smooth(own), np.array([holder for _, _, holder in lines])
+    least = threshold(ratios)
+    content = set(holders[ratios >= least].tolist())
+    content = content & set(holders[own >= least].tolist()) or content
     return " ".join(body for body, _, holder in lines if holder in content)
 
 

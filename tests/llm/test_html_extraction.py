@@ -52,3 +52,23 @@ def test_article_in_plain_blocks():
     <div class="post"><div class="post-header"><h1>Title</h1></div><p>{BODY}</p><p>Short.</p><p>{BODY}</p></div>
     <div class="widget-area sidebar"><h3>Latest</h3></div></div>"""
     assert main_text(page) == f"Title {BODY} Short. {BODY}"
+
+
+COMMENT = "<p>" + "Thanks for this long and careful text, I have sent it to some friends. " * 3 + "</p>"
+CONTENT = f"<h1>Title</h1><p>{BODY}</p><p>Short.</p><p>{BODY}</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='col no-sidebar'><div class='post'>{}</div></div>",
+    "<div class='content-sidebar-wrap'><main class='content'>{}</main><aside>" + COMMENT + "</aside></div>",
+    "<div class='wrap with-sidebar'><article class='post comments-open'>{}</article></div>",
+    "<article>{}<article class='comment'>" + COMMENT + "</article></article>",
+    "<div class='entry'>{}</div><ol class='commentlist'><li>" + COMMENT + "</li></ol>",
+    "<div><a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a></div><div>{}</div><div>(c) Site</div>",
+    "<table><tr><td><a href=1>One</a><br><a href=2>Two</a></td><td>{}</td></tr></table>",
+    "<nav><ul><li>Home<li>More</ul><article>{}</article>",
+    "<form id='page'><article>{}</article></form>",
+    "<article>{}<p style='display: none'>Unseen</p><p hidden>Unseen</p></article>",
+])
+def test_layouts(page):
+    assert main_text(f"<body class='single has-sidebar'>{page.format(CONTENT)}</body>") == f"Title {BODY} Short. {BODY}"
