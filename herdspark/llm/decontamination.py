@@ -157,13 +157,13 @@ class Matcher:
         return first, doc[exact], at[exact], window[exact]
 
 
-_FOUND = "doc_id long, n_words long, spans array<struct<start: long, stop: long>>, items array<long>"
+_FOUND = "doc_id long, body long, n_words long, spans array<struct<start: long, stop: long>>, items array<long>"
 
 
 def _search(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    """Per document its number of words, the spans of words that windows cover, and the items found."""
+    """Per document a hash of its text, its number of words, the spans that windows cover, and the items found."""
     shared = docs.sparkSession.sparkContext.broadcast(matcher)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(
+    schema = pa.schema([("doc_id", pa.int64()), ("body", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(
         pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("items", pa.list_(pa.int64()))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,10 +179,10 @@ def _search(docs: DataFrame, matcher: Matcher) -> DataFrame:
                     spans[row + d] = [{"start": a, "stop": b} for a, b in
                                       sorted(set(zip(start.tolist(), stop.tolist())))]
                     items[row + d] = sorted({i for w in set(window[own].tolist()) for i in block.windows.items[w]})
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words), pa.array(
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("body"), pa.array(words), pa.array(
                 spans, schema.field("spans").type), pa.array(items, schema.field("items").type)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _FOUND)
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("body"), "text").mapInArrow(search, _FOUND)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -194,7 +194,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     characters, in ASCII lower case. Null texts have no words; an item without
     words or without an id matches nothing; items that repeat an id count once.
     Neither table is cut: a benchmark over ``BLOCK_BYTES`` is joined block by
-    block, and each document's spans are merged.
+    block, and each document's spans are merged. Repeated rows come back repeated.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -206,8 +206,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         matched = _search(docs, Matcher(windows, *count_shingles(docs, windows)))
         found = matched if found is None else found.unionAll(matched)
     if blocks > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(
-            F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+        # Every row comes once per block.
+        found = found.groupBy("doc_id", "body").agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_set("spans")).alias("spans"),
+            F.flatten(F.collect_set("items")).alias("items"), (F.count("*") / blocks).cast("int").alias("copies"),
+        ).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     covered = F.aggregate(
         F.array_sort("spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),
         lambda done, span: F.struct(

@@ -61,7 +61,11 @@ def test_odd_texts_and_items(spark):
 def test_benchmark_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 40)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    check(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    check(docs, items)
+    repeated = docs.unionAll(docs).unionAll(spark.createDataFrame([(0, "solo")], docs.schema))
+    found = decontamination.find_contamination(repeated, items).where("doc_id = 0").collect()
+    assert sorted(r.n_words for r in found) == [1, 14, 14] and sorted(r.n_hit for r in found) == [1, 12, 12]
 
 
 def test_empty_tables(spark):
