@@ -1,7 +1,7 @@
 """URL filter: rules first, then a naive Bayes judgement of the words in host and path.
 
 Host names run words together. A unigram Viterbi pass splits them into the
-likeliest words, and multinomial naive Bayes scores those of host and path.
+likeliest words, and naive Bayes scores those of host and path.
 """
 
 from __future__ import annotations
@@ -17,10 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that mark a site as gambling, adult, drug, scam or piracy pages.
+#: Words that mark a site as gambling, adult, drug, scam, piracy, spam, advertising or tracking pages.
 UNWANTED_WORDS = (
-    "adult betting bingo blackjack casino cialis crack escort gambling hentai jackpot keygen nude payday phishing "
-    "pills poker porn replica roulette scam sex slots spyware torrent viagra warez webcam xanax xxx").split()
+    "adserver adult advertising adware betting bettor bettors bingo blackjack bookmaker casino cialis clickbait crack "
+    "escort gambling hentai jackpot keygen nude payday phishing pills poker popunder porn replica roulette scam sex "
+    "slots spam spammer spamming spyware torrent tracker trackers tracking viagra wager wagering wagers warez webcam "
+    "xanax xxx").split()
+#: Unwanted words that many harmless ones contain (roads, alphabet): no name is split for their sake.
+UNWANTED_NAMES = "ads bet bets".split()
+_UNWANTED = frozenset(UNWANTED_WORDS + UNWANTED_NAMES)
 #: URLs, on average, from which words and their weights are learned.
 TRAINING_URLS = 20_000
 #: Times that each unwanted word counts as seen before any URL is.
@@ -79,6 +84,20 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def weigh_words(words: dict[bool, Counter], pages: Counter) -> dict[str, float]:
+    """Log odds per word, from the unwanted (True) and other pages that hold it and the pages of each kind.
+
+    Each kind has one page more than was seen. The unwanted one holds every
+    unwanted word, and others as often as wanted pages do, so that a word weighs
+    the same however many words are listed and however rare unwanted pages are.
+    """
+    odds = {}
+    for word in words[True].keys() | words[False].keys() | _UNWANTED:
+        usual = (words[False][word] + _UNSEEN) / pages[False]
+        odds[word] = math.log((words[True][word] + (1 if word in _UNWANTED else usual)) / pages[True] / usual)
+    return odds
+
+
 def learn_words(urls: Iterable[tuple[str, str]]) -> WordModel:
     """Fit word counts and naive Bayes on hosts and paths.
 
@@ -93,18 +112,14 @@ def learn_words(urls: Iterable[tuple[str, str]]) -> WordModel:
     counts.update(name for _, path in urls for name in _TOKEN.findall(path.lower()))
     counts.update(dict.fromkeys(UNWANTED_WORDS, PRIOR_COUNT))
     model = WordModel(dict(counts))
-    words = {True: Counter(dict.fromkeys(UNWANTED_WORDS, 1)), False: Counter()}
+    words = {True: Counter(), False: Counter()}
     pages = Counter({True: 1, False: 1})
     for host, path in urls:
         found = set(model.words(host, path))
-        unwanted = not found.isdisjoint(UNWANTED_WORDS)
+        unwanted = not found.isdisjoint(_UNWANTED)
         pages[unwanted] += 1
         words[unwanted].update(found)
-    vocabulary = words[True].keys() | words[False].keys()
-    sums = {kind: sum(c.values()) + _UNSEEN * len(vocabulary) for kind, c in words.items()}
-    odds = {w: math.log((words[True][w] + _UNSEEN) / sums[True]) - math.log((words[False][w] + _UNSEEN) / sums[False])
-            for w in vocabulary}
-    return WordModel(dict(counts), odds, math.log(pages[True] / pages[False]))
+    return WordModel(dict(counts), weigh_words(words, pages), math.log(pages[True] / pages[False]))
 
 
 def find_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]) -> str | None:

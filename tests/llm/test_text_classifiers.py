@@ -79,5 +79,6 @@ def test_names_are_split_into_words():
 
 def test_given_addresses(spark, data_root):
     found = queries.judged_urls(spark, f"{data_root}/sf0.1").where("rule is null").toPandas()
-    bad = found.host.str.contains("casino|pills|adult")
+    bad = found.host.str.contains("casino|pills|adult|free-bets|spam-farm|ads-track")
+    assert bad.sum() > 100
     assert (found.verdict[bad] == "block").all() and (found.verdict[~bad] == "allow").all()
