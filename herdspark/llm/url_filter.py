@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -26,13 +26,13 @@ UNWANTED_WORDS = (
 #: Unwanted words that many harmless ones contain (roads, alphabet): no name is split for their sake.
 UNWANTED_NAMES = "ads bet bets".split()
 _UNWANTED = frozenset(UNWANTED_WORDS + UNWANTED_NAMES)
-#: URLs, on average, from which words and their weights are learned.
-TRAINING_URLS = 20_000
 #: Times that each unwanted word counts as seen before any URL is.
 PRIOR_COUNT = 50
 _UNSEEN = 0.1
 LONGEST_WORD = 24
 _TOKEN = re.compile(r"[^\W\d_]+")
+#: The same names for Spark's regular expressions.
+_NAMES = r"[\p{L}\p{Nl}\p{No}]+"
 
 
 @dataclass
@@ -98,28 +98,51 @@ def weigh_words(words: dict[bool, Counter], pages: Counter) -> dict[str, float]:
     return odds
 
 
-def learn_words(urls: Iterable[tuple[str, str]]) -> WordModel:
-    """Fit word counts and naive Bayes on hosts and paths.
+def count_names(urls: DataFrame) -> dict[str, int]:
+    """How often each name stands for a word: once per host that shows it, if two do, and at each place in a path.
 
-    A name is taken for a word once two hosts show it, so that names run
-    together stay open to splitting. URLs with an unwanted word are the
-    examples of unwanted pages, all others of wanted ones; words that keep such
-    company then count as well.
+    Names that a single host runs together thus stay open to splitting.
     """
-    urls = list(urls)
-    hosts = Counter(name for host in {h for h, _ in urls} for name in set(_TOKEN.findall(host)))
-    counts = Counter({name: n for name, n in hosts.items() if n > 1})
-    counts.update(name for _, path in urls for name in _TOKEN.findall(path.lower()))
+    def names(column: Column) -> Column:
+        return F.regexp_extract_all(column, F.lit(_NAMES), F.lit(0))
+
+    hosts = (urls.select("host").distinct().select(F.explode(F.array_distinct(names(F.col("host")))).alias("name"))
+             .groupBy("name").agg(F.count("*").alias("n")).where("n > 1"))
+    paths = urls.select(F.explode(names(F.lower("path"))).alias("name")).groupBy("name").agg(F.count("*").alias("n"))
+    counts = Counter({r.name: r.n for r in hosts.union(paths).groupBy("name").agg(F.sum("n").alias("n")).collect()})
     counts.update(dict.fromkeys(UNWANTED_WORDS, PRIOR_COUNT))
-    model = WordModel(dict(counts))
-    words = {True: Counter(), False: Counter()}
-    pages = Counter({True: 1, False: 1})
-    for host, path in urls:
-        found = set(model.words(host, path))
-        unwanted = not found.isdisjoint(_UNWANTED)
-        pages[unwanted] += 1
-        words[unwanted].update(found)
-    return WordModel(dict(counts), weigh_words(words, pages), math.log(pages[True] / pages[False]))
+    return dict(counts)
+
+
+def learn_words(urls: DataFrame) -> WordModel:
+    """Fit word counts and naive Bayes on every ``host`` and ``path``.
+
+    URLs with an unwanted word are the examples of unwanted pages, all others
+    of wanted ones; words that keep such company then count as well. The model
+    holds each distinct word once, whatever the number of URLs.
+    """
+    counts = count_names(urls)
+    shared = urls.sparkSession.sparkContext.broadcast(WordModel(counts))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter = Counter()
+            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
+                found = set(shared.value.words(host, path))
+                unwanted = not found.isdisjoint(_UNWANTED)
+                # The empty word counts the pages.
+                seen.update((word, unwanted) for word in found | {""})
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array([word for word, _ in seen], pa.string()),
+                "unwanted": pa.array([unwanted for _, unwanted in seen], pa.bool_()),
+                "n": pa.array(seen.values(), pa.int64())})
+
+    words: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    for r in (urls.select("host", "path").mapInArrow(tally, "word string, unwanted boolean, n long")
+              .groupBy("word", "unwanted").agg(F.sum("n").alias("n")).collect()):
+        words[r.unwanted][r.word] = r.n
+    pages = Counter({kind: 1 + seen.pop("", 0) for kind, seen in words.items()})
+    return WordModel(counts, weigh_words(words, pages), math.log(pages[True] / pages[False]))
 
 
 def find_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]) -> str | None:
@@ -131,24 +154,20 @@ def find_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]) ->
     return max(fits, key=lambda rule: (len(rule), rule), default=None)
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], sample: int = TRAINING_URLS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) of every page's ``url``.
 
     ``rules`` maps host and path in one string, such as ``example.net/en/``, to
     a verdict. Pages that no rule fits are judged by their words, learned from
-    a bounded sample picked by a hash of the URL. A null or malformed URL has
-    an empty host and path and is allowed unless the words say otherwise.
+    all URLs. A null or malformed URL has an empty host and path and is allowed.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    total = parts.count()
-    draw = F.pmod(F.xxhash64(F.lit("url sample"), "host", "path"), F.lit(1 << 30)) / (1 << 30)
-    urls = parts.where((draw < sample / max(total, 1)) & (F.col("host") != "")).select("host", "path").collect()
     by_host: dict[str, list[tuple[str, str]]] = {}
     for rule in rules:
         name, slash, start = rule.partition("/")
         by_host.setdefault(name, []).append((slash + start, rule))
-    shared = pages.sparkSession.sparkContext.broadcast((learn_words(urls), by_host, rules))
+    shared = pages.sparkSession.sparkContext.broadcast((learn_words(parts.where("host <> ''")), by_host, rules))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, filed, verdicts = shared.value

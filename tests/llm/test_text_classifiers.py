@@ -71,6 +71,18 @@ def test_rules_and_words(spark):
     assert url_filter.judge_urls(pages.where("false"), RULES).count() == 0
 
 
+def test_words_are_counted_over_all_addresses(spark):
+    # Made-up addresses: four of 60,000 name a casino.
+    urls = spark.range(60_000, numPartitions=4).select(
+        F.col("id").alias("page_id"), F.when(F.col("id") % 15_000 == 7, "http://casino-win.example.com/en/bonus")
+        .otherwise(F.concat(F.lit("http://www.garden.example.com/en/"), "id")).alias("url"))
+    blocked = url_filter.judge_urls(urls, {}).where("verdict = 'block'")
+    assert sorted(r.page_id for r in blocked.collect()) == [7, 15_007, 30_007, 45_007]
+    host, path = url_filter.url_parts(F.col("url"))
+    model = url_filter.learn_words(urls.select(host.alias("host"), path.alias("path")))
+    assert (model.counts["bonus"], model.counts["en"], model.counts["example"]) == (4, 60_000, 2)
+
+
 def test_names_are_split_into_words():
     model = url_filter.WordModel({"green": 9, "garden": 9, "gard": 1, "tools": 5})
     assert model.segment("greengardentools") == ("green", "garden", "tools")
