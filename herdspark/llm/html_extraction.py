@@ -39,7 +39,7 @@ OF_ARTICLE = frozenset("article post entry story content".split())
 HOLDS_ARTICLE = OF_ARTICLE | {"main", "body", "text"}
 #: Names such as ``no-sidebar`` or ``has-comments`` speak of the page's layout.
 OF_LAYOUT = frozenset("no not has with without".split())
-#: Elements that may stand open around a whole page; an article ends their effect.
+#: Elements that may stand open around a whole page; an article or its container ends their effect.
 AROUND_PAGE = frozenset("nav form".split())
 SECTIONS = frozenset("body article main section div td blockquote".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -105,10 +105,14 @@ class LineParser(HTMLParser):
             return
         _, left_out, holder, inside = self.open[-1] if self.open else Element()
         article = tag in ("article", "main")
-        if tag == "main" or (tag == "article" and left_out in AROUND_PAGE):
-            left_out = ""
         names = [{w.lower() for w in _NAME.findall(name)}
                  for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+        container = tag in SECTIONS and tag != "body" and any(name and name <= HOLDS_ARTICLE for name in names)
+        # A form below text of the article is a part of the page, not around it.
+        around = left_out in AROUND_PAGE and (article or (container and (
+            not inside or (inside == 1 and all(x.holder != holder for x in self.lines)))))
+        if tag == "main" or around:
+            left_out = ""
         if not left_out and tag not in ("html", "body"):
             words = set().union(*names)
             page_header = (tag == "header" or "header" in words) and not inside and words.isdisjoint(OF_ARTICLE)
@@ -122,7 +126,7 @@ class LineParser(HTMLParser):
             holder = self.count
         if article:
             inside = 2
-        elif tag in SECTIONS and tag != "body" and any(name and name <= HOLDS_ARTICLE for name in names):
+        elif container:
             inside = max(inside, 1)
         self.open.append(Element(tag, left_out, holder, inside))
         if tag not in INLINE:

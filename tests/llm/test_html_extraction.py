@@ -72,3 +72,13 @@ CONTENT = f"<h1>Title</h1><p>{BODY}</p><p>Short.</p><p>{BODY}</p>"
 ])
 def test_layouts(page):
     assert main_text(f"<body class='single has-sidebar'>{page.format(CONTENT)}</body>") == f"Title {BODY} Short. {BODY}"
+
+
+@pytest.mark.parametrize("page", [
+    "<form id=aspnetForm><div class=menu><a href=x>Home</a></div><div id=content>{}</div><div id=footer>Imprint</div></form>",
+    "<div id=main><form action=/page.aspx><div id=content>{}</div></form></div>",
+    "<nav><a href=x>Home</a><div class=post>{}</div>",
+    "<div id=content>{}<form><div class=text>Get our letter by mail every week, free of charge</div><input></form></div>",
+])
+def test_a_form_or_menu_around_the_page(page):
+    assert main_text(f"<body>{page.format(CONTENT)}</body>") == f"Title {BODY} Short. {BODY}"
