@@ -36,3 +36,12 @@ def test_stages_leave_columns_of_their_own_names_alone(spark, data_root):
         kept = stage(spark, kept, tables).checkpoint()
         assert kept.columns == docs.columns
     assert kept.where("score = doc_id and lang_pred = doc_id and topic = doc_id and sampled = doc_id").count() == kept.count() > 0
+
+
+SCHEMA = "doc_id long, text string, lang string, source string"
+
+
+def test_documents_stay_where_no_language_is_named(spark):
+    texts = ["some words", "日本語", None, "", "12 !?"]
+    docs = spark.createDataFrame([(i, t, None, "a") for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
