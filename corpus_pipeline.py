@@ -31,22 +31,35 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
             .where(F.col("lang_pred") != language_id.UNKNOWN).select("_row.*"))
 
 
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each whole row under a ``key`` of its own, since ids may be missing or repeat.
+
+    The rows are written once, so that every later read sees the same keys.
+    """
+    path = run_folder(spark, "keyed")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("_row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one of smallest id, of each group of near-duplicates.
+    """Keep exactly one row of each group of near-duplicates: the one of smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` are one document and stay or go together; a
-    row without one cannot stand for a group and goes.
+    Rows without an id, or with the same one, are documents like any other; a
+    row without one stands for a group only if no row of it has an id.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=3, max_distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    rows = _keyed(spark, docs)
+    groups = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "_row.text"), shingle_words=3, max_distance=2)
+    ids = rows.select("key", F.col("_row.doc_id").alias("id"))
+    first = (groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("id").isNull().alias("without"), "id", "key")).alias("first")).select("first.key"))
+    return rows.join(first, "key", "left_semi").select("_row.*")
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark; texts without words stay."""
-    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.find_contamination(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Drop rows that repeat a passage of the benchmark, with or without an id; texts without words stay."""
+    benchmark, rows = spark.read.parquet(f"{tables_dir}/benchmark.parquet"), _keyed(spark, docs)
+    found = decontamination.find_contamination(rows.select(F.col("key").alias("doc_id"), "_row.text"), benchmark)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("_row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -45,3 +45,15 @@ def test_documents_stay_where_no_language_is_named(spark):
     texts = ["some words", "日本語", None, "", "12 !?"]
     docs = spark.createDataFrame([(i, t, None, "a") for i, t in enumerate(texts)], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
+
+
+def test_one_row_of_each_group_stays(spark, data_root):
+    texts = ["the quick brown fox jumps over the lazy dog", "a garden full of green and yellow flowers", "one more text of its own kind"]
+    passage = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").where("length(text) > 100").first().text
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[1]), (5, texts[1]), (4, texts[1]), (7, texts[2]), (7, passage), (None, passage)]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.one_of_each(spark, docs, "").checkpoint()
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, texts[0]), (4, texts[1]), (7, texts[2]), (7, passage)}
+    assert kept.count() == 4
+    clean = corpus_pipeline.free_of_benchmarks(spark, docs, f"{data_root}/sf0.001")
+    assert clean.count() == 6 and clean.where(clean.text == passage).count() == 0
