@@ -8,7 +8,7 @@ calibrated probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +22,11 @@ from herdspark.session import use_checkpoint_dir
 MARGINS = ("source", "lang", "topic")
 #: The heaviest values of a margin that are strata of their own; all others share one.
 OWN_STRATA = 200
-#: Documents, on average, from which topics are learned.
-TOPIC_SAMPLE = 3000
 TOPICS = 8
 _DIMENSIONS = 32
 _BUCKETS = 1 << 14
+#: Profiles and centres are whole numbers of this fraction: their sums are exact in any order.
+_ONE = 1 << 20
 
 
 @dataclass
@@ -36,13 +36,18 @@ class Topics:
     middles: dict[str | None, np.ndarray]
     centres: np.ndarray
 
-    def nearest(self, vectors: np.ndarray, languages: list[str | None]) -> np.ndarray:
-        middle = np.array([self.middles.get(lang, self.middles[None]) for lang in languages]).reshape(vectors.shape)
-        return (_unit(vectors - middle) @ self.centres.T).argmax(axis=1)
+    def from_middle(self, profiles: np.ndarray, languages: pa.Array) -> np.ndarray:
+        coded = languages.dictionary_encode("encode")
+        middles = [self.middles.get(lang, self.middles[None]) for lang in coded.dictionary.to_pylist()]
+        return profiles - np.array(middles, np.int64).reshape(-1, _DIMENSIONS)[coded.indices.to_numpy()]
+
+    def nearest(self, profiles: np.ndarray, languages: pa.Array) -> np.ndarray:
+        return (self.from_middle(profiles, languages) @ self.centres.T).argmax(axis=1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    length = np.linalg.norm(vectors.astype(float), axis=-1, keepdims=True)
+    return np.rint(vectors / np.maximum(length, 1e-12) * _ONE).astype(np.int64)
 
 
 def _projection() -> np.ndarray:
@@ -51,7 +56,7 @@ def _projection() -> np.ndarray:
 
 def word_profiles(column: pa.Array, projection: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of words and mean projected word of every text."""
-    counts, profiles = np.zeros(len(column), np.int64), np.zeros((len(column), _DIMENSIONS), np.float32)
+    counts, profiles = np.zeros(len(column), np.int64), np.zeros((len(column), _DIMENSIONS), np.int64)
     for row, data, offsets in text.chunks(column):
         starts, ends, first = text.find_words(data, offsets)
         words = projection[(text.hash_words(data, starts, ends) % np.uint64(_BUCKETS)).astype(np.int64)]
@@ -59,39 +64,90 @@ def word_profiles(column: pa.Array, projection: np.ndarray) -> tuple[np.ndarray,
         filled = np.flatnonzero(many)
         counts[row:row + len(many)] = many
         if len(filled):
-            profiles[row + filled] = np.add.reduceat(words, first[filled]) / many[filled, None]
+            profiles[row + filled] = np.rint(np.add.reduceat(words, first[filled]) / many[filled, None] * _ONE)
     return counts, profiles
 
 
-def learn_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> Topics:
-    """Cluster a hash-picked sample of documents by their words (spherical k-means)."""
-    total = docs.count()
-    draw = F.pmod(F.xxhash64(F.lit("topic sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+def profile_documents(docs: DataFrame) -> DataFrame:
+    """``source``, ``lang``, ``n_tokens`` and the word profile of every document."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         projection = _projection()
         for batch in batches:
             counts, profiles = word_profiles(batch.column("text"), projection)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "lang": batch.column("lang"),
-                "profile": [p.tobytes() for p in profiles], "n": counts})
-
-    rows = (docs.where(draw < sample / max(total, 1)).select(F.col("doc_id").cast("long"), "lang", "text")
-            .mapInArrow(profile, "doc_id long, lang string, profile binary, n long").where("n > 0")
-            .orderBy("doc_id", "profile").collect())
-    vectors = np.array([np.frombuffer(r.profile, np.float32) for r in rows]).reshape(-1, _DIMENSIONS)
-    middles = {None: vectors.mean(axis=0) if len(vectors) else np.zeros(_DIMENSIONS, np.float32)}
-    languages = np.array([r.lang for r in rows], object)
-    middles |= {lang: vectors[languages == lang].mean(axis=0) for lang in set(languages) - {None}}
-    points = _unit(vectors - np.array([middles[lang] for lang in languages]).reshape(vectors.shape))
-    centres = points[:1] if len(points) else np.zeros((1, _DIMENSIONS), np.float32)
-    while len(centres) < min(topics, len(points)):
-        centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
+                "source": batch.column("source"), "lang": batch.column("lang"), "n_tokens": counts + 1,
+                "profile": pa.array([p.tobytes() for p in profiles.astype(np.int32)], pa.binary())})
+
+    return docs.select("source", "lang", "text").mapInArrow(
+        profile, "source string, lang string, n_tokens long, profile binary")
+
+
+def _vectors(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), np.int32).reshape(-1, _DIMENSIONS).astype(np.int64)
+
+
+def _sums(profiles: DataFrame, group: Callable[[np.ndarray, pa.Array], tuple[pa.Array, np.ndarray]]) -> dict:
+    """Per group, the sum of its vectors and, last, their number, over all rows."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, vectors = group(_vectors(batch.column("profile")), batch.column("lang"))
+            coded = names.dictionary_encode("encode")
+            sums = np.zeros((len(coded.dictionary), _DIMENSIONS + 1), np.int64)
+            np.add.at(sums, coded.indices.to_numpy(), np.column_stack([vectors, np.ones(len(vectors), np.int64)]))
+            yield pa.RecordBatch.from_pydict({"name": coded.dictionary, "sums": pa.array(list(sums), pa.list_(pa.int64()))})
+
+    summed = (profiles.mapInArrow(add, "name string, sums array<long>").select("name", F.posexplode("sums"))
+              .groupBy("name", "pos").agg(F.sum("col").alias("n")))
+    found: dict[str | None, np.ndarray] = {}
+    for r in summed.collect():
+        found.setdefault(r.name, np.zeros(_DIMENSIONS + 1, np.int64))[r.pos] = r.n
+    return found
+
+
+def _farthest(profiles: DataFrame, topics: Topics) -> np.ndarray | None:
+    """The direction least like any centre, of all documents' directions."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _unit(topics.from_middle(_vectors(batch.column("profile")), batch.column("lang")))
+            points = points[points.any(axis=1)]
+            if len(points):
+                likeness = (points @ topics.centres.T).max(axis=1)
+                least = min(points[likeness == likeness.min()].tolist())
+                yield pa.RecordBatch.from_pydict({"likeness": [int(likeness.min())], "point": [least]})
+
+    row = profiles.mapInArrow(pick, "likeness long, point array<long>").orderBy("likeness", "point").first()
+    return np.array(row.point, np.int64) if row else None
+
+
+def learn_topics(profiles: DataFrame, topics: int = TOPICS) -> Topics:
+    """Cluster all documents by their words (spherical k-means), each language around its own mean."""
+    profiles = profiles.where("n_tokens > 1")
+    sums = _sums(profiles, lambda vectors, languages: (languages, vectors))
+    everything = sum(sums.values(), np.zeros(_DIMENSIONS + 1, np.int64))
+    middles = {lang: np.rint(s[:-1] / max(s[-1], 1)).astype(np.int64) for lang, s in (sums | {None: everything}).items()}
+    start = Topics(middles, _unit(np.ones((1, _DIMENSIONS))))
+    centres = np.zeros((0, _DIMENSIONS), np.int64)
+    while len(centres) < topics and (point := _farthest(profiles, start)) is not None:
+        centres = np.vstack([centres, point])
+        start = Topics(middles, centres)
+    if not len(centres):
+        return start
     for _ in range(20):
-        own = (points @ centres.T).argmax(axis=1)
-        centres = _unit(np.array([points[own == i].sum(axis=0) if (own == i).any() else c
-                                  for i, c in enumerate(centres)]))
-    return Topics(middles, centres.astype(np.float32))
+        model = Topics(middles, centres)
+
+        def own(vectors: np.ndarray, languages: pa.Array, model: Topics = model) -> tuple[pa.Array, np.ndarray]:
+            points = model.from_middle(vectors, languages)
+            return pa.array((points @ model.centres.T).argmax(axis=1)).cast(pa.string()), _unit(points)
+
+        centres = centres.copy()
+        for name, s in _sums(profiles, own).items():
+            centres[int(name)] = _unit(s[:-1])
+        if (centres == model.centres).all():
+            break
+    return Topics(middles, centres)
 
 
 def describe(topics: Topics, spark: SparkSession) -> Column:
@@ -103,7 +159,7 @@ def describe(topics: Topics, spark: SparkSession) -> Column:
         model, projection = shared.value
         counts, profiles = word_profiles(column, projection)
         return pa.StructArray.from_arrays(
-            [pa.array(model.nearest(profiles, languages.to_pylist()), pa.int32()), pa.array(counts + 1)], ["topic", "n_tokens"])
+            [pa.array(model.nearest(profiles, languages), pa.int32()), pa.array(counts + 1)], ["topic", "n_tokens"])
 
     return described("text", "lang")
 
@@ -144,7 +200,7 @@ def mix(docs: DataFrame, share: float = 0.5, evenness: float = 0.5,
     """
     spark = docs.sparkSession
     use_checkpoint_dir(spark)
-    described = docs.withColumn("_d", describe(learn_topics(docs), spark)).withColumns(
+    described = docs.withColumn("_d", describe(learn_topics(profile_documents(docs).checkpoint()), spark)).withColumns(
         {"topic": F.col("_d.topic"), "n_tokens": F.col("_d.n_tokens")}).drop("_d")
     cells = described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     strata, goals = cells, {}

@@ -99,3 +99,11 @@ def test_mixture_of_odd_rows(spark):
     mixed = mixing.mix(spark.createDataFrame(rows * 2, schema)).collect()
     assert len(mixed) == 6 and all(0 <= r.probability <= 1 for r in mixed)
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_topics_are_learned_from_all_documents(spark):
+    docs = spark.range(20_000).selectExpr(
+        "'a' source", "if(id < 3, 'da', 'en') lang", "if(id < 3, concat('et hus ', id), concat('word', id % 9, ' text')) text")
+    profiles = mixing.profile_documents(docs).checkpoint()
+    rare = mixing._vectors(profiles.where("lang = 'da'").toArrow()["profile"].combine_chunks())
+    assert np.array_equal(mixing.learn_topics(profiles).middles["da"], np.rint(rare.mean(axis=0)))
