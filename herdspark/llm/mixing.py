@@ -3,7 +3,8 @@
 Iterative proportional fitting scales the token weight of every (source,
 language, topic) stratum until the totals per source, per language and per
 topic all match their targets. A document is then kept with its stratum's
-calibrated probability.
+calibrated probability. Sources may be very many: their strata stay in a Spark
+table, and each round brings back only the totals per language and topic.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from herdspark.llm import text
 from herdspark.session import use_checkpoint_dir
 
 MARGINS = ("source", "lang", "topic")
-#: The heaviest values of a margin that are strata of their own; all others share one.
-OWN_STRATA = 200
 TOPICS = 8
 _DIMENSIONS = 32
 _BUCKETS = 1 << 14
 #: Profiles and centres are whole numbers of this fraction: their sums are exact in any order.
 _ONE = 1 << 20
+#: Strata up to which their table is sent to every executor.
+BROADCAST_STRATA = 100_000
+_ROUNDS = 100
 
 
 @dataclass
@@ -165,16 +167,16 @@ def describe(topics: Topics, spark: SparkSession) -> Column:
 
 
 def rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], share: float,
-         rounds: int = 500) -> np.ndarray:
+         rounds: int = 500, start: np.ndarray | None = None) -> np.ndarray:
     """Token weight of each stratum (they sum to 1) that meets every margin's target shares.
 
     ``margins`` has, for each margin, the strata's value numbers and the values'
     targets. No stratum gets more weight than all of its documents carry when
     ``share`` of all tokens is kept; where that stands against a target, the
-    nearest weights found are returned.
+    nearest weights found are returned. ``start`` has the weights to begin with.
     """
     limit = tokens / tokens.sum() / share
-    weights = tokens / tokens.sum()
+    weights = tokens / tokens.sum() if start is None else start
     for _ in range(rounds):
         before = weights
         for value, target in margins:
@@ -186,6 +188,99 @@ def rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], share
     return weights
 
 
+def fill(tokens: np.ndarray, pull: np.ndarray, group: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Per group, the level at which its parts keep ``kept`` tokens, each the share level x pull, at most all."""
+    full = np.zeros(len(tokens), bool)
+    while True:
+        left = np.maximum(kept - np.bincount(group, tokens * full, len(kept)), 0)
+        open_ = np.bincount(group, tokens * pull * ~full, len(kept))
+        level = np.divide(left, open_, out=np.full(len(kept), 1e300), where=open_ > 0)
+        now = full | (level[group] * pull >= 1)
+        if (now == full).all():
+            return level
+        full = now
+
+
+def _source_goals(strata: DataFrame, total: float, share: float, evenness: float, given: dict | None) -> DataFrame:
+    """``source`` and ``kept``, the tokens to keep of each; what a small source lacks goes to the others."""
+    sizes = strata.groupBy("source").agg(F.sum("tokens").cast("double").alias("size"))
+    if given:
+        weights = strata.sparkSession.createDataFrame([(k, float(v)) for k, v in given.items()], "source string, weight double")
+        sizes = sizes.join(weights, "source", "left").checkpoint()
+        row = sizes.agg(F.sum("weight"), F.sum(F.when(F.col("source").isNull(), F.col("size")))).first()
+        rest = (row[1] or 0.0) / total
+        aim = F.when(F.col("source").isNull(), F.lit(rest)).otherwise(F.col("weight") / max(row[0] or 0.0, 1e-300) * (1 - rest))
+    else:
+        aim = F.pow(F.col("size") / total, F.lit(evenness))
+    sizes = sizes.select("source", "size", aim.alias("aim")).checkpoint()
+    level, before = 0.0, -1.0
+    while level > before:
+        full = F.col("aim") * level >= F.col("size")
+        row = sizes.agg(F.sum(F.when(full, F.col("size"))), F.sum(F.when(~full, F.col("aim")))).first()
+        before, level = level, (share * total - (row[0] or 0.0)) / row[1] if row[1] else level
+    return sizes.select("source", F.least("size", F.col("aim") * max(level, before)).alias("kept"))
+
+
+def calibrate(strata: DataFrame, share: float, evenness: float, targets: dict[str, dict]) -> DataFrame:
+    """``strata`` (``source``, ``lang``, ``topic``, ``tokens``) with the ``probability`` to keep a document of each.
+
+    A stratum's probability is its source's level times its language's and
+    topic's pull, at most 1. Each round finds every source's level for the
+    present pulls and rakes the pulls to the totals that come out.
+    """
+    grid = strata.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).orderBy("lang", "topic").collect()
+    tokens = np.array([r.tokens for r in grid], float)
+    place, total, margins = {(r.lang, r.topic): i for i, r in enumerate(grid)}, tokens.sum(), []
+    for margin in ("lang", "topic"):
+        numbers = {v: i for i, v in enumerate(dict.fromkeys(r[margin] for r in grid))}
+        number = np.array([numbers[r[margin]] for r in grid])
+        size = np.bincount(number, tokens)
+        aim = (size / total) ** evenness
+        if margin in targets:
+            rest = size[[v is None for v in numbers]].sum() / total
+            given = np.array([targets[margin].get(v, 0.0) for v in numbers])
+            aim = np.where([v is None for v in numbers], rest, given / max(given.sum(), 1e-300) * (1 - rest))
+        level = fill(size, aim / size, np.zeros(len(size), int), np.array([share * total]))
+        margins.append((number, np.minimum(size, level * aim) / (share * total)))
+    goals = _source_goals(strata, total, share, evenness, targets.get("source"))
+    cells = strata.groupBy("source").agg(F.collect_list(F.struct("lang", "topic", "tokens")).alias("cells"))
+    sources = (cells.join(goals.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+               .drop("_source").checkpoint())
+
+    def chances(batch: pa.RecordBatch, pull: np.ndarray) -> tuple[np.ndarray, pa.StructArray, np.ndarray, np.ndarray]:
+        lists = batch.column("cells")
+        group, flat = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten()
+        at = np.array([place[key] for key in zip(flat.field("lang").to_pylist(), flat.field("topic").to_pylist())], int)
+        level = fill(flat.field("tokens").to_numpy().astype(float), pull[at], group, batch.column("kept").to_numpy())
+        return group, flat, at, np.minimum(level[group] * pull[at], 1.0)
+
+    pull, last = np.ones(len(grid)), np.zeros(len(grid))
+    for _ in range(_ROUNDS):
+        def keep(batches: Iterator[pa.RecordBatch], pull: np.ndarray = pull) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _, flat, at, chance = chances(batch, pull)
+                sums = np.bincount(at, flat.field("tokens").to_numpy() * chance, len(pull))
+                yield pa.RecordBatch.from_pydict({"at": np.arange(len(pull)), "kept": sums})
+
+        kept = np.zeros(len(grid))
+        for r in sources.mapInArrow(keep, "at long, kept double").groupBy("at").agg(F.sum("kept").alias("kept")).collect():
+            kept[r["at"]] = r.kept / (share * total)
+        aimed = rake(tokens, margins, share, start=kept)
+        if min(np.abs(aimed - kept).max(), np.abs(kept - last).max()) < 1e-6:
+            break
+        last, pull = kept, pull * np.divide(aimed, kept, out=np.ones_like(kept), where=kept > 0)
+        pull = pull / pull.max()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, flat, _, chance = chances(batch, pull)
+            yield pa.RecordBatch.from_pydict({
+                "source": batch.column("source").take(pa.array(group)), "lang": flat.field("lang"),
+                "topic": flat.field("topic"), "probability": chance})
+
+    return sources.mapInArrow(spread, "source string, lang string, topic int, probability double")
+
+
 def mix(docs: DataFrame, share: float = 0.5, evenness: float = 0.5,
         targets: dict[str, dict] | None = None) -> DataFrame:
     """Every document with ``topic``, ``n_tokens``, ``probability`` and ``sampled``, beside its own columns.
@@ -193,47 +288,33 @@ def mix(docs: DataFrame, share: float = 0.5, evenness: float = 0.5,
     ``share`` of all tokens is kept, on average. ``targets`` gives weights per
     value of ``source``, ``lang`` or ``topic``; a margin without them aims at
     its observed shares to the power of ``evenness`` (1 keeps them, 0 evens
-    them out). Rare values beyond the ``OWN_STRATA`` heaviest, nulls and values
-    without a target form one stratum. The draw hashes ``doc_id``, so reruns
-    and retried tasks keep the same documents; repeated rows share their fate.
-    Empty and null texts count one token. An empty table gives no rows.
+    them out), each value for itself and the nulls as one. Values without a
+    target, where others have one, form one stratum with the nulls. The draw
+    hashes ``doc_id``, or the text where there is none, so reruns and retried
+    tasks keep the same documents; repeated rows share their fate. Empty and
+    null texts count one token. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    use_checkpoint_dir(spark)
-    described = docs.withColumn("_d", describe(learn_topics(profile_documents(docs).checkpoint()), spark)).withColumns(
-        {"topic": F.col("_d.topic"), "n_tokens": F.col("_d.n_tokens")}).drop("_d")
-    cells = described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    strata, goals = cells, {}
-    for margin in MARGINS:
-        heavy = {r[0]: float(r[1]) for r in cells.where(F.col(margin).isNotNull()).groupBy(margin)
-                 .agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), margin).limit(OWN_STRATA).collect()}
-        goals[margin] = (targets or {}).get(margin) or heavy
-        strata = strata.withColumn(margin, _own(margin, goals[margin]))
-    rows = strata.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).collect()
-    if not rows:
+    use_checkpoint_dir(docs.sparkSession)
+    profiles, targets = profile_documents(docs).checkpoint(), {m: t for m, t in (targets or {}).items() if t}
+    topics = learn_topics(profiles)
+    described = docs.withColumn("_d", describe(topics, docs.sparkSession)).withColumns(
+        {"topic": F.col("_d.topic"), "n_tokens": F.col("_d.n_tokens")}).drop("_d", "probability", "sampled")
+
+    @F.arrow_udf("int")
+    def topic(vectors: pa.Array, languages: pa.Array) -> pa.Array:
+        return pa.array(topics.nearest(_vectors(vectors), languages), pa.int32())
+
+    own = {m: F.when(F.col(m).isin(list(targets[m])), F.col(m)) if m in targets else F.col(m) for m in MARGINS}
+    strata = (profiles.select("source", "lang", "n_tokens", topic("profile", "lang").alias("topic"))
+              .select(*[own[m].alias(m) for m in MARGINS], "n_tokens")
+              .groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint())
+    count = strata.count()
+    if not count:
         return described.withColumns({"probability": F.lit(0.0), "sampled": F.lit(False)})
-    tokens = np.array([r.tokens for r in rows], float)
-    fitted = []
-    for margin in MARGINS:
-        values = sorted({r[margin] for r in rows}, key=lambda v: (v is None, v))
-        number = np.array([values.index(r[margin]) for r in rows])
-        observed = np.bincount(number, tokens) / tokens.sum()
-        aim = observed ** evenness
-        if targets and margin in targets:
-            rest = observed[[v is None for v in values]].sum()
-            given = np.array([targets[margin].get(v, 0.0) for v in values])
-            aim = np.where([v is None for v in values], rest, given / max(given.sum(), 1e-300) * (1 - rest))
-        fitted.append((number, aim / aim.sum()))
-    probability = np.minimum(rake(tokens, fitted, share) * share * tokens.sum() / tokens, 1.0)
-    # At most (OWN_STRATA + 1)^2 * (topics + 1) rows.
-    table = spark.createDataFrame([(*(r[m] for m in MARGINS), float(p)) for r, p in zip(rows, probability)],
-                                  "_source string, _lang string, _topic int, probability double")
-    same = [_own(m, goals[m]).eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
-    draw = F.pmod(F.xxhash64(F.lit("mixture"), "doc_id"), F.lit(1 << 52)) / (1 << 52)
-    return (described.drop("probability", "sampled").join(F.broadcast(table), same[0] & same[1] & same[2], "left")
+    table = calibrate(strata, share, evenness, targets).withColumnsRenamed({m: f"_{m}" for m in MARGINS}).checkpoint()
+    table = F.broadcast(table) if count <= BROADCAST_STRATA else table
+    same = [own[m].eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
+    key = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]
+    draw = F.pmod(F.xxhash64(F.lit("mixture"), *key), F.lit(1 << 52)) / (1 << 52)
+    return (described.join(table, same[0] & same[1] & same[2], "left")
             .drop("_source", "_lang", "_topic").withColumn("sampled", draw < F.col("probability")))
-
-
-def _own(margin: str, values: dict) -> Column:
-    """The margin's value where it is a stratum of its own, else null."""
-    return F.when(F.col(margin).isin(list(values)), F.col(margin))

@@ -101,6 +101,13 @@ def test_mixture_of_odd_rows(spark):
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_every_source_has_its_own_target(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "concat('word', id % 7, ' and more') text", "concat('s', id % 1000) source", "'en' lang")
+    rows = mixing.mix(docs).toPandas()
+    kept = (rows["probability"] * rows["n_tokens"]).groupby(rows["source"]).sum()
+    assert len(kept) == 1000 and np.allclose(kept, 8, atol=0.01)
+
+
 def test_topics_are_learned_from_all_documents(spark):
     docs = spark.range(20_000).selectExpr(
         "'a' source", "if(id < 3, 'da', 'en') lang", "if(id < 3, concat('et hus ', id), concat('word', id % 9, ' text')) text")
