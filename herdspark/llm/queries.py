@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdspark.llm import (
     decontamination, embedding_near_dedup, html_extraction, language_id, mixing, quality, sharding, simhash,
-    token_files, url_filter,
+    token_files, toxicity, url_filter, vector_codes,
 )
-from herdspark.session import run_folder
+from herdspark.session import run_folder, use_checkpoint_dir
 
 #: Sites and sections with a fixed verdict, whatever their words say.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -95,3 +97,25 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, *quality.learn(docs, labels))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of them, by id, is never learned from."""
+    docs = _read(spark, tables_dir, "documents")
+    labels = _read(spark, tables_dir, "labels").where(_fold(4) != 2)
+    scored = toxicity.score_toxicity(docs, toxicity.learn(docs, labels))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with what the code loses, by vector and by label."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    books = vector_codes.learn(vectors, parts=8, entries=16, rounds=6)
+    components = ",".join(str(x) for book in books for x in book.entries.ravel().tolist())
+    use_checkpoint_dir(spark)
+    codes = vector_codes.encode(vectors, books).checkpoint()
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
