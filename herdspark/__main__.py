@@ -54,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{r['priority']}: {r['cows']}")
     elif args.job == "backfill":
         jobs.write_triage_backfill(triage_history.triage_backfill_monthly(
-            t.animal_daily, t.animals, t.robot_scores, t.milk_diversions), args.out)
+            t.animal_daily, t.animals, t.robot_scores, t.milk_diversions), args.out,
+            triage_history.history_months(t.animal_daily))
     if existing is None:
         spark.stop()
 

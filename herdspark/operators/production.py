@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from herdspark.functions.numeric import half_up, nan_to_null
+from herdspark.functions.numeric import exact, half_up, nan_to_null, safe_div
 from herdspark.functions.ordering import position_in_small_group
 from herdspark.operators.triage import resolve_animal_key
 
@@ -35,7 +35,8 @@ def cow_day_rows(daily: DataFrame) -> DataFrame:
 
 
 def _means(measures: list[str]):
-    return [F.avg(KPI_MEASURES[m]).alias(m) for m in measures]
+    """Means of exact sums: farms with equal records get equal means, whatever order the records came in."""
+    return [safe_div(F.sum(exact(KPI_MEASURES[m])), F.count(KPI_MEASURES[m])).alias(m) for m in measures]
 
 
 def build_farm_kpis(daily: DataFrame) -> DataFrame:
@@ -63,11 +64,11 @@ def period_means(daily: DataFrame) -> DataFrame:
     """
     measures = list(KPI_MEASURES.items())
     months = cow_day_rows(daily).groupBy("farm_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
-        *[F.sum(c).alias(f"{m}_sum") for m, c in measures], *[F.count(c).alias(f"{m}_n") for m, c in measures])
+        *[F.sum(exact(c)).alias(f"{m}_sum") for m, c in measures], *[F.count(c).alias(f"{m}_n") for m, c in measures])
     levels = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), period.alias("period")) for level, period in (
         ("all", F.lit("")), ("month", F.col("month")), ("year", F.substring("month", 1, 4)))]))
     return (months.withColumn("at", levels).groupBy("farm_id", "at.level", "at.period")
-            .agg(*[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(m) for m, _ in measures]))
+            .agg(*[safe_div(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(m) for m, _ in measures]))
 
 
 def annual_production(monthly: DataFrame) -> DataFrame:

@@ -51,6 +51,12 @@ def month_end_periods(daily: DataFrame) -> DataFrame:
             .where(F.col("end_exclusive").isNotNull()).distinct())
 
 
+def history_months(daily: DataFrame) -> DataFrame:
+    """``month`` (``yyyy-MM``): every month that a monthly triage of ``daily`` covers, those without cows included."""
+    return (month_end_periods(daily).select(F.date_format(F.date_sub("end_exclusive", 1), "yyyy-MM").alias("month"))
+            .distinct())
+
+
 def tag_month_ends(periods: DataFrame, days: int = PERIOD_DAYS) -> Tagger:
     """Tag rows with the month-end periods (from :func:`month_end_periods`) holding them.
 

@@ -1,10 +1,9 @@
 """Batch jobs that write tables: ingest, merge, incremental refresh, export, publish.
 
-Every job writes with dynamic partition overwrite, so a rerun after a stop
-replaces exactly the partitions it writes and converges to the same table.
-Merges that read and rewrite the same table first materialise the merged
-rows with ``checkpoint()`` in the shared checkpoint folder, which cuts the
-lineage back to the files about to be replaced.
+Tables that later runs change are written as versions (see
+:mod:`herdspark.sources.versions`): a run that stops halfway leaves what was
+there, and the rerun gives the full result. Load jobs that write a folder of
+their own use dynamic partition overwrite, so a rerun replaces its partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,15 +68,18 @@ def _with_month(history: DataFrame) -> DataFrame:
     return history.withColumn("month", F.date_format("day", "yyyy-MM"))
 
 
+HISTORY_PARTITION = ["farm_id", "month"]
+HISTORY_TABLE = T.StructType([*DAILY_HISTORY.fields, T.StructField("month", T.StringType())])
+
+
 def write_daily_history(history: DataFrame, path: str) -> None:
-    """Write history rows partitioned by farm and month (touched partitions replaced)."""
-    _overwrite_partitions(_with_month(history), path, ["farm_id", "month"])
+    """Replace the farm-months of ``history`` in the daily history table."""
+    write_version(_with_month(history), path, HISTORY_PARTITION, HISTORY_PARTITION)
 
 
 def read_daily_history(spark: SparkSession, path: str) -> DataFrame:
     """The daily history table with its declared schema (partition columns included)."""
-    schema = T.StructType([*DAILY_HISTORY.fields, T.StructField("month", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+    return read_newest(spark, path, HISTORY_PARTITION, HISTORY_TABLE)
 
 
 @dataclass
@@ -138,14 +141,13 @@ def upsert_daily_history(spark: SparkSession, history_path: str, batch: DataFram
     """Merge a synced batch into the keyed history table; returns the touched (farm, month) pairs.
 
     The table holds one row per (farm, animal, day) (see :func:`keyed_history`).
-    Only partitions the batch touches are read and rewritten.
+    Only partitions the batch touches are read, and written anew beside the old ones.
     """
     use_checkpoint_dir(spark)
     batch = _with_month(batch.select(*MERGE_ORDER)).checkpoint()
     touched = batch.select("farm_id", "month").distinct().checkpoint()
     current = touched_partitions(read_daily_history(spark, history_path), touched)
-    merged = _with_month(merge_daily(current.drop("month"), batch.drop("month"))).checkpoint()
-    _overwrite_partitions(merged, history_path, ["farm_id", "month"])
+    write_daily_history(merge_daily(current.drop("month"), batch.drop("month")), history_path)
     return touched
 
 
@@ -264,17 +266,19 @@ def read_cow_records(spark: SparkSession, path: str) -> DataFrame:
 
 # --- serving tables --------------------------------------------------------------------
 
-SERVING_TABLES = ["farm_kpis", "monthly_production", "cows", "robot_kpis", "robot_daily"]
 # Serving tables read one farm at a time and large enough to split by farm.
-FARM_PARTITIONED = {"cows"}
+FARM_PARTITIONED = {"cows": COWS_TABLE}
+
+
+RUN_LISTING = "number long, run_id string, published_at timestamp_ntz"
 
 
 def publish_serving_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                            run_id: str | None = None) -> str:
-    """Write every serving table of one run, then point ``root/current`` at the run.
+    """Write every serving table of one run, then list the run in ``root/published``.
 
-    Readers resolve the pointer, so they see either the previous run or
-    this one complete, never a mix. Returns the run id.
+    Readers take the run listed last, so they see either the previous run or
+    this one complete, never a mix and never nothing. Returns the run id.
     """
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     for name, df in tables.items():
@@ -282,23 +286,35 @@ def publish_serving_tables(spark: SparkSession, tables: dict[str, DataFrame], ro
             rebalanced(df, ["farm_id"]).write.partitionBy("farm_id").parquet(f"{root}/runs/{run_id}/{name}")
         else:
             df.write.parquet(f"{root}/runs/{run_id}/{name}")
-    (spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                           "run_id string, published_at timestamp_ntz")
-     .coalesce(1).write.mode("overwrite").json(f"{root}/current"))
+    last = _last_run(spark, root)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    (spark.createDataFrame([(last.number + 1 if last else 0, run_id, now)], RUN_LISTING)
+     .coalesce(1).write.mode("append").json(f"{root}/published"))
     return run_id
 
 
+def _last_run(spark: SparkSession, root: str) -> Row | None:
+    try:
+        return spark.read.schema(RUN_LISTING).json(f"{root}/published").orderBy(F.desc("number"), F.desc("run_id")).first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def current_run(spark: SparkSession, root: str) -> str:
-    return spark.read.schema("run_id string, published_at timestamp_ntz").json(f"{root}/current").first()["run_id"]
+    """The run that readers are to use; a page looks it up once and reads all its tables from it."""
+    last = _last_run(spark, root)
+    if last is None:
+        raise FileNotFoundError(f"nothing has been published below {root}")
+    return last.run_id
 
 
-def read_serving_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the currently published serving run (farm ids read as text)."""
-    path = f"{root}/runs/{current_run(spark, root)}/{name}"
+def read_serving_table(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
+    """A table of one published run, by default the current one (farm ids read as text)."""
+    path = f"{root}/runs/{run_id or current_run(spark, root)}/{name}"
     if name in FARM_PARTITIONED:
-        schema = spark.read.parquet(path).schema
-        fields = [f for f in schema.fields if f.name != "farm_id"]
-        return spark.read.schema(T.StructType([*fields, T.StructField("farm_id", T.StringType())])).parquet(path)
+        return spark.read.schema(FARM_PARTITIONED[name]).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -112,6 +112,7 @@ def serving_tables(t: FarmTables) -> dict[str, DataFrame]:
         "cows": _triage(t),
         "robot_kpis": robot_ops.build_robot_kpis(t.robot_visits, t.milking_robots),
         "robot_daily": robot_ops.build_robot_daily(t.robot_visits),
+        "robot_state_times": robot_ops.build_robot_state_times(t.robot_states, t.robot_visits),
     }
 
 
@@ -136,7 +137,18 @@ def refresh_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def published_farm_overview(spark: SparkSession, tables_dir: str, farm_id: str | None = None) -> DataFrame:
     """A farm's opening page (every farm's without ``farm_id``), answered from freshly published tables."""
     t = FarmTables(spark, tables_dir)
-    return serving.farm_overview(spark, _published(spark, serving_tables(t)), t.farms, farm_id)
+    return serving.Publication(spark, _published(spark, serving_tables(t))).farm_overview(t.farms, farm_id)
+
+
+def published_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking and scorecards of all active farms, answered from freshly published tables."""
+    t = FarmTables(spark, tables_dir)
+    return serving.Publication(spark, _published(spark, serving_tables(t))).benchmark(t.farms)
+
+
+def published_robot_page(spark: SparkSession, tables_dir: str, farm_id: str | None = None) -> DataFrame:
+    """A farm's robot page (every farm's without ``farm_id``), answered from freshly published tables."""
+    return serving.Publication(spark, _published(spark, serving_tables(FarmTables(spark, tables_dir)))).robot_page(farm_id)
 
 
 def _served(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
@@ -169,7 +181,7 @@ def build_robot_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cow_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cows table, one partition per farm, and return it."""
     t, out = FarmTables(spark, tables_dir), run_folder(spark, "cows")
-    jobs.write_cows_table(_triage(t), out, t.animal_daily)
+    jobs.write_cows_table(_triage(t), out, t.animal_daily.select("farm_id"))
     return jobs.read_cows_table(spark, out)
 
 
@@ -234,5 +246,5 @@ def triage_backfill_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = history_ops.triage_backfill_monthly(t.animal_daily, t.animals, t.robot_scores,
                                                  t.milk_diversions)
     out = run_folder(spark, "triage-backfill")
-    jobs.write_triage_backfill(counts, out)
+    jobs.write_triage_backfill(counts, out, history_ops.history_months(t.animal_daily))
     return jobs.read_triage_backfill(spark, out)

@@ -80,6 +80,8 @@ ROBOT_DOCUMENT = T.StructType([
 ])
 # The key of the farm-total series in ``evolucion``.
 TOTAL_SERIES_KEY = "0"
+# What the dashboards call the entry of the whole farm, which has no robot.
+TOTAL_NAME = "Total"
 
 
 def _with_farm(schema: T.StructType) -> T.StructType:
@@ -154,14 +156,15 @@ def robot_documents(kpis: DataFrame, state_times: DataFrame, daily: DataFrame) -
     """One robot document per farm: KPI entries (total and robots) and daily series.
 
     Values are half-up to 2 places; device ids are written as numbers and
-    as text map keys, with ``0`` keying the farm total's series.
+    as text map keys, with ``0`` keying the farm total's series; the total's
+    entry has no device and is named ``Total``.
     """
     states = state_times.withColumnRenamed("farm_id", "_sf").withColumnRenamed("device_id", "_sd")
     cond = (kpis["farm_id"] == states["_sf"]) & kpis["device_id"].eqNullSafe(states["_sd"])
     rows = kpis.join(states, cond, "left")
     entry = F.struct(
         F.lit("kpi").alias("tipo"), F.col("device_id").cast("double").alias("MilkingDevice"),
-        F.col("robot_name").alias("NombreRobot"), F.col("period_start").alias("FechaInicio"),
+        F.when(F.col("device_id").isNull(), F.lit(TOTAL_NAME)).otherwise(F.col("robot_name")).alias("NombreRobot"), F.col("period_start").alias("FechaInicio"),
         F.col("period_end").alias("FechaFin"),
         *[F.round(F.col(src), 2).alias(dst) for dst, src in ROBOT_KPI_FIELDS.items()])
     robots = rows.groupBy("farm_id").agg(F.array_sort(F.collect_list(

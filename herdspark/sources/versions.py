@@ -8,17 +8,30 @@ empty keeps no old rows. Rows of other groups are not rewritten.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def new_version() -> str:
-    """A version name that sorts after all earlier ones."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+def _listed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The groups written so far with their versions; none before the first write."""
+    try:
+        return spark.read.parquet(f"{path}/versions")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A version name that sorts after all that are listed, whatever the writers' clocks say."""
+    listed = _listed(spark, path)
+    newest = listed.agg(F.max("version")).first()[0] if listed is not None else None
+    number = int(newest.split("-")[0]) + 1 if newest else 0
+    return f"{number:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(rows: DataFrame, path: str, groups: list[str], partitions: list[str],
@@ -26,9 +39,10 @@ def write_version(rows: DataFrame, path: str, groups: list[str], partitions: lis
     """Write ``rows`` as the newest version of their groups.
 
     ``groups`` names the columns whose values are replaced as one. ``covered``
-    lists all groups that this run computed; without it, those in ``rows``.
+    lists all groups that this run computed; without it, those in ``rows``. A
+    run that stops before it lists them leaves the table as it was.
     """
-    version = new_version()
+    version = next_version(rows.sparkSession, path)
     target = f"{path}/rows/version={version}"
     rows.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(target)
     if covered is None:
@@ -38,10 +52,18 @@ def write_version(rows: DataFrame, path: str, groups: list[str], partitions: lis
 
 
 def read_newest(spark: SparkSession, path: str, groups: list[str], schema: T.StructType) -> DataFrame:
-    """The rows of every group's newest version, with the columns of ``schema``."""
-    newest = spark.read.parquet(f"{path}/versions").groupBy(*groups).agg(F.max("version").alias("version"))
+    """The rows of every group's newest version, with the columns of ``schema``; no rows before the first write.
+
+    The versions that are still some group's newest (at most one per run) reach
+    the scan as literals, so the folders of replaced ones are not opened.
+    """
+    listed = _listed(spark, path)
+    if listed is None:
+        return spark.createDataFrame([], schema)
+    newest = listed.groupBy(*groups).agg(F.max("version").alias("version"))
+    live = sorted(r["version"] for r in newest.select("version").distinct().collect())
     rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())])).parquet(
-        f"{path}/rows")
+        f"{path}/rows").where(F.col("version").isin(live))
     same = F.col("rows.version") == F.col("newest.version")
     for column in groups:
         same &= F.col(f"rows.{column}").eqNullSafe(F.col(f"newest.{column}"))

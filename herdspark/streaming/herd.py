@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from herdspark.functions.nested import nan_to_null
 from herdspark.operators.period import materialized, period_stats, reporting_period
 from herdspark.operators.triage import TRIAGE_COLUMNS, cow_triage
-from herdspark.plans.jobs import rebalanced, touched_partitions
+from herdspark.plans.jobs import HISTORY_PARTITION, rebalanced, touched_partitions
 from herdspark.sources.tables import stream_path
+from herdspark.sources.versions import read_newest, write_version
 from herdspark.schemas import ANIMAL_DAILY, ANIMALS, COWS_TABLE, MILK_DIVERSIONS, ROBOT_SCORES
 from herdspark.session import use_checkpoint_dir
 from herdspark.streaming.sinks import epoch_sink, kept, read_epochs, table_or_empty, write_epoch
@@ -78,7 +79,7 @@ def _greatest_per_key(rows: DataFrame) -> DataFrame:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stream-maintained history with its partition month."""
-    return spark.read.schema(UPSERT_SCHEMA).parquet(path).select(*UPSERT_COLUMNS, "month")
+    return read_newest(spark, path, HISTORY_PARTITION, UPSERT_SCHEMA).select(*UPSERT_COLUMNS, "month")
 
 
 def _history_merger(history: str, quarantine: str):
@@ -97,12 +98,10 @@ def _history_merger(history: str, quarantine: str):
         keyed = rows.where(F.col("animal_id").isNotNull()).withColumn("day", F.to_date("day"))
         fresh = _greatest_per_key(keyed.select(*UPSERT_COLUMNS)).withColumn(
             "month", F.date_format("day", "yyyy-MM")).checkpoint()
-        current = touched_partitions(table_or_empty(spark, history, UPSERT_SCHEMA),
-                                     fresh.select("farm_id", "month").distinct())
+        current = touched_partitions(read_history(spark, history), fresh.select("farm_id", "month").distinct())
         merged = _greatest_per_key(current.select(*UPSERT_COLUMNS).unionByName(fresh.select(*UPSERT_COLUMNS)))
-        merged = merged.withColumn("month", F.date_format("day", "yyyy-MM")).checkpoint()
-        (rebalanced(merged, ["farm_id", "month"]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("farm_id", "month").parquet(history))
+        write_version(merged.withColumn("month", F.date_format("day", "yyyy-MM")), history,
+                      HISTORY_PARTITION, HISTORY_PARTITION)
 
     return merge
 
@@ -114,7 +113,8 @@ def start_daily_history_upsert(spark: SparkSession, source: str, history: str, q
 
     Each batch keeps the greatest row per (farm, animal, day) and merges it
     with the touched (farm, month) partitions, so the result does not
-    depend on arrival order and a replayed batch changes nothing.
+    depend on arrival order and a replayed batch changes nothing. Merged months
+    are written beside the old ones: a stop at any moment loses no rows.
     """
     stream = _stream(spark, ANIMAL_DAILY, source, max_files_per_trigger)
     return _start(stream, _history_merger(history, quarantine), checkpoint, available_now)

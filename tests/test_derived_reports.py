@@ -60,7 +60,7 @@ def test_serving_tables_are_published_together(spark, odd_dir):
     assert summary["farm_kpis"] == reports.build_farm_kpis(spark, odd_dir).count()
     assert summary["cows"] == reports.cow_triage(spark, odd_dir).count()
     assert summary["robot_daily"] == reports.build_robot_daily(spark, odd_dir).count()
-    assert set(summary) == set(jobs.SERVING_TABLES)
+    assert set(summary) == set(runs.serving_tables(FarmTables(spark, odd_dir)))
 
 
 def test_day_count_and_diversion_streams_equal_batch(spark, odd_dir):
