@@ -369,3 +369,38 @@ def overdue_milkings(visits: DataFrame, daily: DataFrame, animals: DataFrame, ho
     return (overdue.join(refusals, key, "left").join(animals.select(*key, "number", "name"), key, "left")
             .select(*key, "number", "name", "last_milking", "hours_since",
                     F.coalesce("refusals_since", F.lit(0)).cast("long").alias("refusals_since")))
+
+
+def robot_fault_episodes(alarms: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per robot, every unbroken fault: alarms that overlap or touch, also by way of others, are one.
+
+    An alarm that was never cleared ends with the robot's next milking, found in
+    one ordered pass over the robot's alarms and milkings; without one it is
+    still open. Windows hold one robot's records each.
+    """
+    robot = ["farm_id", "device_id"]
+    once = alarms.dropDuplicates(["alarm_id"]).select(*robot, "alarm_id", "raised_at", "cleared_at", "code")
+    lost = once.where("cleared_at is null").select(*robot, "alarm_id", F.col("raised_at").alias("ts"))
+    milkings = (visits.where(F.col("refused") == F.lit(False)).select(*robot, F.lit(None).cast("long").alias("alarm_id"), "ts")
+                .join(lost.select(*robot).distinct(), robot, "left_semi"))
+    # Backwards in time; at the same moment the alarm comes first, so it sees later milkings only.
+    back = Window.partitionBy(*robot).orderBy(F.desc("ts"), F.col("alarm_id").isNull())
+    milked = F.last(F.when(F.col("alarm_id").isNull(), F.col("ts")), ignorenulls=True).over(back)
+    resumed = milkings.unionByName(lost).select("alarm_id", milked.alias("resumed_at")).where("alarm_id is not null")
+    never = F.lit("9999-12-31").cast("timestamp_ntz")
+    spans = once.join(resumed, "alarm_id", "left").withColumn(
+        "end", F.greatest("raised_at", F.coalesce("cleared_at", "resumed_at", never)))
+
+    order = Window.partitionBy(*robot).orderBy("raised_at", "alarm_id")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("apart", F.coalesce(F.col("raised_at") > reached, F.lit(True)).cast("int"))
+    faults = marked.withColumn("fault", F.sum("apart").over(order)).groupBy(*robot, "fault").agg(
+        F.min("raised_at").alias("started_at"), F.nullif(F.max("end"), never).alias("ended_at"),
+        F.count("*").alias("alarms"), F.array_sort(F.collect_set("code")).alias("codes"))
+
+    def apart(start: Column, end: Column, unit: float) -> Column:
+        return F.timestamp_diff("MICROSECOND", start, end) / unit
+
+    previous = F.lag("ended_at").over(Window.partitionBy(*robot).orderBy("started_at"))
+    return faults.select(*robot, "started_at", "ended_at", apart(F.col("started_at"), F.col("ended_at"), 6e7).alias("minutes"),
+                         "alarms", "codes", apart(previous, F.col("started_at"), 3.6e9).alias("hours_since_previous"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from herdspark.functions.nested import nan_to_null
 from herdspark.schemas import (
-    ANIMAL_DAILY, COWS_TABLE, DAILY_HISTORY, MONTHLY_PRODUCTION, ROBOT_VISITS, TRIAGE_BACKFILL,
+    ANIMAL_DAILY, COWS_TABLE, DAILY_HISTORY, MONTHLY_PRODUCTION, ROBOT_VISITS, STATE_HISTORY, TRIAGE_BACKFILL,
 )
 from herdspark.session import use_checkpoint_dir
 from herdspark.sources.versions import read_newest, write_version
@@ -330,6 +330,15 @@ def read_triage_backfill(spark: SparkSession, path: str) -> DataFrame:
     return read_newest(spark, path, ["month"], TRIAGE_BACKFILL)
 
 
+def write_state_history(states: DataFrame, path: str, farms: DataFrame) -> None:
+    """The cows' state history, one partition per farm; a rerun replaces each farm in ``farms``."""
+    write_version(states, path, ["farm_id"], ["farm_id"], farms)
+
+
+def read_state_history(spark: SparkSession, path: str) -> DataFrame:
+    return read_newest(spark, path, ["farm_id"], STATE_HISTORY)
+
+
 def triage_from_history(spark: SparkSession, history_path: str, animals: DataFrame,
                         scores: DataFrame, diversions: DataFrame,
                         quarantine_path: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from herdspark.operators import approx as approx_ops
 from herdspark.operators import forecast as forecast_ops
 from herdspark.operators import health as health_ops
 from herdspark.operators import herd as herd_ops
+from herdspark.operators import lactation as lactation_ops
 from herdspark.operators import peers as peer_ops
 from herdspark.operators import period as period_ops
 from herdspark.operators import production as production_ops
@@ -19,6 +20,7 @@ from herdspark.operators import quality as quality_ops
 from herdspark.operators import robots as robot_ops
 from herdspark.operators import triage as triage_ops
 from herdspark.operators import triage_history as history_ops
+from herdspark.operators import udder_health as udder_ops
 from herdspark.sources.tables import FarmTables
 
 
@@ -399,3 +401,45 @@ def milk_yield_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = FarmTables(spark, tables_dir).animal_daily
     cutoffs = period_ops.materialized(period_ops.reporting_period(daily)).withColumnRenamed("period_start", "cutoff")
     return forecast_ops.milk_yield_forecast(daily, cutoffs)
+
+
+# --- udder health, lactations and faults ------------------------------------------------
+
+def treatment_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per treatment: whether cells fell below 200 within 30 days, and when yield was back."""
+    t = FarmTables(spark, tables_dir)
+    return udder_ops.treatment_outcome(t.milk_diversions, t.animal_daily)
+
+
+def treatment_recovery_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per farm and day after treatment: the share of high-cell cows cured by then."""
+    t = FarmTables(spark, tables_dir)
+    return udder_ops.treatment_recovery_curve(t.milk_diversions, t.animal_daily)
+
+
+def mastitis_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a cow's milk conductivity has risen for good against her own past."""
+    return udder_ops.mastitis_change_points(FarmTables(spark, tables_dir).animal_daily)
+
+
+def tank_cell_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cow: her share of the cells in the milk tank, and the tank's count without her."""
+    t = FarmTables(spark, tables_dir)
+    return udder_ops.tank_cell_contribution(t.animal_daily, t.milk_diversions)
+
+
+def infection_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cows that a robot milked directly after a cow with high cells."""
+    t = FarmTables(spark, tables_dir)
+    return udder_ops.infection_exposure(t.robot_visits, t.animal_daily)
+
+
+def lactation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fitted curve per lactation: peak day, peak yield and 305-day yield."""
+    return lactation_ops.lactation_model(FarmTables(spark, tables_dir).animal_daily)
+
+
+def robot_fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per robot: every unbroken fault, its length, codes and the time the robot ran before it."""
+    t = FarmTables(spark, tables_dir)
+    return robot_ops.robot_fault_episodes(t.robot_alarms, t.robot_visits)

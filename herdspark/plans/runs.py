@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from herdspark.functions import labels
 from herdspark.functions.nested import nan_to_null, pack_series, period_maps_to_rows
+from herdspark.operators import lactation as lactation_ops
 from herdspark.operators import production as production_ops
 from herdspark.operators import robots as robot_ops
 from herdspark.operators import triage as triage_ops
@@ -185,6 +186,14 @@ def cow_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_cows_table(spark, out)
 
 
+def cow_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every cow's history of group, lactation and reproductive status, and return it."""
+    t, out = FarmTables(spark, tables_dir), run_folder(spark, "cow-states")
+    jobs.write_state_history(lactation_ops.cow_state_history(t.animal_daily, t.milk_diversions), out,
+                             t.animal_daily.select("farm_id"))
+    return jobs.read_state_history(spark, out)
+
+
 # --- streams over the table files ----------------------------------------------------------
 # Each runner streams the table's files into a fresh run folder until all
 # available records are processed (``availableNow``), then returns the
@@ -211,6 +220,13 @@ def stream_robot_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_robots.robot_day_counts(spark, sink)
 
 
+def stream_overdue_milkings(spark: SparkSession, tables_dir: str, hours: int = 12) -> DataFrame:
+    """Alerts for cows not milked for over ``hours``, maintained from the visit stream."""
+    sink, checkpoint = _stream_folders(spark, "overdue-milkings")
+    stream_robots.start_overdue_milkings(spark, f"{tables_dir}/robot_visits.parquet", sink, checkpoint).awaitTermination()
+    return stream_robots.overdue_alerts(spark, sink, hours)
+
+
 def stream_diversion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cow and day, diverted milk maintained from the diversion stream."""
     sink, checkpoint = _stream_folders(spark, "diversion-alerts")

@@ -48,6 +48,9 @@ CALVINGS = _struct(("farm_id", _S), ("animal_id", _L), ("calved_on", _DATE), ("l
 ROBOT_STATES = _struct(("device_id", _L), ("farm_id", _S), ("day", _DATE), ("state", _S),
                        ("seconds", _D))
 
+ROBOT_ALARMS = _struct(("alarm_id", _L), ("farm_id", _S), ("device_id", _L), ("raised_at", _TS), ("cleared_at", _TS),
+                       ("code", _I))
+
 RAW_TABLES: dict[str, T.StructType] = {
     "farms": FARMS,
     "animals": ANIMALS,
@@ -58,6 +61,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "robot_visits": ROBOT_VISITS,
     "robot_states": ROBOT_STATES,
     "calvings": CALVINGS,
+    "robot_alarms": ROBOT_ALARMS,
 }
 
 # The cleaned daily history written by the ingest job: one resolved animal
@@ -79,6 +83,10 @@ COWS_TABLE = _struct(
     ("cell_count", _C), ("fat", _C), ("protein", _C), ("feed_efficiency", _C), ("diverted_milk", _C),
     ("adaptability", _C), ("robot_rank", _C), ("priority", _S), ("reasons", _S))
 
+STATE_HISTORY = _struct(
+    ("farm_id", _S), ("animal_id", _L), ("valid_from", _DATE), ("valid_to", _DATE), ("group_id", _I),
+    ("lactation", _I), ("repro_status", _I), ("diverted_milk", _D))
+
 MONTHLY_PRODUCTION = _struct(
     ("farm_id", _S), ("period", _S), ("avg_yield", _D), ("milkings_per_day", _D),
     ("refusals_per_day", _D), ("incompletes_per_day", _D))

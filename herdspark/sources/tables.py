@@ -64,6 +64,10 @@ class FarmTables:
     def calvings(self) -> DataFrame:
         return self.table("calvings")
 
+    @property
+    def robot_alarms(self) -> DataFrame:
+        return self.table("robot_alarms")
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for ``path``.

@@ -10,7 +10,7 @@ already-written day when the partials are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,3 +103,44 @@ def robot_day_counts(spark: SparkSession, sink: str) -> DataFrame:
     parts = read_epochs(spark, sink, COUNT_PARTIALS)
     return parts.groupBy("farm_id", "device_id", "day").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("milkings", "refusals", "kickoffs", "incompletes")])
+
+
+# --- cows that no robot has milked ----------------------------------------------------------
+
+SIGHTINGS = "farm_id string, animal_id long, ts timestamp_ntz"
+
+
+def _sightings(batch: DataFrame) -> DataFrame:
+    """The batch's milkings, and per farm its newest visit of any kind (without a cow)."""
+    milkings = batch.where((F.col("refused") == F.lit(False)) & F.col("animal_id").isNotNull()).select(
+        "farm_id", "animal_id", "ts").distinct()
+    clock = batch.groupBy("farm_id").agg(F.max("ts").alias("ts")).withColumn("animal_id", F.lit(None).cast("long"))
+    return milkings.unionByName(clock)
+
+
+def start_overdue_milkings(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start recording milkings and each farm's clock; records synced over 7 days late are ignored.
+
+    A farm's clock is its newest visit by any cow, so a cow becomes overdue
+    without a record of her own. Every batch is stored once, under its number.
+    """
+    visits = visit_stream(spark, source, max_files_per_trigger)
+    timely = visits.where(F.col("synced_at") <= F.col("ts") + F.expr(f"INTERVAL {LATENESS}"))
+    writer = timely.writeStream.foreachBatch(epoch_sink(_sightings, sink)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def overdue_alerts(spark: SparkSession, sink: str, hours: int = 12) -> DataFrame:
+    """One alert per milking that was not followed by another within ``hours``; open ones have no ``milked_at``.
+
+    Alerts follow from the stored milkings alone: late ones split or withdraw
+    them, and neither the order of arrival nor a restart changes them.
+    """
+    seen = read_epochs(spark, sink, SIGHTINGS)
+    clock = seen.groupBy("farm_id").agg(F.max("ts").alias("now"))
+    following = F.lead("ts").over(Window.partitionBy("farm_id", "animal_id").orderBy("ts"))
+    milkings = (seen.where("animal_id is not null").select("farm_id", "animal_id", "ts").distinct()
+                .withColumn("milked_at", following).withColumn("due_at", F.col("ts") + F.expr(f"INTERVAL {int(hours)} HOURS")))
+    return milkings.join(clock, "farm_id").where(F.coalesce("milked_at", "now") > F.col("due_at")).select(
+        "farm_id", "animal_id", F.col("ts").alias("last_milking"), "due_at", "milked_at")

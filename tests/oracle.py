@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["farms", "animals", "animal_daily", "robot_scores", "milk_diversions",
-          "milking_robots", "robot_visits", "robot_states", "calvings"]
+          "milking_robots", "robot_visits", "robot_states", "calvings", "robot_alarms"]
 
 
 def data_root() -> str:
