@@ -8,6 +8,7 @@ until the bytes below a cut are as close to its target as asked.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +24,6 @@ from herdspark.session import use_checkpoint_dir
 PROBES = 1 << 14
 #: How far a cut may lie from its target, as a share of a shard's bytes.
 TOLERANCE = 0.005
-#: Copies of a text are only dealt to two shards if together they are larger than this share of a shard.
-WHOLE_GROUP = 0.05
 #: Bytes of a piece of a shard that one task sorts.
 PIECE_BYTES = 64 << 20
 _TEXT = 1 << 64
@@ -47,12 +46,14 @@ class Cut:
         many = min(many, width - 1)
         return [self.low[0] + (i * width // (many + 1)) * self.step for i in range(1, many + 1)]
 
-    def narrow(self, counted: list[tuple[int, int, int]]) -> None:
-        """Take the counted keys next to the target, and settle if one is close enough."""
-        self.low = max((c for c in counted if c[1] <= self.target and self.low[0] < c[0] < self.high[0]),
-                       default=self.low)
-        self.high = min((c for c in counted if c[1] > self.target and self.low[0] < c[0] < self.high[0]),
-                        default=self.high)
+    def narrow(self, counted: list[tuple[int, int, int]], sizes: list[int]) -> None:
+        """Take the counted keys next to the target, and settle if one is close enough.
+
+        ``counted`` is in the order of the keys; ``sizes`` are the bytes below each.
+        """
+        at = bisect_right(sizes, self.target)
+        self.low = max(self.low, counted[at - 1]) if at else self.low
+        self.high = min(self.high, counted[at]) if at < len(counted) else self.high
         nearest = min(self.low, self.high, key=lambda c: abs(c[1] - self.target))
         held = self.high[1] - self.low[1]
         one_step = self.high[0] - self.low[0] <= self.step
@@ -105,31 +106,45 @@ def count_below(keys: DataFrame, probes: list[int]) -> list[tuple[int, int, int]
     return [(p, int(s), int(n)) for p, s, n in zip(probes, np.cumsum(size), np.cumsum(rows))]
 
 
-def find_cuts(keys: DataFrame, shards: int, pieces: int, tolerance: float = TOLERANCE) -> list[tuple[int, int, int]]:
+def _settle(keys: DataFrame, cuts: list[Cut]) -> list[tuple[int, int, int]]:
+    """Count below candidates, round by round, until every cut has its place."""
+    while left := [c for c in cuts if c.found is None]:
+        probes = sorted({p for c in left for p in c.candidates(max(2, PROBES // len(left)))})
+        counted = count_below(keys, probes) if probes else []
+        # Cuts that keep copies together look at keys between texts only.
+        usable = {1: counted, _TEXT: [c for c in counted if c[0] % _TEXT == 0]}
+        sizes = {step: [c[1] for c in keys] for step, keys in usable.items()}
+        for cut in left:
+            cut.narrow(usable[cut.step], sizes[cut.step])
+    return [c.found for c in cuts]
+
+
+def find_cuts(keys: DataFrame, shards: int, pieces: int, tolerance: float = TOLERANCE,
+              whole_group: float = 0.0) -> list[tuple[int, int, int]]:
     """``shards * pieces - 1`` boundaries, ascending, with the bytes and rows below each.
 
-    Cuts between shards meet ``tolerance``; those within a shard only spread its work.
+    Cuts between shards are found first. They meet ``tolerance`` and keep the
+    copies of a text together if they fill at most ``whole_group`` of a shard.
+    Those within a shard only spread its work and cut anywhere, also among copies.
     """
     total = keys.agg(F.sum("size"), F.count("*")).first()
     size, rows = total[0] or 0, total[1]
-    shard = size / shards
-    cuts = [Cut(i * size / (shards * pieces), shard * tolerance if i % pieces == 0 else shard / pieces / 4,
-                shard * WHOLE_GROUP, (0, 0, 0), (1 << 128, size, rows)) for i in range(1, shards * pieces)]
-    while left := [c for c in cuts if c.found is None]:
-        probes = sorted({p for c in left for p in c.candidates(max(2, PROBES // len(left)))})
-        counted = count_below(keys, probes) if probes else []
-        for cut in left:
-            cut.narrow(counted)
-    return sorted(c.found for c in cuts)
+    shard, low, high = size / shards, (0, 0, 0), (1 << 128, size, rows)
+    ends = [low, *_settle(keys, [Cut(i * shard, shard * tolerance, shard * whole_group, low, high) for i in range(1, shards)]), high]
+    within = _settle(keys, [
+        Cut(start[1] + i * (end[1] - start[1]) / pieces, (end[1] - start[1]) / pieces / 4, 0, start, end, step=1)
+        for start, end in zip(ends, ends[1:]) for i in range(1, pieces)])
+    return sorted(ends[1:-1] + within)
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = TOLERANCE) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = TOLERANCE, whole_group: float = 0.05) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (the row's place in its shard, from 0) to every row.
 
     A row's size is the UTF-8 bytes of its ``text`` plus 1 (null: 1). Shards
     differ in bytes by ``tolerance`` on either side, or by the one row or group
-    of copies that lies on a cut. Equal texts stay in one shard unless their
-    bytes exceed ``WHOLE_GROUP`` of it; then they are cut like any other rows.
+    of copies that lies on a cut. ``whole_group`` sets how large a group of equal
+    texts may be, as a share of a shard, to be kept in one; larger ones are cut
+    like any other rows, and 0 lets all be cut.
     Empty tables give no rows. Columns named ``shard`` or ``slot`` are replaced.
     """
     use_checkpoint_dir(docs.sparkSession)
@@ -140,7 +155,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = TOLERANC
     size = keys.agg(F.sum("size")).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = max(1, -(-2 * tasks // shards), int(size / shards // PIECE_BYTES))
-    cuts = find_cuts(keys, shards, pieces, tolerance)
+    cuts = find_cuts(keys, shards, pieces, tolerance, whole_group)
     below = np.array([0, *(c[2] for c in cuts)], np.int64)
     base = below - below[np.arange(len(below)) // pieces * pieces]
     shared = docs.sparkSession.sparkContext.broadcast((_bounds([c[0] for c in cuts]), base))

@@ -1,9 +1,11 @@
 """Shards of equal bytes, token files and mixtures."""
 
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from herdspark.llm import mixing, sharding, token_files
@@ -39,6 +41,26 @@ def test_a_hot_text_is_cut(spark):
     assert [t for t, s in texts.items() if len(s) > 1] == [rows[0][1]]
 
 
+def test_a_hot_text_is_spread_over_the_pieces_of_its_shard(spark):
+    # 4% of a shard are copies of one text: they stay in one shard, but not in one piece.
+    keys = spark.range(400_000, numPartitions=8).select(
+        F.when(F.col("id") % 200 == 0, F.lit(5)).otherwise(F.xxhash64("id")).alias("major"),
+        F.xxhash64(F.lit("row"), "id").alias("minor"), F.lit(100).cast("long").alias("size")).checkpoint()
+    cuts = sharding.find_cuts(keys, 8, 200, whole_group=0.05)
+    rows = np.diff([0, *(c[2] for c in cuts), 400_000])
+    assert len(rows) == 1600 and rows.max() <= 2 * np.median(rows) and rows.sum() == 400_000
+
+
+def test_thousands_of_cuts_are_found_in_seconds():
+    counted = [(i << 100, i * 1000, i) for i in range(1, 33_000)]
+    sizes, began = [c[1] for c in counted], time.monotonic()
+    for i in range(16_000):
+        cut = sharding.Cut(i * 2000.5, 10, 0, (0, 0, 0), (1 << 128, 33_000_000, 33_000))
+        cut.narrow(counted, sizes)
+        assert cut.low[1] <= cut.target < cut.high[1]
+    assert time.monotonic() - began < 5
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a"), (1, "a"), (None, ""), (2, None), (3, "b" * 1_000_000)]])
 def test_few_rows(spark, rows):
     check_shards(spark.createDataFrame(rows, DOCS), 4, 1_100_000)
