@@ -1,22 +1,26 @@
 """URL filter: rules first, then a naive Bayes judgement of the words in host and path.
 
 Host names run words together. A unigram Viterbi pass splits them into the
-likeliest words, and naive Bayes scores those of host and path.
+likeliest known words, and naive Bayes scores those of host and path. Counts
+are kept in hashed tables of a fixed size, filled from all URLs.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdspark.session import use_checkpoint_dir
+
 #: Words that mark a site as gambling, adult, drug, scam, piracy, spam, advertising or tracking pages.
 UNWANTED_WORDS = (
     "adserver adult advertising adware betting bettor bettors bingo blackjack bookmaker casino cialis clickbait crack "
@@ -29,52 +33,79 @@ _UNWANTED = frozenset(UNWANTED_WORDS + UNWANTED_NAMES)
 #: Times that each unwanted word counts as seen before any URL is.
 PRIOR_COUNT = 50
 _UNSEEN = 0.1
-LONGEST_WORD = 24
+#: Entries of a count table, whatever the number of different words.
+BUCKETS = 1 << 20
+#: Shorter scraps are no parts of a split: nearly every name could be cut into them.
+SHORTEST_PART = 3
+#: Letters that one label and a whole name can have in the domain name system: longer strings are no run-together words.
+LONGEST_WORD, LONGEST_NAME = 63, 253
 _TOKEN = re.compile(r"[^\W\d_]+")
 #: The same names for Spark's regular expressions.
 _NAMES = r"[\p{L}\p{Nl}\p{No}]+"
 
 
+def bucket(word: str) -> int:
+    """A word's place in the count tables; the same as :func:`_bucket` gives in Spark."""
+    return xxhash.xxh64_intdigest(word.encode(), 42) % BUCKETS
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS))
+
+
+def count_table(counts: dict[str, float]) -> np.ndarray:
+    table = np.zeros(BUCKETS)
+    for word, many in counts.items():
+        table[bucket(word)] += many
+    return table
+
+
 @dataclass
 class WordModel:
     """Word counts for segmentation, and log odds of unwanted against other pages per word."""
 
-    counts: dict[str, int]
-    log_odds: dict[str, float] = field(default_factory=dict)
+    counts: np.ndarray
+    log_odds: np.ndarray = field(default_factory=lambda: np.zeros(BUCKETS))
     prior: float = 0.0
 
     def __post_init__(self) -> None:
-        self.total = sum(self.counts.values()) + 1
+        self.total = self.counts.sum() + 1
         self.segment = lru_cache(maxsize=1 << 16)(self._segment)
 
     def __reduce__(self):
         return WordModel, (self.counts, self.log_odds, self.prior)
 
-    def _cost(self, word: str) -> float:
-        """Negative log-probability; unknown words lose a factor of ten per letter."""
-        known = self.counts.get(word)
-        return math.log(self.total / known) if known else math.log(self.total) + len(word) * math.log(10)
-
     def _segment(self, name: str) -> tuple[str, ...]:
-        """The likeliest split of ``name`` into words (unigram Viterbi)."""
+        """The likeliest split of ``name`` into known words (unigram Viterbi), or ``name`` itself if there is none.
+
+        One unwanted word among others proves nothing: ``middlesex`` and
+        ``adulteducation`` stay whole, ``casinopoker`` does not.
+        """
+        if len(name) > LONGEST_NAME:
+            return (name,)
         best, back = [0.0], [0]
         for end in range(1, len(name) + 1):
-            cost, start = min((best[start] + self._cost(name[start:end]), start)
-                              for start in range(max(0, end - LONGEST_WORD), end))
+            cost, start = math.inf, 0
+            for begin in range(max(0, end - LONGEST_WORD), end - SHORTEST_PART + 1):
+                if best[begin] < math.inf and (known := self.counts[bucket(name[begin:end])]):
+                    cost, start = min((cost, start), (best[begin] + math.log(self.total / known), begin))
             best.append(cost)
             back.append(start)
+        if best[-1] == math.inf:
+            return (name,) if name else ()
         words, end = [], len(name)
         while end:
             words.append(name[back[end]:end])
             end = back[end]
-        return tuple(reversed(words))
+        lone = len(words) > 1 and sum(w in _UNWANTED for w in words) == 1
+        return (name,) if lone else tuple(reversed(words))
 
     def words(self, host: str, path: str) -> list[str]:
         return [w for name in _TOKEN.findall(f"{host} {path.lower()}") for w in self.segment(name)]
 
     def score(self, host: str, path: str) -> float:
         """Log odds that a page is unwanted."""
-        return self.prior + sum(self.log_odds.get(w, 0.0) for w in self.words(host, path))
+        return self.prior + sum(self.log_odds[bucket(w)] for w in self.words(host, path))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -84,21 +115,27 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def weigh_words(words: dict[bool, Counter], pages: Counter) -> dict[str, float]:
-    """Log odds per word, from the unwanted (True) and other pages that hold it and the pages of each kind.
+def weigh_words(unwanted: np.ndarray, others: np.ndarray, pages: tuple[int, int]) -> np.ndarray:
+    """Log odds per word, from the unwanted and other pages that hold it and the ``pages`` of each kind.
 
     Each kind has one page more than was seen. The unwanted one holds every
     unwanted word, and others as often as wanted pages do, so that a word weighs
     the same however many words are listed and however rare unwanted pages are.
     """
-    odds = {}
-    for word in words[True].keys() | words[False].keys() | _UNWANTED:
-        usual = (words[False][word] + _UNSEEN) / pages[False]
-        odds[word] = math.log((words[True][word] + (1 if word in _UNWANTED else usual)) / pages[True] / usual)
-    return odds
+    usual = (others + _UNSEEN) / pages[1]
+    listed = count_table(dict.fromkeys(_UNWANTED, 1)) > 0
+    odds = np.log((unwanted + np.where(listed, 1, usual)) / pages[0] / usual)
+    return np.where(listed | (unwanted + others > 0), odds, 0.0)
 
 
-def count_names(urls: DataFrame) -> dict[str, int]:
+def _filled(rows: DataFrame) -> np.ndarray:
+    """A count table from ``bucket`` and ``n``; at most one row per bucket reaches the driver."""
+    found, table = rows.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow(), np.zeros(BUCKETS)
+    table[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return table
+
+
+def count_names(urls: DataFrame) -> np.ndarray:
     """How often each name stands for a word: once per host that shows it, if two do, and at each place in a path.
 
     Names that a single host runs together thus stay open to splitting.
@@ -109,40 +146,38 @@ def count_names(urls: DataFrame) -> dict[str, int]:
     hosts = (urls.select("host").distinct().select(F.explode(F.array_distinct(names(F.col("host")))).alias("name"))
              .groupBy("name").agg(F.count("*").alias("n")).where("n > 1"))
     paths = urls.select(F.explode(names(F.lower("path"))).alias("name")).groupBy("name").agg(F.count("*").alias("n"))
-    counts = Counter({r.name: r.n for r in hosts.union(paths).groupBy("name").agg(F.sum("n").alias("n")).collect()})
-    counts.update(dict.fromkeys(UNWANTED_WORDS, PRIOR_COUNT))
-    return dict(counts)
+    return (_filled(hosts.union(paths).select(_bucket(F.col("name")).alias("bucket"), "n"))
+            + count_table(dict.fromkeys(UNWANTED_WORDS, PRIOR_COUNT)))
 
 
 def learn_words(urls: DataFrame) -> WordModel:
     """Fit word counts and naive Bayes on every ``host`` and ``path``.
 
     URLs with an unwanted word are the examples of unwanted pages, all others
-    of wanted ones; words that keep such company then count as well. The model
-    holds each distinct word once, whatever the number of URLs.
+    of wanted ones; words that keep such company then count as well. Different
+    words may share a bucket, which is rare below a million words.
     """
     counts = count_names(urls)
     shared = urls.sparkSession.sparkContext.broadcast(WordModel(counts))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
+            # The last entry counts the pages.
+            seen = np.zeros((2, BUCKETS + 1), np.int64)
             for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
                 found = set(shared.value.words(host, path))
-                unwanted = not found.isdisjoint(_UNWANTED)
-                # The empty word counts the pages.
-                seen.update((word, unwanted) for word in found | {""})
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array([word for word, _ in seen], pa.string()),
-                "unwanted": pa.array([unwanted for _, unwanted in seen], pa.bool_()),
-                "n": pa.array(seen.values(), pa.int64())})
-
-    words: dict[bool, Counter] = {True: Counter(), False: Counter()}
-    for r in (urls.select("host", "path").mapInArrow(tally, "word string, unwanted boolean, n long")
-              .groupBy("word", "unwanted").agg(F.sum("n").alias("n")).collect()):
-        words[r.unwanted][r.word] = r.n
-    pages = Counter({kind: 1 + seen.pop("", 0) for kind, seen in words.items()})
-    return WordModel(counts, weigh_words(words, pages), math.log(pages[True] / pages[False]))
+                seen[int(found.isdisjoint(_UNWANTED)), [*{bucket(w) for w in found}, BUCKETS]] += 1
+            other, place = np.nonzero(seen)
+            yield pa.RecordBatch.from_pydict({"other": other > 0, "bucket": place, "n": seen[other, place]})
+
+    use_checkpoint_dir(urls.sparkSession)
+    tallied = urls.select("host", "path").mapInArrow(tally, "other boolean, bucket long, n long").groupBy("other", "bucket").agg(
+        F.sum("n").alias("n")).checkpoint()
+    pages = {r.other: r.n for r in tallied.where(F.col("bucket") == BUCKETS).collect()}
+    kinds = (1 + pages.get(False, 0), 1 + pages.get(True, 0))
+    words = tallied.where(F.col("bucket") < BUCKETS)
+    odds = weigh_words(_filled(words.where("not other")), _filled(words.where("other")), kinds)
+    return WordModel(counts, odds, math.log(kinds[0] / kinds[1]))
 
 
 def find_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]) -> str | None:
@@ -160,6 +195,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ``rules`` maps host and path in one string, such as ``example.net/en/``, to
     a verdict. Pages that no rule fits are judged by their words, learned from
     all URLs. A null or malformed URL has an empty host and path and is allowed.
+    Very long addresses are read whole, repeated rows come back repeated, and an
+    empty table gives no rows.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))

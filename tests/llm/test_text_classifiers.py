@@ -80,13 +80,30 @@ def test_words_are_counted_over_all_addresses(spark):
     assert sorted(r.page_id for r in blocked.collect()) == [7, 15_007, 30_007, 45_007]
     host, path = url_filter.url_parts(F.col("url"))
     model = url_filter.learn_words(urls.select(host.alias("host"), path.alias("path")))
-    assert (model.counts["bonus"], model.counts["en"], model.counts["example"]) == (4, 60_000, 2)
+    assert [model.counts[url_filter.bucket(w)] for w in ("bonus", "en", "example")] == [4, 60_000, 2]
 
 
 def test_names_are_split_into_words():
-    model = url_filter.WordModel({"green": 9, "garden": 9, "gard": 1, "tools": 5})
+    known = {"green": 9, "garden": 9, "gard": 1, "tools": 5, "middle": 5, "casino": 50, "poker": 50, "sex": 50, "es": 99}
+    model = url_filter.WordModel(url_filter.count_table(known))
     assert model.segment("greengardentools") == ("green", "garden", "tools")
     assert model.segment("") == () and model.segment("zzz") == ("zzz",)
+    assert model.segment("casinopoker") == ("casino", "poker")
+    assert all(model.segment(name) == (name,) for name in ("middlesex", "essex", "greengardenz"))
+
+
+def test_harmless_sites_stay_allowed(spark):
+    # Made-up addresses around real place names and words; those below /es/ make "es" a well-known word.
+    usual = [f"http://www.{a}{b}.example.com/es/{a}-{b}/{i}" for i, (a, b) in enumerate(
+        (a, b) for a in ("middle", "adult", "education", "garden") for b in ("school", "education", "town", "news") for _ in range(20))]
+    harmless = ["www.essex.gov.uk", "www.sussex.ac.uk", "middlesex.example.edu", "adulteducation.example.org", "pornic.fr",
+                "escorted-tours.example.com"]
+    unwanted = ["casino-win.example.com", "pokerslots.example.com", "free-bets.example.com", "spam-farm.example.com"]
+    long = "http://garden.example.com/" + "a" * 100_000
+    urls = [*[u for u in usual if "adult-" not in u], *[f"http://{h}/es/garden-news/7" for h in harmless + unwanted], long, long]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, {}).collect()
+    assert {r.host for r in found if r.verdict == "block"} == set(unwanted) and len(found) == len(urls)
 
 
 def test_given_addresses(spark, data_root):
