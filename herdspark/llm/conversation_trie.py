@@ -104,14 +104,14 @@ class Begun:
 
 def _shards(turns: DataFrame) -> DataFrame:
     """Every turn as two hashes and a size, in order, with its shard; written once so that shards stay as they are."""
+    use_checkpoint_dir(turns.sparkSession)
     role, body = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     rows = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long"), "turn", F.xxhash64(role, body).alias("one"),
-        F.xxhash64(F.lit("other"), body, role).alias("two"), F.octet_length(body).cast("long").alias("bytes"))
+        F.xxhash64(F.lit("other"), body, role).alias("two"), F.octet_length(body).cast("long").alias("bytes")).checkpoint()
     order = ["conv_id", F.col("turn").asc_nulls_first(), "one", "two"]
     tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, -(-rows.count() // SHARD_TURNS))
-    use_checkpoint_dir(turns.sparkSession)
     return (rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
             .select("conv_id", "one", "two", "bytes", F.spark_partition_id().cast("long").alias("shard")).checkpoint())
 
