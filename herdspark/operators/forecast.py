@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import nan_to_null
+from herdspark.operators.period import materialized, sized
 from herdspark.operators.triage import ANIMAL_KEY, resolve_animal_key
 
 SPAN_DAYS = 30
@@ -28,7 +29,7 @@ _RIDGE = 20.0
 
 def yield_spans(daily: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Per cow and 30-day span, mean yield and the state at its end; span 0 ends at the cutoff, -1 begins there."""
-    rows = resolve_animal_key(daily).join(cutoffs.select("farm_id", "cutoff"), "farm_id")
+    rows = resolve_animal_key(daily).join(sized(cutoffs.select("farm_id", "cutoff")), "farm_id")
     rows = rows.select(
         *ANIMAL_KEY, "days_in_milk", F.to_date("day").alias("date"), nan_to_null("milk_yield").alias("milk_yield"),
         F.floor((F.datediff("cutoff", F.to_date("day")) - 1) / SPAN_DAYS).cast("int").alias("span"),
@@ -62,7 +63,8 @@ def milk_yield_forecast(daily: DataFrame, cutoffs: DataFrame) -> DataFrame:
     ``cutoffs`` has ``farm_id`` and ``cutoff``. Only records before a farm's
     cutoff teach or feed the forecast; later ones only show the actual yield.
     """
-    spans = _described(yield_spans(daily, cutoffs))
+    # Written once: both the lessons and the forecast read the spans.
+    spans = _described(materialized(yield_spans(daily, cutoffs)))
     following = Window.partitionBy(*ANIMAL_KEY).orderBy(F.desc("span"))
     paired = spans.withColumn("next", F.when(F.lead("span").over(following) == F.col("span") - 1,
                                              F.lead("mean").over(following)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import exact, nan_to_null
+from herdspark.operators.period import materialized, sized
 from herdspark.operators.triage import ANIMAL_KEY, resolve_animal_key
 
 #: Days before and after an episode over which cell counts are compared.
@@ -30,19 +31,19 @@ def diversion_episodes(diversions: DataFrame, daily: DataFrame) -> DataFrame:
         F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").cast("int").alias("days"),
         F.sum("litres").cast("double").alias("diverted_milk")).drop("run")
     following = F.lead("first_day").over(Window.partitionBy(*ANIMAL_KEY).orderBy("first_day"))
-    episodes = episodes.withColumn("days_to_next", F.datediff(following, "last_day"))
+    episodes = materialized(episodes.withColumn("days_to_next", F.datediff(following, "last_day")))
     around = episodes.select(*ANIMAL_KEY, "first_day", F.explode(F.array(
         *[F.struct(F.lit("before").alias("side"), F.date_sub("first_day", n).alias("date")) for n in range(1, CELL_DAYS + 1)],
         *[F.struct(F.lit("after").alias("side"), F.date_add("last_day", n).alias("date")) for n in range(1, CELL_DAYS + 1)],
     )).alias("at")).select(*ANIMAL_KEY, "first_day", "at.side", "at.date")
-    counts = (resolve_animal_key(daily).groupBy(*ANIMAL_KEY, F.to_date("day").alias("date"))
-              .agg(F.sum(nan_to_null("cell_count")).alias("cells"), F.count(nan_to_null("cell_count")).alias("n")))
+    counts = resolve_animal_key(daily).select(
+        *ANIMAL_KEY, F.to_date("day").alias("date"), nan_to_null("cell_count").alias("cells")).where("cells is not null")
 
     def mean(side: str):
         own = F.col("side") == side
-        return F.try_divide(F.sum(F.when(own, F.col("cells"))), F.sum(F.when(own, F.col("n")))).alias(f"cells_{side}")
+        return F.avg(F.when(own, F.col("cells"))).alias(f"cells_{side}")
 
-    cells = around.join(counts, [*ANIMAL_KEY, "date"]).groupBy(*ANIMAL_KEY, "first_day").agg(mean("before"), mean("after"))
+    cells = counts.join(sized(around), [*ANIMAL_KEY, "date"]).groupBy(*ANIMAL_KEY, "first_day").agg(mean("before"), mean("after"))
     return episodes.join(cells, [*ANIMAL_KEY, "first_day"], "left").select(
         *ANIMAL_KEY, "first_day", "last_day", "days", "diverted_milk", "cells_before", "cells_after", "days_to_next")
 
@@ -57,10 +58,11 @@ def transition_cow_report(calvings: DataFrame, daily: DataFrame) -> DataFrame:
     once = calvings.groupBy(*key).agg(F.max("lactation").alias("lactation"), F.max("difficulty").alias("difficulty"))
     dates = once.withColumn("day_offset", F.explode(F.sequence(
         F.lit(-TRANSITION_DAYS), F.lit(TRANSITION_DAYS - 1)))).withColumn("date", F.date_add("calved_on", F.col("day_offset")))
-    means = (resolve_animal_key(daily).groupBy(*ANIMAL_KEY, F.to_date("day").alias("date"))
+    records = resolve_animal_key(daily).select(*ANIMAL_KEY, F.to_date("day").alias("date"), "dry_matter", "milk_yield")
+    means = (records.join(sized(dates), [*ANIMAL_KEY, "date"]).groupBy(*key, "lactation", "difficulty", "day_offset")
              .agg(F.avg(nan_to_null("dry_matter")).alias("dry_matter"), F.avg(nan_to_null("milk_yield")).alias("milk_yield")))
     before = F.col("day_offset") < 0
-    return dates.join(means, [*ANIMAL_KEY, "date"]).groupBy(*key, "lactation", "difficulty").agg(
+    return means.groupBy(*key, "lactation", "difficulty").agg(
         F.avg(F.when(before, F.col("dry_matter"))).alias("dry_matter_before"),
         F.avg(F.when(~before, F.col("dry_matter"))).alias("dry_matter_after"),
         F.avg(F.when(~before, F.col("milk_yield"))).alias("yield_after"),

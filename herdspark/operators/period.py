@@ -100,6 +100,16 @@ def materialized(periods: DataFrame) -> DataFrame:
     return periods.checkpoint(eager=True)
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """A narrow table (one row per farm, event or cow) written once, and broadcast to its joins if it is small.
+
+    The other side of a join then stays where it is: no farm's records meet in
+    one task. Beyond the counted limit the planner's join is used.
+    """
+    table = materialized(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_PERIODS else table
+
+
 def period_stats(periods: DataFrame) -> PeriodStats | None:
     """Bounds and size of a period table, from one scalar row on the driver.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import nan_to_null, safe_div, whole_half_up, zero_if_null
 from herdspark.functions.ordering import position_in_group, position_in_small_group
-from herdspark.operators.period import materialized, period_stats
+from herdspark.operators.period import bounds_filter, materialized, period_stats, sized
 
 ROBOT_PERIOD_DAYS = 31
 STATES = ("box", "idle", "wash", "fault")
@@ -346,6 +346,20 @@ def robot_hourly_load(visits: DataFrame, days: int = ROBOT_PERIOD_DAYS) -> DataF
     return agg.withColumn("visits_per_day", (F.col("milkings") + F.col("refusals")) / float(days))
 
 
+def cows_in_milk(daily: DataFrame) -> DataFrame:
+    """Cows with days in milk on their farm's newest date or the day before.
+
+    The scan reads the daily records from the day before the stalest farm's
+    newest date on.
+    """
+    newest = sized(daily.groupBy("farm_id").agg(F.to_date(F.max("day")).alias("newest")))
+    bounds = newest.agg(F.date_sub(F.min("newest"), 1).alias("lo"), F.date_add(F.max("newest"), 1).alias("hi")).first()
+    recent = daily.where(bounds_filter(daily, "day", bounds.lo, bounds.hi)) if bounds.lo else daily
+    return (recent.where(F.col("days_in_milk").isNotNull()).join(newest, "farm_id")
+            .where(F.to_date("day") >= F.date_sub("newest", 1))
+            .select("farm_id", F.coalesce("basic_animal_id", "alt_animal_id").alias("animal_id")).distinct())
+
+
 def overdue_milkings(visits: DataFrame, daily: DataFrame, animals: DataFrame, hours: float = 12) -> DataFrame:
     """Cows in milk that no robot of their farm has milked for more than ``hours``, and their refused tries since.
 
@@ -353,16 +367,12 @@ def overdue_milkings(visits: DataFrame, daily: DataFrame, animals: DataFrame, ho
     with the visits again, to count refusals.
     """
     key = ["farm_id", "animal_id"]
-    clock = visits.groupBy("farm_id").agg(F.max("ts").alias("now"))
+    clock = sized(visits.groupBy("farm_id").agg(F.max("ts").alias("now")))
     milked = (visits.where((F.col("refused") == F.lit(False)) & F.col("animal_id").isNotNull())
               .groupBy(*key).agg(F.max("ts").alias("last_milking")))
-    newest = daily.groupBy("farm_id").agg(F.to_date(F.max("day")).alias("newest"))
-    in_milk = (daily.where(F.col("days_in_milk").isNotNull()).join(newest, "farm_id")
-               .where(F.to_date("day") >= F.date_sub("newest", 1))
-               .select("farm_id", F.coalesce("basic_animal_id", "alt_animal_id").alias("animal_id")).distinct())
     since = F.timestamp_diff("MICROSECOND", F.col("last_milking"), F.col("now")) / 3.6e9
-    overdue = (milked.join(clock, "farm_id").withColumn("hours_since", since)
-               .where(F.col("hours_since") > F.lit(float(hours))).join(in_milk, key, "left_semi"))
+    overdue = sized(milked.join(clock, "farm_id").withColumn("hours_since", since)
+                    .where(F.col("hours_since") > F.lit(float(hours))).join(cows_in_milk(daily), key, "left_semi"))
     refusals = (visits.where(F.col("refused") == F.lit(True)).select(*key, "visit_id", "ts")
                 .join(overdue.select(*key, "last_milking"), key).where(F.col("ts") > F.col("last_milking"))
                 .groupBy(*key).agg(F.count_distinct("visit_id").alias("refusals_since")))

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
+from herdspark.operators.forecast import yield_spans
+from herdspark.operators.period import reporting_period
+from herdspark.operators.robots import cows_in_milk
 from herdspark.plans import reports
 
 
@@ -35,3 +39,21 @@ def test_no_report_evaluates_python_or_pairs_rows(spark, odd_dir):
         plan = _plan(getattr(reports, name)(spark, odd_dir))
         for bad in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_daily_records_are_not_gathered_by_farm(spark, data_root):
+    """Without automatic broadcasts, as with large tables, only tables of a counted size are sent to the records."""
+    tables = os.path.join(data_root, "sf0.01")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        daily = spark.read.parquet(f"{tables}/animal_daily.parquet")
+        cutoffs = reporting_period(daily).withColumnRenamed("period_start", "cutoff")
+        plans = [_plan(df) for df in (yield_spans(daily, cutoffs), cows_in_milk(daily),
+                                      reports.diversion_episodes(spark, tables), reports.transition_cow_report(spark, tables))]
+        for plan in plans:
+            assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\(farm_id#\d+, \d+\)", plan)
+            assert not any("date" in keys for keys in re.findall(r"SortMergeJoin \[(.*?)\]", plan))
+        assert "GreaterThanOrEqual(day" in cows_in_milk(daily)._jdf.queryExecution().simpleString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
