@@ -21,40 +21,94 @@ from herdspark.llm import text
 
 WINDOW_WORDS = 10
 #: Benchmark text broadcast at once; a larger benchmark is joined in blocks of this size.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: Pairs of word runs compared at once, to bound working memory.
+COMPARED_RUNS = 1 << 16
 _FILTER_BITS = np.uint64((1 << 22) - 1)
 
 
 @dataclass
-class Windows:
-    """The windows of one block of items; ``hashes`` has one row of word hashes per window."""
+class Words:
+    """Lower-case text and the place and hash of each of its words."""
 
-    items: list[list[int]]
-    words: list[tuple[bytes, ...]]
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     hashes: np.ndarray
-    sizes: np.ndarray
 
 
-def item_windows(items: list[tuple[int, str]], window_words: int) -> Windows:
-    """Every run of ``window_words`` words of each item; a shorter item is one window."""
-    owners: dict[tuple[bytes, ...], set[int]] = {}
-    for item_id, body in items:
-        data, offsets = text.utf8(pa.array([body], pa.large_string()))
-        starts, ends, _ = text.find_words(data, offsets)
-        lowered = text.ASCII_LOWER[data].tobytes()
-        words = [lowered[s:e] for s, e in zip(starts.tolist(), ends.tolist())]
-        for i in range(max(1, len(words) - window_words + 1) if words else 0):
-            owners.setdefault(tuple(words[i:i + window_words]), set()).add(item_id)
-    windows = list(owners)
-    sizes = np.array([len(w) for w in windows], np.int64)
-    flat = [w for window in windows for w in window]
-    lengths = np.array([len(w) for w in flat], np.int64)
-    ends = np.cumsum(lengths)
-    hashes = np.zeros((len(windows), window_words), np.uint64)
-    if windows:
-        data = np.frombuffer(b"".join(flat), np.uint8)
-        hashes[np.arange(window_words) < sizes[:, None]] = text.hash_words(data, ends - lengths, ends)
-    return Windows([sorted(owners[w]) for w in windows], windows, hashes, sizes)
+@dataclass
+class Windows:
+    """The distinct windows of one block of items, as runs of ``words``: first word and number of words.
+
+    ``shingles`` has one hash per word: with the next word, or alone where an
+    item is one word. The items of window w are ``items[bounds[w]:bounds[w + 1]]``.
+    """
+
+    words: Words
+    shingles: np.ndarray
+    first: np.ndarray
+    sizes: np.ndarray
+    items: np.ndarray
+    bounds: np.ndarray
+
+
+def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of several texts, and the first word of each text."""
+    starts, ends, first = text.find_words(data, offsets)
+    return Words(text.ASCII_LOWER[data], starts.astype(np.int32), ends.astype(np.int32), text.hash_words(data, starts, ends)), first
+
+
+def _steps(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... up to each count, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def same_words(a: Words, at_a: np.ndarray, b: Words, at_b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether two runs of words are equal, letter by letter, for many pairs of runs."""
+    same = np.ones(len(at_a), bool)
+    for low in range(0, len(at_a), COMPARED_RUNS):
+        part = slice(low, low + COMPARED_RUNS)
+        pair, step = np.repeat(np.arange(len(same))[part], sizes[part]), _steps(sizes[part])
+        word_a, word_b = at_a[pair] + step, at_b[pair] + step
+        length = a.ends[word_a] - a.starts[word_a]
+        alike = length == b.ends[word_b] - b.starts[word_b]
+        same[pair[~alike]] = False
+        pair, word_a, word_b, length = pair[alike], word_a[alike], word_b[alike], length[alike]
+        step = _steps(length)
+        differs = a.data[np.repeat(a.starts[word_a], length) + step] != b.data[np.repeat(b.starts[word_b], length) + step]
+        same[np.repeat(pair, length)[differs]] = False
+    return same
+
+
+def item_windows(ids: np.ndarray, bodies: pa.Array, window_words: int) -> Windows:
+    """Every run of ``window_words`` words of each item; a shorter item is one window. Equal windows are one."""
+    words, begin = read_words(*text.utf8(bodies))
+    length = np.diff(begin)
+    many = np.where(length > 0, np.maximum(length - window_words + 1, 1), 0)
+    first = (np.repeat(begin[:-1], many) + _steps(many)).astype(np.int32)
+    sizes = np.repeat(np.minimum(length, window_words), many).astype(np.int32)
+    shingles = np.append(shingle_hashes(words.hashes), np.zeros(min(1, len(words.hashes)), np.uint64))
+    alone = begin[:-1][length == 1]
+    shingles[alone] = words.hashes[alone]
+
+    key = sizes.astype(np.uint64)
+    for i in range(window_words):
+        inside = i < sizes
+        key[inside] = text.mix(key[inside] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[first[inside] + i])
+    _, leader, group = np.unique(key, return_index=True, return_inverse=True)
+    leader = leader[group]
+    equal = sizes == sizes[leader]
+    equal[equal] = same_words(words, first[equal], words, first[leader[equal]], sizes[equal])
+    leader[~equal] = np.flatnonzero(~equal)
+    distinct, window = np.unique(leader, return_inverse=True)
+    owner = np.repeat(ids, many)
+    order = np.lexsort((owner, window))
+    window, owner = window[order], owner[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (window[1:] != window[:-1]) | (owner[1:] != owner[:-1])
+    return Windows(words, shingles, first[distinct], sizes[distinct], owner[new],
+                   np.searchsorted(window[new], np.arange(len(distinct) + 1)).astype(np.int32))
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
@@ -78,15 +132,6 @@ class Lookup:
         return at[same], number[same]
 
 
-def _window_shingles(windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, window and offset of every shingle; a window of one word is its own shingle."""
-    pairs = shingle_hashes(windows.hashes.T).T if windows.hashes.shape[1] > 1 else windows.hashes[:, :0]
-    window, offset = np.nonzero(np.arange(pairs.shape[1]) < windows.sizes[:, None] - 1)
-    single = np.flatnonzero(windows.sizes == 1)
-    return (np.concatenate([pairs[window, offset], windows.hashes[single, 0]]),
-            np.concatenate([window, single]), np.concatenate([offset, np.zeros(len(single), np.int64)]))
-
-
 def _find_shingles(lookup: Lookup, hashes: np.ndarray, singles: bool) -> tuple[np.ndarray, np.ndarray]:
     """Where the known shingles stand among a chunk's words."""
     at, number = lookup.find(shingle_hashes(hashes)) if len(hashes) > 1 else (np.zeros(0, np.int64),) * 2
@@ -98,7 +143,7 @@ def _find_shingles(lookup: Lookup, hashes: np.ndarray, singles: bool) -> tuple[n
 
 def count_shingles(docs: DataFrame, windows: Windows) -> tuple[Lookup, np.ndarray]:
     """How often each benchmark shingle occurs in all documents."""
-    lookup = Lookup(_window_shingles(windows)[0])
+    lookup = Lookup(windows.shingles)
     shared = docs.sparkSession.sparkContext.broadcast((lookup, bool((windows.sizes == 1).any())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,36 +169,37 @@ class Matcher:
 
     def __init__(self, windows: Windows, lookup: Lookup, counts: np.ndarray):
         self.windows = windows
-        hashes, window, offset = _window_shingles(windows)
-        order = np.lexsort((hashes, counts[np.searchsorted(lookup.values, hashes)], window))
-        prefix = order[np.unique(window[order], return_index=True)[1]]
-        prefix = prefix[np.argsort(hashes[prefix], kind="stable")]
-        self.lookup = Lookup(hashes[prefix])
-        self.window, self.offset = window[prefix], offset[prefix]
-        self.first = np.searchsorted(hashes[prefix], self.lookup.values)
+        shingles, seen = windows.shingles, counts[np.searchsorted(lookup.values, windows.shingles)]
+        rarest = windows.first.copy()
+        for i in range(1, max(windows.sizes, default=0) - 1):
+            at = np.where(i < windows.sizes - 1, windows.first + i, rarest)
+            rarer = (seen[at] < seen[rarest]) | ((seen[at] == seen[rarest]) & (shingles[at] < shingles[rarest]))
+            rarest = np.where(rarer, at, rarest)
+        self.window = np.argsort(shingles[rarest], kind="stable").astype(np.int32)
+        prefix = shingles[rarest[self.window]]
+        self.offset = (rarest - windows.first)[self.window]
+        self.lookup = Lookup(prefix)
+        self.first = np.searchsorted(prefix, self.lookup.values)
         self.many = np.diff(np.append(self.first, len(prefix)))
         self.singles = bool((windows.sizes == 1).any())
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """First word of each text, and text, first word and window of every true occurrence."""
-        starts, ends, first = text.find_words(data, offsets)
-        hashes = text.hash_words(data, starts, ends)
-        at, number = _find_shingles(self.lookup, hashes, self.singles)
+        words, first = read_words(data, offsets)
+        at, number = _find_shingles(self.lookup, words.hashes, self.singles)
         repeat = self.many[number]
-        entry = np.repeat(self.first[number] - np.cumsum(repeat) + repeat, repeat) + np.arange(repeat.sum())
+        entry = np.repeat(self.first[number], repeat) + _steps(repeat)
         at, window = np.repeat(at, repeat) - self.offset[entry], self.window[entry]
         doc = np.searchsorted(first, at + self.offset[entry], "right") - 1
         fits = (at >= first[doc]) & (at + self.windows.sizes[window] <= first[doc + 1])
         at, window, doc = at[fits], window[fits], doc[fits]
-        same = np.ones(len(at), bool)
-        for i in range(self.windows.hashes.shape[1]):
+        own = self.windows.words.hashes
+        for i in range(max(self.windows.sizes, default=0)):
             inside = i < self.windows.sizes[window]
-            same &= ~inside | (hashes[np.minimum(at + i, len(hashes) - 1)] == self.windows.hashes[window, i])
-        at, window, doc = at[same], window[same], doc[same]
-        lowered = text.ASCII_LOWER[data].tobytes() if len(at) else b""
-        exact = [tuple(lowered[s:e] for s, e in zip(starts[a:a + len(words)].tolist(), ends[a:a + len(words)].tolist()))
-                 == words for a, words in zip(at.tolist(), (self.windows.words[w] for w in window.tolist()))]
-        exact = np.array(exact, bool)
+            same = ~inside
+            same[inside] = words.hashes[at[inside] + i] == own[self.windows.first[window[inside]] + i]
+            at, window, doc = at[same], window[same], doc[same]
+        exact = same_words(words, at, self.windows.words, self.windows.first[window], self.windows.sizes[window])
         return first, doc[exact], at[exact], window[exact]
 
 
@@ -178,7 +224,8 @@ def _search(docs: DataFrame, matcher: Matcher) -> DataFrame:
                     start, stop = at[own] - first[d], at[own] - first[d] + block.windows.sizes[window[own]]
                     spans[row + d] = [{"start": a, "stop": b} for a, b in
                                       sorted(set(zip(start.tolist(), stop.tolist())))]
-                    items[row + d] = sorted({i for w in set(window[own].tolist()) for i in block.windows.items[w]})
+                    known, bounds = block.windows.items, block.windows.bounds
+                    items[row + d] = sorted({i for w in np.unique(window[own]) for i in known[bounds[w]:bounds[w + 1]].tolist()})
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("body"), pa.array(words), pa.array(
                 spans, schema.field("spans").type), pa.array(items, schema.field("items").type)], schema=schema)
 
@@ -202,7 +249,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        windows = item_windows([(r.item_id, r.text) for r in part.collect()], window_words)
+        table = part.toArrow().combine_chunks()
+        bodies = pa.concat_arrays(table["text"].chunks) if len(table) else pa.array([], pa.string())
+        windows = item_windows(table["item_id"].to_numpy(), bodies, window_words)
         matched = _search(docs, Matcher(windows, *count_shingles(docs, windows)))
         found = matched if found is None else found.unionAll(matched)
     if blocks > 1:
