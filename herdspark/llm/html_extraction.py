@@ -12,6 +12,7 @@ an element's own lines reaches the threshold without its neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -48,12 +49,13 @@ SPREAD = 2.0
 
 class Element(NamedTuple):
     """An open element: why its text is left out (if it is), the element that holds its lines, and whether
-    it lies in a named container (1) or in an article (2)."""
+    it lies in a named container (1) or in an article (2), and the place of the nearest element around a block."""
 
     tag: str = ""
     left_out: str = ""
     holder: int = 0
     inside: int = 0
+    block: int = -1
 
 
 def is_beside(names: list[set[str]]) -> bool:
@@ -80,19 +82,26 @@ class LineParser(HTMLParser):
         self.lines: list[Line] = []
         self.line = Line()
         self.open: list[Element] = []
+        self.open_tags: Counter[str] = Counter()
+        self.holders: set[int] = set()
         self.count = 0
 
     def _break(self) -> None:
         if self.line.pieces:
             self.lines.append(self.line)
+            self.holders.add(self.line.holder)
             self.line = Line()
         self.line.holder = self.open[-1].holder if self.open else 0
 
     def _close_paragraph(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new list item the one before it."""
-        top = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag not in INLINE), None)
-        if top is not None and (self.open[top].tag == "p" or self.open[top].tag == tag == "li"):
-            del self.open[top:]
+        top = self.open[-1].block if self.open else -1
+        if top >= 0 and (self.open[top].tag == "p" or self.open[top].tag == tag == "li"):
+            self._close(top)
+
+    def _close(self, depth: int) -> None:
+        self.open_tags.subtract(x.tag for x in self.open[depth:])
+        del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.line.tags += 1
@@ -103,14 +112,14 @@ class LineParser(HTMLParser):
             if tag == "br" and self.line.pieces:
                 self.line.pieces.append(" ")
             return
-        _, left_out, holder, inside = self.open[-1] if self.open else Element()
+        _, left_out, holder, inside, block = self.open[-1] if self.open else Element()
         article = tag in ("article", "main")
         names = [{w.lower() for w in _NAME.findall(name)}
                  for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
         container = tag in SECTIONS and tag != "body" and any(name and name <= HOLDS_ARTICLE for name in names)
         # A form below text of the article is a part of the page, not around it.
         around = left_out in AROUND_PAGE and (article or (container and (
-            not inside or (inside == 1 and all(x.holder != holder for x in self.lines)))))
+            not inside or (inside == 1 and holder not in self.holders))))
         if tag == "main" or around:
             left_out = ""
         if not left_out and tag not in ("html", "body"):
@@ -128,15 +137,18 @@ class LineParser(HTMLParser):
             inside = 2
         elif container:
             inside = max(inside, 1)
-        self.open.append(Element(tag, left_out, holder, inside))
+        self.open.append(Element(tag, left_out, holder, inside, block if tag in INLINE else len(self.open)))
+        self.open_tags[tag] += 1
         if tag not in INLINE:
             self.line.holder = holder
 
     def handle_endtag(self, tag: str) -> None:
         self.line.tags += 1
-        depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
-        if depth is not None:
-            del self.open[depth:]
+        if self.open_tags[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth].tag != tag:
+                depth -= 1
+            self._close(depth)
         if tag not in INLINE:
             self._break()
 
@@ -162,7 +174,7 @@ def smooth(values: np.ndarray, spread: float = SPREAD) -> np.ndarray:
 
 def threshold(values: np.ndarray) -> float:
     """Between the low and the high cluster of the values (two means), at most a third of the high one's mean."""
-    cut = values.mean()
+    cut = min(values.mean(), values.max())
     for _ in range(20):
         low, high = values[values < cut], values[values >= cut]
         if not len(low) or (middle := (low.mean() + high.mean()) / 2) == cut:
@@ -191,7 +203,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     White space within a block becomes one space, and blocks are joined by one
     space in page order. Broken markup is read as far as it goes; repeated rows
-    come back repeated.
+    come back repeated, and an empty table gives none.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

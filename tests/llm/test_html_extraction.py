@@ -1,11 +1,12 @@
 """Main text of web pages; the pages here are made up for the tests."""
 
 import re
+import time
 from html import unescape
 
 import pytest
 
-from herdspark.llm.html_extraction import extract_text, main_text
+from herdspark.llm.html_extraction import LineParser, extract_text, main_text
 
 BODY = " ".join(["A sentence of the article with some more words in it."] * 6)
 
@@ -82,3 +83,44 @@ def test_layouts(page):
 ])
 def test_a_form_or_menu_around_the_page(page):
     assert main_text(f"<body>{page.format(CONTENT)}</body>") == f"Title {BODY} Short. {BODY}"
+
+
+LINKS = "".join(f"<a href=/{i}>Topic {i}</a> " for i in range(8))
+LIST = "<ul>" + "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(8)) + "</ul>"
+STORIES = "".join(f"<div><a href=/{i}><b>Another story with quite a title</b></a> <i>3 May</i></div>" for i in range(5))
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class=a1><div class=b1>{LINKS}</div><div class=b2>ARTICLE</div><div class=b3>{LIST}</div></div>",
+    f"<table><tr><td>{LIST}</td><td>ARTICLE</td><td>{LINKS}</td></tr></table>",
+    f"<section>{LIST}</section><section>ARTICLE</section><section>{STORIES}</section>",
+    f"{LIST}<div>ARTICLE</div>{LIST}",
+    f"<div>{LIST}</div>ARTICLE<div>{LIST}</div>",
+    f"<div><div>{STORIES}</div><div>ARTICLE</div></div>",
+    f"<div class=x><div class=y><div class=z>ARTICLE</div></div><div class=y>{LINKS}</div></div>",
+    f"<div><span>{LINKS}</span></div><div><div>ARTICLE</div></div><div><small>Imprint</small> <small>Contact</small></div>",
+    "<div>" + "<p><a href=1>One</a> | <a href=2>Two</a></p>" * 5 + "</div><div>ARTICLE</div>",
+    "<div>ARTICLE</div><table>" + "<tr><td><a href=1>Mon</a></td><td><b>12</b></td></tr>" * 10 + "</table>",
+    f"<div><div>{LIST}</div></div><blockquote>ARTICLE</blockquote>",
+    f"<div><img src=1><b>Brand</b></div><div>{LINKS}</div><div>ARTICLE</div><div><b>Brand</b> <i>Street 5</i></div>",
+])
+def test_ratios_find_the_article_where_names_say_nothing(page):
+    html = f"<body>{page.replace('ARTICLE', CONTENT)}</body>"
+    expected = f"Title {BODY} Short. {BODY}"
+    assert main_text(html) == expected
+    parser = LineParser()
+    parser.feed(html)
+    assert " ".join(body for body, _, _ in parser.finish()) != expected
+
+
+@pytest.mark.parametrize("page", ["<div>{}</i>", "<i><p>x{}</p>", "<b>{}</p>", "<form>{}<div class=post>x"])
+def test_broken_markup_takes_time_in_proportion(page):
+    """A search through all open tags for each of these would take minutes."""
+    before, after = page.split("{}")
+    start = time.process_time()
+    main_text(before * 50_000 + after * 50_000)
+    assert time.process_time() - start < 10
+
+
+def test_empty_table(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
