@@ -9,6 +9,7 @@ table, and each round brings back only the totals per language and topic.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -166,6 +167,10 @@ def describe(topics: Topics, spark: SparkSession) -> Column:
     return described("text", "lang")
 
 
+#: Largest distance from a language's or topic's target share that passes without a warning.
+TOLERANCE = 1e-3
+
+
 def rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], share: float,
          rounds: int = 500, start: np.ndarray | None = None) -> np.ndarray:
     """Token weight of each stratum (they sum to 1) that meets every margin's target shares.
@@ -226,7 +231,10 @@ def calibrate(strata: DataFrame, share: float, evenness: float, targets: dict[st
 
     A stratum's probability is its source's level times its language's and
     topic's pull, at most 1. Each round finds every source's level for the
-    present pulls and rakes the pulls to the totals that come out.
+    present pulls and rakes the pulls to the totals that come out. Sources meet
+    their targets exactly; a language or topic that misses its own by more than
+    ``TOLERANCE`` of all kept tokens, as where targets contradict each other,
+    gives a warning.
     """
     grid = strata.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).orderBy("lang", "topic").collect()
     tokens = np.array([r.tokens for r in grid], float)
@@ -270,6 +278,10 @@ def calibrate(strata: DataFrame, share: float, evenness: float, targets: dict[st
             break
         last, pull = kept, pull * np.divide(aimed, kept, out=np.ones_like(kept), where=kept > 0)
         pull = pull / pull.max()
+    for name, (value, target) in zip(("lang", "topic"), margins):
+        gap = np.abs(np.bincount(value, kept, len(target)) - target).max()
+        if gap > TOLERANCE:
+            warnings.warn(f"The mixture misses a target of {name} by {gap:.1%} of the tokens kept.", stacklevel=3)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,6 +47,14 @@ def test_documents_stay_where_no_language_is_named(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
 
 
+def test_missing_languages_are_named(spark):
+    rows = [("the house and the garden", "en"), ("das haus und der garten", "de"), ("der garten", None), ("the house", None), ("das", "xx")]
+    docs = spark.createDataFrame([(i, t, lang, "a") for i, (t, lang) in enumerate(rows)], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert [r.lang for r in kept.orderBy("doc_id").collect()] == ["en", "de", "de", "en", "xx"]
+
+
 def test_one_row_of_each_group_stays(spark, data_root):
     texts = ["the quick brown fox jumps over the lazy dog", "a garden full of green and yellow flowers", "one more text of its own kind"]
     passage = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").where("length(text) > 100").first().text

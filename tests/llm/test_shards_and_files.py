@@ -1,6 +1,7 @@
 """Shards of equal bytes, token files and mixtures."""
 
 import time
+import warnings
 from collections import defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from herdspark.llm import mixing, sharding, token_files
-from herdspark.session import run_folder
+from herdspark.session import run_folder, use_checkpoint_dir
 
 DOCS = "doc_id long, text string"
 
@@ -115,6 +116,17 @@ def test_mixture_of_the_documents(spark, data_root):
     assert abs(drawn / expected.sum() - 1) < 0.1
 
 
+def test_targets_that_contradict_each_other_give_a_warning(spark):
+    """Every English document is on the first topic, so the two cannot have different shares."""
+    use_checkpoint_dir(spark)
+    strata = spark.createDataFrame([("a", "en", 0, 100), ("a", "de", 1, 100)], "source string, lang string, topic int, tokens long")
+    with pytest.warns(UserWarning, match="misses a target"):
+        mixing.calibrate(strata, 0.3, 1.0, {"lang": {"en": 0.8, "de": 0.2}})
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        mixing.calibrate(strata, 0.3, 1.0, {})
+
+
 def test_mixture_of_odd_rows(spark):
     schema = "doc_id long, text string, source string, lang string, topic string, probability string"
     rows = [(1, None, None, None, "x", "y"), (2, "", "a", None, None, None), (None, "some words", None, "en", None, None)]

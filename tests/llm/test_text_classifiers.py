@@ -3,6 +3,11 @@
 The short texts and the addresses are made up for the tests.
 """
 
+import math
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from herdspark.llm import language_id, quality, queries, url_filter
@@ -16,6 +21,26 @@ def test_language_on_held_out_documents(spark, data_root):
     assert row.right > 0.98 and row[1] >= 0 and row[2] <= 1
 
 
+def test_language_against_plain_naive_bayes(spark):
+    texts = {"en": ["the house and the garden", "a small house"], "de": ["das Haus und der Garten", "ein kleines Haus, 3 Katzen"]}
+
+    def trigrams(body):
+        letters = "".join(c.lower() if c.isalpha() else " " for c in f" {body} ")
+        return [letters[i - 1:i + 2] for i in range(1, len(letters) - 1) if letters[i] != " "]
+
+    counts = {lang: Counter(g for body in bodies for g in trigrams(body)) for lang, bodies in texts.items()}
+    schema = "doc_id long, text string, lang string"
+    model = language_id.learn(spark.createDataFrame([(i, t, lang) for lang, some in texts.items() for i, t in enumerate(some)], schema))
+    asked = ["und the house", "garten", "small cats", "Ein Haus? A house!", "zzz"]
+    found = language_id.identify(spark.createDataFrame([(i, t, None) for i, t in enumerate(asked)], schema), *model)
+    for r in found.collect():
+        logs = {lang: sum(math.log((n[g] + 0.5) / (n.total() + 0.5 * language_id.BUCKETS)) for g in trigrams(r.text))
+                for lang, n in counts.items()}
+        best = max(sorted(logs), key=logs.get)
+        assert r.lang_pred == best
+        assert math.isclose(r.score, 1 / sum(math.exp(x - logs[best]) for x in logs.values()), rel_tol=1e-4)
+
+
 def test_language_of_odd_texts(spark):
     schema = "doc_id long, text string, lang string, score string"
     train = [(i, t, lang, None) for i, (t, lang) in enumerate(
@@ -42,6 +67,23 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert abs(rows.score.mean() - rows.quality.mean()) < 0.05
 
 
+def test_pooled_vectors_against_a_plain_mean():
+    vectors = np.random.default_rng(5).normal(size=(quality.BUCKETS, quality.DIMENSIONS)).astype(np.float32)
+    texts = ["one two three two", None, "four", "", "five one"]
+    for body, pooled in zip(texts, quality.pool(pa.array(texts), vectors)):
+        words = [quality.pool(pa.array([w]), vectors)[0][:quality.DIMENSIONS] for w in (body or "").split()]
+        mean = sum(words) / len(words) if words else np.zeros(quality.DIMENSIONS)
+        agree = sum(float(a @ b) for a, b in zip(words, words[1:])) / max(len(words), 1)
+        assert np.allclose(pooled, [*mean, np.linalg.norm(mean), agree], atol=1e-4)
+
+
+def test_empty_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert quality.score_quality(none, *quality.learn(none, labels)).count() == 0
+    assert language_id.identify(none, *language_id.learn(none)).count() == 0
+
+
 def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "!!!"), (4, "w " * 300_000), (4, "w")], "doc_id long, text string")
     labels = spark.createDataFrame([(3, 0), (4, 1), (9, 1), (1, None)], "doc_id long, quality int")
