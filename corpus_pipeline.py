@@ -20,15 +20,16 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter.
+    """Drop documents whose language cannot be told (those without a letter), and name it where it is missing.
 
     All others stay, also where no document names its language to learn from.
     """
     languages, model = language_id.learn(docs)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = F.col("_row").withField("lang", F.coalesce("_row.lang", "lang_pred"))
     return (language_id.identify(_wrapped(docs), languages, model)
-            .where(F.col("lang_pred") != language_id.UNKNOWN).select("_row.*"))
+            .where(F.col("lang_pred") != language_id.UNKNOWN).select(named.alias("_row")).select("_row.*"))
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
