@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions.numeric import exact, nan_to_null
@@ -51,16 +51,25 @@ def diversion_episodes(diversions: DataFrame, daily: DataFrame) -> DataFrame:
 def transition_cow_report(calvings: DataFrame, daily: DataFrame) -> DataFrame:
     """Per calving, dry-matter intake before and after it and the rise in yield, day by day.
 
-    Every calving asks for its own 42 dates by an equality join with the daily
-    records, so a record can serve two calvings and nothing else is multiplied.
+    The calendar is cut into spans as long as the weeks around a calving, which
+    then lie in two of them at most. Calvings and daily records meet in an
+    equality join on cow and span, so a record can serve two calvings and no
+    calving is repeated for each of its dates.
     """
     key = [*ANIMAL_KEY, "calved_on"]
+
+    def span(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / (2 * TRANSITION_DAYS))
+
     once = calvings.groupBy(*key).agg(F.max("lactation").alias("lactation"), F.max("difficulty").alias("difficulty"))
-    dates = once.withColumn("day_offset", F.explode(F.sequence(
-        F.lit(-TRANSITION_DAYS), F.lit(TRANSITION_DAYS - 1)))).withColumn("date", F.date_add("calved_on", F.col("day_offset")))
-    records = resolve_animal_key(daily).select(*ANIMAL_KEY, F.to_date("day").alias("date"), "dry_matter", "milk_yield")
-    means = (records.join(sized(dates), [*ANIMAL_KEY, "date"]).groupBy(*key, "lactation", "difficulty", "day_offset")
-             .agg(F.avg(nan_to_null("dry_matter")).alias("dry_matter"), F.avg(nan_to_null("milk_yield")).alias("milk_yield")))
+    spans = once.withColumn("span", F.explode(F.array_distinct(F.array(
+        span(F.date_sub("calved_on", TRANSITION_DAYS)), span(F.date_add("calved_on", TRANSITION_DAYS - 1))))))
+    records = resolve_animal_key(daily).withColumn("date", F.to_date("day")).select(
+        *ANIMAL_KEY, "date", span(F.col("date")).alias("span"), "dry_matter", "milk_yield")
+    near = (records.join(sized(spans), [*ANIMAL_KEY, "span"]).withColumn("day_offset", F.datediff("date", "calved_on"))
+            .where(F.col("day_offset").between(-TRANSITION_DAYS, TRANSITION_DAYS - 1)))
+    means = near.groupBy(*key, "lactation", "difficulty", "day_offset").agg(
+        F.avg(nan_to_null("dry_matter")).alias("dry_matter"), F.avg(nan_to_null("milk_yield")).alias("milk_yield"))
     before = F.col("day_offset") < 0
     return means.groupBy(*key, "lactation", "difficulty").agg(
         F.avg(F.when(before, F.col("dry_matter"))).alias("dry_matter_before"),

@@ -6,7 +6,7 @@ import os
 import re
 
 from herdspark.operators.forecast import yield_spans
-from herdspark.operators.period import reporting_period
+from herdspark.operators.period import reporting_period, sized
 from herdspark.operators.robots import cows_in_milk
 from herdspark.plans import reports
 
@@ -57,3 +57,11 @@ def test_daily_records_are_not_gathered_by_farm(spark, data_root):
         assert "GreaterThanOrEqual(day" in cows_in_milk(daily)._jdf.queryExecution().simpleString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_only_small_tables_are_broadcast_whatever_the_planner_expects(spark):
+    def plan(rows):
+        return _plan(spark.range(10).join(sized(spark.range(rows)), "id"))
+
+    assert "BroadcastHashJoin" in plan(1_000)
+    assert "Broadcast" not in plan(300_000)
