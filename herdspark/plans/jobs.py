@@ -22,7 +22,7 @@ from herdspark.schemas import (
     ANIMAL_DAILY, COWS_TABLE, DAILY_HISTORY, MONTHLY_PRODUCTION, ROBOT_VISITS, STATE_HISTORY, TRIAGE_BACKFILL,
 )
 from herdspark.session import use_checkpoint_dir
-from herdspark.sources.versions import read_newest, write_version
+from herdspark.sources.versions import read_newest, write_version, written_partitions
 
 HISTORY_COLUMNS = [f.name for f in DAILY_HISTORY.fields]
 # Column order used to pick one row among same-key rows (greatest wins).
@@ -68,13 +68,20 @@ def _with_month(history: DataFrame) -> DataFrame:
     return history.withColumn("month", F.date_format("day", "yyyy-MM"))
 
 
+#: What a rerun or merge replaces as one; loaded records also have a folder for each.
 HISTORY_PARTITION = ["farm_id", "month"]
+#: Folders of merged histories: their number, and so the time to write them, does not grow with the farms.
+MERGED_PARTITION = ["month"]
 HISTORY_TABLE = T.StructType([*DAILY_HISTORY.fields, T.StructField("month", T.StringType())])
 
 
-def write_daily_history(history: DataFrame, path: str) -> None:
-    """Replace the farm-months of ``history`` in the daily history table."""
-    write_version(_with_month(history), path, HISTORY_PARTITION, HISTORY_PARTITION)
+def write_daily_history(history: DataFrame, path: str, partitions: list[str] = MERGED_PARTITION) -> None:
+    """Replace the farm-months of ``history`` in the daily history table.
+
+    ``partitions`` names the folders of a new table; an existing one keeps its own.
+    """
+    write_version(_with_month(history), path, HISTORY_PARTITION,
+                  written_partitions(history.sparkSession, path, partitions))
 
 
 def read_daily_history(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +104,7 @@ def ingest_animal_daily(spark: SparkSession, source_path: str, history_path: str
     """
     raw = spark.read.schema(ANIMAL_DAILY).parquet(source_path)
     history, quarantine = clean_daily(raw)
-    write_daily_history(history, history_path)
+    write_daily_history(history, history_path, HISTORY_PARTITION)
     _overwrite_partitions(quarantine, quarantine_path, ["farm_id"])
     return IngestResult(history_path, quarantine_path)
 
@@ -141,7 +148,7 @@ def upsert_daily_history(spark: SparkSession, history_path: str, batch: DataFram
     """Merge a synced batch into the keyed history table; returns the touched (farm, month) pairs.
 
     The table holds one row per (farm, animal, day) (see :func:`keyed_history`).
-    Only partitions the batch touches are read, and written anew beside the old ones.
+    Only months the batch touches are read; its farm-months are written anew beside the old ones.
     """
     use_checkpoint_dir(spark)
     batch = _with_month(batch.select(*MERGE_ORDER)).checkpoint()

@@ -34,6 +34,18 @@ def next_version(spark: SparkSession, path: str) -> str:
     return f"{number:012d}-{uuid.uuid4().hex[:8]}"
 
 
+def written_partitions(spark: SparkSession, path: str, default: list[str]) -> list[str]:
+    """The partition columns of the rows already at ``path``, which later versions must share, else ``default``."""
+    try:
+        # The columns found in folder names follow those of the given schema.
+        found = spark.read.schema("value int").parquet(f"{path}/rows").columns[1:]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return default
+    return [name for name in found if name != "version"] or default
+
+
 def write_version(rows: DataFrame, path: str, groups: list[str], partitions: list[str],
                   covered: DataFrame | None = None) -> None:
     """Write ``rows`` as the newest version of their groups.
