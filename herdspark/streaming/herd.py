@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from herdspark.functions.nested import nan_to_null
 from herdspark.operators.period import materialized, period_stats, reporting_period
 from herdspark.operators.triage import TRIAGE_COLUMNS, cow_triage
-from herdspark.plans.jobs import HISTORY_PARTITION, rebalanced, touched_partitions
+from herdspark.plans.jobs import HISTORY_PARTITION, MERGED_PARTITION, rebalanced, touched_partitions
 from herdspark.sources.tables import stream_path
-from herdspark.sources.versions import read_newest, write_version
+from herdspark.sources.versions import read_newest, write_version, written_partitions
 from herdspark.schemas import ANIMAL_DAILY, ANIMALS, COWS_TABLE, MILK_DIVERSIONS, ROBOT_SCORES
 from herdspark.session import use_checkpoint_dir
 from herdspark.streaming.sinks import epoch_sink, kept, read_epochs, table_or_empty, write_epoch
@@ -101,7 +101,7 @@ def _history_merger(history: str, quarantine: str):
         current = touched_partitions(read_history(spark, history), fresh.select("farm_id", "month").distinct())
         merged = _greatest_per_key(current.select(*UPSERT_COLUMNS).unionByName(fresh.select(*UPSERT_COLUMNS)))
         write_version(merged.withColumn("month", F.date_format("day", "yyyy-MM")), history,
-                      HISTORY_PARTITION, HISTORY_PARTITION)
+                      HISTORY_PARTITION, written_partitions(spark, history, MERGED_PARTITION))
 
     return merge
 
