@@ -40,6 +40,28 @@ def test_ingest_keeps_every_row_once(spark, odd_dir):
     assert history.where(F.greatest(*[F.isnan(c).cast("int") for c in doubles]) == 1).count() == 0
 
 
+def test_small_folders_stay_whole_in_large_tables(spark):
+    """Shuffle partitions over the advisory size do not split a farm's day into several files."""
+    out = tempfile.mkdtemp(prefix="folders-")
+    spark.range(0, 24_000, numPartitions=6).select(
+        F.col("id").alias("visit_id"), F.format_string("farm%d", F.col("id") % 4).alias("farm_id"),
+        F.expr("timestamp_ntz '2024-06-01 08:00:00' + make_interval(0, 0, 0, CAST(id % 15 AS INT))").alias("ts"),
+        F.rand(1).alias("litres"), F.lit(False).alias("refused")).write.parquet(f"{out}/raw")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        jobs.ingest_robot_visits(spark, f"{out}/raw", f"{out}/visits", f"{out}/quarantine")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(glob.glob(f"{out}/visits/farm_id=*/day=*")) == 60
+    assert len(glob.glob(f"{out}/visits/farm_id=*/day=*/*.parquet")) == 60
+    assert jobs.read_visit_history(spark, f"{out}/visits").count() == 24_000
+
+
 def test_export_round_trip_keeps_nulls(spark, odd_dir):
     t = FarmTables(spark, odd_dir)
     cows = triage.cow_triage(t.animal_daily, t.animals, t.robot_scores, t.milk_diversions)
