@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from herdspark.schemas import (
     ANIMAL_DAILY, COWS_TABLE, DAILY_HISTORY, MONTHLY_PRODUCTION, ROBOT_VISITS, STATE_HISTORY, TRIAGE_BACKFILL,
 )
 from herdspark.session import use_checkpoint_dir
-from herdspark.sources.versions import read_newest, rebalanced, write_version, written_partitions
+from herdspark.sources.versions import read_newest, rebalanced, write_arranged, write_version, written_partitions
 
 HISTORY_COLUMNS = [f.name for f in DAILY_HISTORY.fields]
 # Column order used to pick one row among same-key rows (greatest wins).
@@ -115,10 +115,32 @@ def merge_daily(history: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_b.{c}").alias(c) for c in MERGE_ORDER])
 
 
+#: Parts of a month, by cow, that :func:`keyed_history` deals to the tasks: each writes a file.
+MONTH_PARTS = 16
+
+
+def _keyed_by_month(rows: DataFrame) -> DataFrame:
+    """The greatest row of each (farm, animal, day) with its month, whole parts of a month in each task."""
+    parts = (_with_month(rows.select(*MERGE_ORDER))
+             .withColumn("_part", F.pmod(F.hash("farm_id", "animal_id"), F.lit(MONTH_PARTS)))
+             .repartition("month", "_part"))
+    same_day = Window.partitionBy("month", "_part", *DAILY_KEY).orderBy(
+        *[F.desc_nulls_last(c) for c in MERGE_ORDER if c not in DAILY_KEY])
+    return (parts.withColumn("_place", F.row_number().over(same_day)).where(F.col("_place") == 1)
+            .select(*MERGE_ORDER, "month"))
+
+
 def keyed_history(rows: DataFrame) -> DataFrame:
     """History rows reduced to one row per (farm, animal, day): the greatest."""
-    best = rows.groupBy(*DAILY_KEY).agg(F.max(F.struct(*MERGE_ORDER)).alias("_b"))
-    return best.select(*[F.col(f"_b.{c}").alias(c) for c in MERGE_ORDER])
+    return _keyed_by_month(rows).drop("month")
+
+
+def start_merged_history(rows: DataFrame, path: str) -> None:
+    """Write a new history table for merges from ``rows``, reduced as by :func:`keyed_history`.
+
+    One shuffle serves both the reduction and the folders, a month each.
+    """
+    write_arranged(_keyed_by_month(rows), path, HISTORY_PARTITION, MERGED_PARTITION)
 
 
 #: (farm, month) pairs that are broadcast; more are joined as the planner sees fit.

@@ -72,9 +72,15 @@ def write_version(rows: DataFrame, path: str, groups: list[str], partitions: lis
     lists all groups that this run computed; without it, those in ``rows``. A
     run that stops before it lists them leaves the table as it was.
     """
+    write_arranged(rebalanced(rows, partitions), path, groups, partitions, covered)
+
+
+def write_arranged(rows: DataFrame, path: str, groups: list[str], partitions: list[str],
+                   covered: DataFrame | None = None) -> None:
+    """:func:`write_version` for rows whose tasks hold few folders each already: they are not shuffled again."""
     version = next_version(rows.sparkSession, path)
     target = f"{path}/rows/version={version}"
-    rebalanced(rows, partitions).write.partitionBy(*partitions).parquet(target)
+    rows.write.partitionBy(*partitions).parquet(target)
     if covered is None:
         covered = rows.sparkSession.read.schema(_declared(rows.schema, partitions)).parquet(target)
     (covered.select(*groups).distinct().withColumn("version", F.lit(version))
