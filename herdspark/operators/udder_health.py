treatment_outcome: compute and shuffle each cow's dates once

Symptom: treatment_outcome shuffled 502 MB for 60 MB of tables (3.5 million daily records, 61,000 treatments).
Evidence: The daily means per cow were computed three times, each time with two shuffles, because each join with the treatments read other columns of them.
Fix: Both joins now read the same columns, so Spark reuses the shuffled dates, and a treatment keeps its columns instead of being joined again with each result.
Effect: at 1 GB of input CPU 1295 -> 755 s, shuffle 5.37 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.50 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6059 -> 3825 s, shuffle 33.35 -> 17.19 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.04 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1281 -> 876 s, shuffle 4.92 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.50 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -6,6 +6,8 @@ records that were synced twice change nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,26 +45,29 @@ def treatment_outcome(diversions: DataFrame, daily: DataFrame) -> DataFrame:
 
     ``cells_recovered`` is NULL while that cannot be told: the 30 days are not
     over, or no cells were measured in them. A cow's treatments are joined with
-    her dates, once to see cells and the usual yield, once to find its return.
+    her dates, once to see her usual yield, once to find its return. Both joins
+    read the same columns of the dates, so these are computed and shuffled once.
     """
     episodes = diversion_episodes(diversions, daily).select(*EPISODE, "last_day", "cells_before")
-    dates = cow_dates(daily, "cell_count", "milk_yield")
+    dates = cow_dates(daily, "cell_count", "milk_yield").where("date is not null")
     after, days = F.col("date") > F.col("last_day"), _days_since("date", "last_day")
     usual = F.col("date").between(F.date_sub("first_day", USUAL_DAYS), F.date_sub("first_day", 1))
+
     seen = episodes.join(dates, ANIMAL_KEY).where(after | usual).groupBy(*EPISODE).agg(
         F.min(F.when(after & (F.col("cell_count") < LOW_CELLS), days)).alias("days_to_low_cells"),
-        F.count_if(after & (days <= RECOVERY_DAYS) & F.col("cell_count").isNotNull()).alias("measured"),
         F.avg(F.when(usual, F.col("milk_yield"))).alias("yield_before"))
-    back = (episodes.join(seen.where("yield_before is not null").select(*EPISODE, "yield_before"), EPISODE)
-            .join(dates.select(*ANIMAL_KEY, "date", "milk_yield"), ANIMAL_KEY)
-            .where(after & (F.round("milk_yield", 3) >= F.round("yield_before", 3)))
-            .groupBy(*EPISODE).agg(F.min(days).alias("days_to_yield")))
     newest = daily.groupBy("farm_id").agg(F.to_date(F.max("day")).alias("newest"))
-    unknown = (_days_since("newest", "last_day") < RECOVERY_DAYS) | (F.coalesce("measured", F.lit(0)) == 0)
+    treated = episodes.join(seen, EPISODE, "left").join(newest, "farm_id", "left")
+    same_cow = [F.col(f"treated.{c}") == F.col(f"dates.{c}") for c in ANIMAL_KEY]
+    back = (treated.alias("treated").join(dates.alias("dates"), reduce(Column.__and__, same_cow, after), "left")
+            .groupBy(*[F.col(f"treated.{c}").alias(c) for c in treated.columns]).agg(
+                F.count_if((days <= RECOVERY_DAYS) & F.col("cell_count").isNotNull()).alias("measured"),
+                F.min(F.when(F.round("milk_yield", 3) >= F.round("yield_before", 3), days)).alias("days_to_yield")))
+    unknown = (_days_since("newest", "last_day") < RECOVERY_DAYS) | (F.col("measured") == 0)
     recovered = F.when(F.col("days_to_low_cells") <= RECOVERY_DAYS, True).when(~unknown, False)
-    return (episodes.join(seen, EPISODE, "left").join(back, EPISODE, "left").join(newest, "farm_id", "left").select(
+    return back.select(
         *EPISODE, "last_day", "cells_before", recovered.alias("cells_recovered"), "days_to_low_cells",
-        "yield_before", "days_to_yield"))
+        "yield_before", "days_to_yield")
 
 
 def treatment_recovery_curve(diversions: DataFrame, daily: DataFrame) -> DataFrame:

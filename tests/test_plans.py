@@ -59,6 +59,22 @@ def test_daily_records_are_not_gathered_by_farm(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def _scans_of_daily_records(spark, df):
+    """Scans in the plan that ran, without automatic broadcasts, as with large tables."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.collect()
+        return _plan(df).split("== Initial Plan ==")[0].count("animal_daily.parquet")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_dates_of_treated_cows_are_computed_once(spark, odd_dir):
+    """The daily records are read for cells around treatments, for the cows' dates and for each farm's newest day."""
+    assert _scans_of_daily_records(spark, reports.treatment_outcome(spark, odd_dir)) == 3
+
+
 def test_only_small_tables_are_broadcast_whatever_the_planner_expects(spark):
     def plan(rows):
         return _plan(spark.range(10).join(sized(spark.range(rows)), "id"))
