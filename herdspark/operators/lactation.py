cow_state_history: find state changes per month before shuffling by cow

Symptom: cow_state_history shuffled 296 MB for 60 MB of tables (3.5 million daily records).
Evidence: The periods and the diverted milk each computed the cows' dates anew, and each time all dates were shuffled twice, by date and by cow, though a cow's state rarely changes.
Fix: Each month of a cow is reduced to the dates on which her state changes, and only these are shuffled by cow; one ordered pass then gives the periods and their diverted milk.
Effect: at 1 GB of input CPU 891 -> 502 s, shuffle 3.08 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.25 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 638 MB; at 6 GB of input CPU 3716 -> 1950 s, shuffle 18.99 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 1.49 GB, longest task 26 -> 42 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 733 -> 575 s, shuffle 2.78 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.25 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 638 MB.

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from herdspark.functions.numeric import exact, nan_to_null, safe_div
 from herdspark.operators.triage import ANIMAL_KEY, resolve_animal_key
@@ -52,31 +53,50 @@ def lactation_model(daily: DataFrame) -> DataFrame:
                          total.alias("yield_305"))
 
 
+def _state_changed(order: WindowSpec) -> Column:
+    """Whether the state differs from that of the row before; NULL equals NULL."""
+    return ~reduce(Column.__and__, [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in STATE])
+
+
 def cow_state_history(daily: DataFrame, diversions: DataFrame) -> DataFrame:
     """Each cow's group, lactation and reproductive status as validity periods, with the milk diverted in each.
 
     A value that is missing on a date is the last known one. Periods follow each
-    other without gaps, and the newest has no end. Diversions are laid into the
-    same timeline, so each finds the state of its day in one ordered pass over
-    the cow and not by comparing it with all periods.
+    other without gaps, and the newest has no end.
+
+    A state rarely changes, so each month of a cow is first reduced to the dates
+    on which it does, and only these meet in the cow's timeline. Diversions are
+    laid into the same timeline, so each finds the state of its day in one
+    ordered pass over the cow and not by comparing it with all periods.
     """
+    date = F.to_date("day")
+    records = (resolve_animal_key(daily)
+               .select(*ANIMAL_KEY, date.alias("date"), F.trunc(date, "month").alias("month"), *STATE)
+               .repartition(*ANIMAL_KEY, "month"))
+    month = Window.partitionBy(*ANIMAL_KEY, "month").orderBy("date")
+    # Of the newest date with a value, the greatest one.
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("date", c))).over(month)[c].alias(c) for c in STATE]
+    in_month = records.select(*ANIMAL_KEY, "date", "month", *newest)
+    changes = (in_month.withColumn("kept", (F.row_number().over(month) == 1) | _state_changed(month))
+               .where("kept").select(*ANIMAL_KEY, "date", *STATE))
+
+    amounts = diversions.where("farm_id is not null and animal_id is not null").groupBy(
+        *ANIMAL_KEY, F.to_date("ts").alias("date")).agg(F.sum(F.coalesce(exact("diverted_milk"), F.lit(0))).alias("litres"))
+    timeline = changes.unionByName(amounts, allowMissingColumns=True)
+    is_state = F.col("litres").isNull()
     cow = Window.partitionBy(*ANIMAL_KEY)
-    dates = resolve_animal_key(daily).groupBy(*ANIMAL_KEY, F.to_date("day").alias("date")).agg(
-        *[F.max(c).alias(c) for c in STATE])
-    known = dates.select(*ANIMAL_KEY, "date", *[F.last(c, ignorenulls=True).over(cow.orderBy("date")).alias(c) for c in STATE])
-    before = cow.orderBy("date")
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lag(c).over(before)) for c in STATE])
-    starts = known.withColumn("begins", F.lag("date").over(before).isNull() | ~same).where("begins").drop("begins")
-    periods = starts.withColumn("valid_to", F.date_sub(F.lead("date").over(before), 1)).withColumnRenamed("date", "valid_from")
-
-    amounts = diversions.where("animal_id is not null").groupBy(*ANIMAL_KEY, F.to_date("ts").alias("date")).agg(
-        F.sum(F.coalesce(exact("diverted_milk"), F.lit(0))).alias("litres"))
-    timeline = (starts.select(*ANIMAL_KEY, "date", F.col("date").alias("valid_from"), F.lit(None).cast("decimal(28,6)").alias("litres"))
-                .unionByName(amounts.withColumn("valid_from", F.lit(None).cast("date"))))
     # On a day on which a period begins, the period comes first.
-    order = cow.orderBy("date", F.col("valid_from").isNull())
-    placed = timeline.withColumn("valid_from", F.last("valid_from", ignorenulls=True).over(order))
-    milk = placed.where("litres is not null and valid_from is not null").groupBy(*ANIMAL_KEY, "valid_from").agg(
-        F.sum("litres").cast("double").alias("diverted_milk"))
-    return periods.join(milk, [*ANIMAL_KEY, "valid_from"], "left").select(
-        *ANIMAL_KEY, "valid_from", "valid_to", *STATE, F.coalesce("diverted_milk", F.lit(0.0)).alias("diverted_milk"))
+    order = cow.orderBy("date", ~is_state)
+    litres = F.coalesce("litres", F.lit(0))
+    known = timeline.select(
+        *ANIMAL_KEY, "date", is_state.alias("is_state"), F.count(F.when(is_state, F.col("date"))).over(order).alias("dates"),
+        *[F.last(c, ignorenulls=True).over(order).alias(c) for c in STATE],
+        F.sum(litres).over(order).alias("diverted_before"), F.sum(litres).over(cow).alias("diverted_ever"))
+    order = cow.orderBy("date", ~F.col("is_state"))
+    begins = F.col("is_state") & ((F.col("dates") <= 1) | _state_changed(order))
+    periods = known.withColumn("begins", begins).where("begins")
+    following = cow.orderBy("date")
+    diverted = F.coalesce(F.lead("diverted_before").over(following), "diverted_ever") - F.col("diverted_before")
+    return periods.select(
+        *ANIMAL_KEY, F.col("date").alias("valid_from"), F.date_sub(F.lead("date").over(following), 1).alias("valid_to"),
+        *STATE, F.when(F.col("date").isNull(), 0.0).otherwise(diverted.cast("double")).alias("diverted_milk"))

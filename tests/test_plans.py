@@ -6,9 +6,11 @@ import os
 import re
 
 from herdspark.operators.forecast import yield_spans
+from herdspark.operators.lactation import cow_state_history
 from herdspark.operators.period import reporting_period, sized
 from herdspark.operators.robots import cows_in_milk
 from herdspark.plans import reports
+from herdspark.sources.tables import FarmTables
 
 
 def _plan(df) -> str:
@@ -75,6 +77,11 @@ def test_dates_of_treated_cows_are_computed_once(spark, odd_dir):
     assert _scans_of_daily_records(spark, reports.treatment_outcome(spark, odd_dir)) == 3
 
 
+def test_state_history_reads_the_daily_records_once(spark, odd_dir):
+    t = FarmTables(spark, odd_dir)
+    assert _scans_of_daily_records(spark, cow_state_history(t.animal_daily, t.milk_diversions)) == 1
+
+
 def test_only_small_tables_are_broadcast_whatever_the_planner_expects(spark):
     def plan(rows):
         return _plan(spark.range(10).join(sized(spark.range(rows)), "id"))

@@ -13,7 +13,7 @@ from builders import daily_row
 from oracle import assert_same
 from pyspark.sql import functions as F
 
-from herdspark.operators import udder_health, udder_health_sql
+from herdspark.operators import lactation, udder_health, udder_health_sql
 from herdspark.plans import reports, runs
 from herdspark.schemas import ANIMAL_DAILY, MILK_DIVERSIONS, ROBOT_VISITS
 from herdspark.sources.tables import FarmTables
@@ -83,6 +83,19 @@ def test_treatments_without_records_or_values_are_kept(spark):
             for r in found} == {1: (400.0, True, 10, 25.0, 10), 2: (None,) * 5, 3: (None,) * 5}
 
 
+def test_states_across_months_with_missing_and_repeated_records(spark):
+    jan, feb, mar = dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 3, 5)
+    nothing = dict(group_id=None, lactation=None, repro_status=None)
+    daily = [daily_row(day=jan, group_id=1), daily_row(day=jan, group_id=2), daily_row(day=feb, group_id=None),
+             daily_row(day=mar, group_id=2), daily_row(day=mar, group_id=3, lactation=None),
+             daily_row(animal=2, day=feb, **nothing), daily_row(animal=2, day=mar, **nothing), daily_row(animal=None, day=mar)]
+    milk = diverted(spark, (1, dt.date(2024, 1, 1), 1.0), (1, jan, 2.0), (1, jan, 2.0), (1, dt.date(2024, 3, 4), 0.1),
+                    (1, mar, None), (1, dt.date(2024, 5, 1), 8.0), (2, jan, 4.0), (3, jan, 4.0), (None, jan, 4.0))
+    found = lactation.cow_state_history(spark.createDataFrame(daily, ANIMAL_DAILY), milk).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [
+        (1, jan, dt.date(2024, 3, 4), 2, 2, 1, 4.1), (1, mar, None, 3, 2, 1, 8.0), (2, feb, None, None, None, None, 0.0)]
+
+
 def plain_change_points(dates):
     """(detected, changed, score) of one cow's (date, conductivity) list, read day by day."""
     total, rose, found = 0.0, None, []
